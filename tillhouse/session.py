@@ -23,13 +23,31 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+# On one machine, planning outweighs the work of most jobs. These settings let all jobs and streams
+# share their compiled code, and spare each DataFrame call a look at the Python stack.
+LOCAL_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session for the warehouse jobs. Unless `settings` say so, spark-submit decides where it runs."""
+    return with_skew_settings(SparkSession.builder.appName("tillhouse").config(map=dict(settings or {})).getOrCreate())
+
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session for the warehouse jobs. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("tillhouse").config(map=dict(settings or {}))
-    if master is not None:
-        builder = builder.master(master)
-    return with_skew_settings(builder.getOrCreate())
+def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session that runs on this machine."""
+    sizing = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return build_session({**LOCAL_SETTINGS, **sizing, **(settings or {})})
 
 
 def with_skew_settings(spark: SparkSession) -> SparkSession:
