@@ -1,0 +1,5 @@
+"""The test suite. Its helper modules get pytest's detailed assertion messages too."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparison", "tests.support")

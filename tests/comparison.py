@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with one view per table of a dataset."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for table in Path(folder).glob("*.parquet"):
         connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection

@@ -17,6 +17,10 @@ from tillhouse.sources.schema import TableSpec
 _LOAD = ["source_table", LOAD_DATE]
 
 
+def _all_feeds(changes: Tables, *columns: str) -> DataFrame:
+    return stack("source_table", {name: rows.select(*columns) for name, rows in changes.items()})
+
+
 def null_cells(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per change and each of `columns` that is null in it, with the change's number of copies."""
     empty = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in columns)))
@@ -44,7 +48,7 @@ def repeated_keys(changes: DataFrame, spec: TableSpec) -> DataFrame:
 
 def volume_anomalies(changes: Tables, baseline_days: int = 28, factor: float = 2.0) -> DataFrame:
     """Grade each source's rows on every calendar day against the median of the days before."""
-    loads = stack("source_table", {name: rows.select(LOAD_DATE) for name, rows in changes.items()}).groupBy(_LOAD).count()
+    loads = _all_feeds(changes, LOAD_DATE).groupBy(_LOAD).count()
     # These windows see one row per source and day, however large the feeds are.
     by_day = Window.partitionBy("source_table").orderBy(LOAD_DATE)
     day_before_next_load = F.coalesce(F.lead(LOAD_DATE).over(by_day) - 1, LOAD_DATE)
@@ -68,7 +72,7 @@ def volume_anomalies(changes: Tables, baseline_days: int = 28, factor: float = 2
 
 def mark_losses(changes: Tables) -> DataFrame:
     """Per source and load: the changes that a strict high-water mark takes and drops, with one run per load."""
-    landed = stack("source_table", {name: rows.select(LOAD_DATE, CHANGE_ID, UPDATED_AT) for name, rows in changes.items()})
+    landed = _all_feeds(changes, LOAD_DATE, CHANGE_ID, UPDATED_AT)
     earlier = Window.partitionBy("source_table").orderBy(LOAD_DATE).rowsBetween(Window.unboundedPreceding, -1)
     mark_before = F.when(F.count("*").over(earlier) > 0, or_beginning_of_time(F.max("newest").over(earlier)))
     marks = landed.groupBy(_LOAD).agg(F.max(UPDATED_AT).alias("newest")).select(*_LOAD, mark_before.alias("mark"))

@@ -140,4 +140,5 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, longest text and estimated distinct values of every landed column."""
-    return stack("source_table", {name: sketches.profile(rows) for name, rows in Dataset(spark, data_dir).changes.items()})
+    changes = Dataset(spark, data_dir).changes
+    return stack("source_table", {name: sketches.profile(rows) for name, rows in changes.items()})

@@ -9,7 +9,8 @@ WITH outcomes(load_date, check_name, failed) AS (
     FROM (SELECT DISTINCT load_date FROM outcomes)
 ), graded AS (
     SELECT load_date, check_name, count(*) FILTER (failed) AS failures,
-           CASE WHEN failures > error_above THEN 'error' WHEN failures > warn_above THEN 'warn' ELSE 'pass' END AS status
+           CASE WHEN failures > error_above THEN 'error'
+                WHEN failures > warn_above THEN 'warn' ELSE 'pass' END AS status
     FROM limits LEFT JOIN outcomes USING (load_date, check_name)
     GROUP BY load_date, check_name, warn_above, error_above
 )

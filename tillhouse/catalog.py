@@ -54,8 +54,8 @@ def with_shared_views(statement: str) -> str:
     A file with TABLE in its name defines one view per source table, in which $table and $key are
     filled in, unless that view has a file of its own.
     """
-    views = {}
-    for file in sorted((resources.files("tillhouse.plans") / "sql").iterdir(), key=lambda file: "TABLE" not in file.name):
+    views, folder = {}, resources.files("tillhouse.plans") / "sql"
+    for file in sorted(folder.iterdir(), key=lambda file: "TABLE" not in file.name):
         name, text = file.name.removesuffix(".sql"), file.read_text("utf-8")
         for spec in SOURCES.values():
             views[name.replace("TABLE", spec.name)] = text.replace("$table", spec.name).replace("$key", spec.key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import digits, folded, letters
 from tillhouse.operators.components import components, linked_by_value
-from tillhouse.operators.joins import join_evenly, lookup, matched
+from tillhouse.operators.joins import join_evenly, lookup
 from tillhouse.sources.scratch import stage
 
 _PROFILE = ["name", "city", "country"]

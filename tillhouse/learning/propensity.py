@@ -37,7 +37,8 @@ def with_probability(
         count, positives = cases.agg(total("count"), total(F.col("count") * F.col("label"))).first()
         if positives in (0, count):
             return rows.withColumn(output, F.lit((positives + 1) / (count + 2)))
-        learner = LogisticRegression(weightCol="count", regParam=PRIOR_PRECISION / count, standardization=False, tol=1e-4)
+        penalty = PRIOR_PRECISION / count
+        learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
         model = learner.fit(hasher.transform(cases))
     return hasher.transform(rows.withColumns(features)).select(*rows.columns, _probability(model).alias(output))
 
@@ -82,7 +83,8 @@ def return_chance(orders: DataFrame, cutoff: date, horizon: timedelta) -> DataFr
     by the cut-off.
     """
     visits = stage(attributed(orders).select("customer_id", day_of("order_timestamp").alias("day")))
-    features = {f"log_{name}": _log_scale(name) for name in ("past_orders", "recency_days", "tenure_days", "recent_orders")}
+    habits = ("past_orders", "recency_days", "tenure_days", "recent_orders")
+    features = {f"log_{name}": _log_scale(name) for name in habits}
     scored = with_probability(
         _buyers_at(visits, cutoff - horizon, horizon),
         "ordered_again",

@@ -28,7 +28,10 @@ def segments(orders: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
 
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = customers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    scaled = [(log - mean) / spread if spread > 1e-12 else F.lit(0.0) for log, (mean, spread) in zip(logs, moments, strict=True)]
+    scaled = [
+        (log - mean) / spread if spread > 1e-12 else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments, strict=True)
+    ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     model = KMeans(k=count, seed=seed, maxIter=50, tol=5e-3).fit(points)

@@ -28,11 +28,15 @@ class History:
     valid_from: str = "valid_from"
     valid_to: str = "valid_to"
 
+    def is_open(self, versions: DataFrame) -> Column:
+        """Whether a row of `versions` belongs to a version that has not been closed."""
+        return F.col(self.valid_to).eqNullSafe(self._end(versions, self.valid_to))
+
     def new_versions(self, stored: DataFrame | None, source: DataFrame) -> DataFrame:
         """The source rows of new keys, and those strictly later than their key's open version."""
         if stored is not None:
             open_since = (
-                stored.where(self._is_open(stored))
+                stored.where(self.is_open(stored))
                 .groupBy(*self.keys)
                 .agg(F.max(self.valid_from).alias("_since"), F.lit(True).alias("_known"))
             )
@@ -48,7 +52,7 @@ class History:
     def add_versions(self, stored: DataFrame, opened: DataFrame) -> DataFrame:
         """Append the `opened` versions, closing those that they succeed."""
         starts = opened.groupBy(*self.keys).agg(F.max(self.valid_from).alias("_next"))
-        succeeded = self._is_open(stored) & F.isnotnull("_next")
+        succeeded = self.is_open(stored) & F.isnotnull("_next")
         return (
             lookup(stored, starts, self.keys, nulls_match=True)
             .withColumn(self.valid_to, F.when(succeeded, F.col("_next")).otherwise(F.col(self.valid_to)))
@@ -67,12 +71,12 @@ class History:
 
     def backfill(self, timeline: DataFrame) -> DataFrame:
         """The whole history from one row per key and time, with `version_no` and `is_current`."""
-        versions = along(timeline, self.keys, [self.updated_at], _older=count_before(), _next=following(self.updated_at))
-        return versions.select(
+        time = self.updated_at
+        return along(timeline, self.keys, [time], _older=count_before(), _next=following(time)).select(
             *timeline.columns,
             (F.col("_older") + 1).cast("int").alias("version_no"),
-            F.col(self.updated_at).alias(self.valid_from),
-            F.coalesce("_next", self._end(timeline, self.updated_at)).alias(self.valid_to),
+            F.col(time).alias(self.valid_from),
+            F.coalesce("_next", self._end(timeline, time)).alias(self.valid_to),
             F.isnull("_next").alias("is_current"),
         )
 
@@ -81,7 +85,7 @@ class History:
 
         `versions` has one row per version, and `version_id` orders those that start together.
         """
-        start, end, is_open = F.col(self.valid_from), F.col(self.valid_to), self._is_open(versions)
+        start, end, is_open = F.col(self.valid_from), F.col(self.valid_to), self.is_open(versions)
         backward = F.coalesce(~is_open & (end <= start), F.lit(False))
         sound = start.isNotNull() & ~backward
         reach = max_before(F.when(sound, F.struct(is_open.alias("open"), end.alias("end"))))
@@ -101,6 +105,3 @@ class History:
 
     def _end(self, rows: DataFrame, like: str) -> Column:
         return F.to_date(F.lit(self.open_end)).cast(rows.schema[like].dataType)
-
-    def _is_open(self, versions: DataFrame) -> Column:
-        return F.col(self.valid_to).eqNullSafe(self._end(versions, self.valid_to))

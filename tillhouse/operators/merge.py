@@ -50,10 +50,14 @@ def replace_groups(table: Table, keys: DataFrame, rows: DataFrame, position: str
 
     Here null is a key like any other. A table that is not there yet starts with `rows`.
     """
-    if not table.exists():
+
+    def replaced(stored: DataFrame) -> DataFrame:
+        return not_among(stored, keys, keys.columns, nulls_match=True).unionByName(rows)
+
+    if table.exists():
+        table.revise(keys, replaced, position)
+    else:
         table.replace(rows, position)
-        return
-    table.revise(keys, lambda stored: not_among(stored, keys, keys.columns, nulls_match=True).unionByName(rows), position)
 
 
 def winning_changes(stored: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataFrame:

@@ -29,7 +29,7 @@ class Measure:
 
     `seen` computes it over an ordered window. `summary` reduces a slice's values, given their
     positions, to one that stands for them all. `combine` merges the result within a row's slice
-    with that of the other slices.
+    with that of the other slices, which is null for a key that stays whole.
     """
 
     value: Column | str
@@ -68,7 +68,7 @@ def sum_before(value: Column | str) -> Measure:
         value,
         seen=lambda name, window: F.coalesce(F.sum(name).over(_before(window)), F.lit(0)),
         summary=lambda name, position: F.sum(name),
-        combine=lambda near, far: near + far,
+        combine=lambda near, far: near + F.coalesce(far, F.lit(0)),
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -81,11 +81,23 @@ class RowCheck(Check):
 
 @dataclass(frozen=True)
 class UniqueCheck(Check):
-    """Fails once for each non-null value that occurs in several rows."""
+    """Fails once for each non-null value that occurs in several rows that also agree in the columns `within`."""
+
+    within: tuple[str, ...] = ()
 
     def violations(self, rows: DataFrame) -> DataFrame:
-        counts = rows.where(F.isnotnull(self.column)).groupBy(self.column).agg(F.count("*").alias("row_count"))
-        return counts.where("row_count > 1")
+        groups = rows.where(F.isnotnull(self.column)).groupBy(self.column, *self.within)
+        return groups.agg(F.count("*").alias("row_count")).where("row_count > 1")
+
+
+@dataclass(frozen=True)
+class QueryCheck(Check):
+    """Fails once for each row that `query` returns, for rules that need a join or an aggregate."""
+
+    query: Callable[[DataFrame], DataFrame]
+
+    def violations(self, rows: DataFrame) -> DataFrame:
+        return self.query(rows)
 
 
 @dataclass(frozen=True)
@@ -101,9 +113,18 @@ def not_null(column: str, name: str = "not_null", **grading: str | int) -> RowCh
     return RowCheck(name, column, f"`{column}` IS NOT NULL", **grading)
 
 
-def unique(column: str, **grading: str | int) -> UniqueCheck:
-    """No value of the column may repeat."""
-    return UniqueCheck("unique", column, **grading)
+def unique(column: str, *within: str, **grading: str | int) -> UniqueCheck:
+    """No value of the column may repeat among rows that agree in the other columns named."""
+    return UniqueCheck("unique", column, within, **grading)
+
+
+def known(column: str, parents: DataFrame, **grading: str | int) -> QueryCheck:
+    """Each non-null value of the column must occur in the column of that name in `parents`."""
+
+    def unknown_values(rows: DataFrame) -> DataFrame:
+        return rows.select(column).dropna().distinct().join(parents.select(column).distinct(), column, "left_anti")
+
+    return QueryCheck("known", column, unknown_values, **grading)
 
 
 def not_empty(**grading: str | int) -> NotEmptyCheck:
@@ -158,7 +179,7 @@ def gate_per_group(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequenc
     counters = {f"{table}_{number}": (table, check) for table in checks for number, check in enumerate(checks[table])}
 
     def failing(name: str) -> DataFrame:
-        flags = {counter: check.fails if table == name else F.lit(False) for counter, (table, check) in counters.items()}
+        flags = {flag: check.fails if table == name else F.lit(False) for flag, (table, check) in counters.items()}
         return tables[name].withColumns(flags).select(by, *flags)
 
     lines = (check.result(F.count_if(counter)) for counter, (_, check) in counters.items())

@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import END_OF_TIME, moment
 from tillhouse.operators.columns import union_all
 from tillhouse.plans.daily.job import STEPS, TABLES, DailyRefresh
-from tillhouse.plans.dataset import JUNE, RUNS, Dataset, Run, scratch_warehouse
+from tillhouse.plans.dataset import JUNE, RUNS, Dataset, Run, scratch_landing, scratch_warehouse
 from tillhouse.plans.gold import facts, wide
 from tillhouse.plans.gold.dimensions import DIMENSIONS
 from tillhouse.plans.retail import SOURCES, silver_name
 from tillhouse.session import concurrently, small_frame
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.streaming.landing import Landing
 
 _KEYS = {
     **{silver_name(name): spec.key for name, spec in SOURCES.items()},
@@ -62,7 +60,7 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _days(spark: SparkSession, data_dir: str) -> Iterator[tuple[Run, Callable[..., DailyRefresh]]]:
     """Land each run's changes, then yield the run with a maker of jobs for its day."""
-    warehouse, landing = scratch_warehouse(spark), Landing(spark, scratch_folder(spark).path)
+    warehouse, landing = scratch_warehouse(spark), scratch_landing(spark)
     for run, changes in Dataset(spark, data_dir).arrivals(RUNS):
         landing.land(changes, SOURCES)
         yield run, partial(DailyRefresh, warehouse, landing, run.day)

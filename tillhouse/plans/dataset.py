@@ -19,6 +19,7 @@ from tillhouse.plans.retail import LOAD_DATE, SOURCES, Tables, feed, feed_schema
 from tillhouse.session import with_skew_settings
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.landing import Landing
 
 ARCHIVE_SCHEMA = (
     "record_id bigint, delivery_date date, source_table string, file_name string, record_no int, record_text string"
@@ -110,3 +111,8 @@ class Dataset:
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the shared scratch folder, for a query that stores tables on its way."""
     return Warehouse(spark, scratch_folder(spark).path)
+
+
+def scratch_landing(spark: SparkSession) -> Landing:
+    """An empty landing zone in the shared scratch folder, for a query that replays the feeds as files."""
+    return Landing(spark, scratch_folder(spark).path)

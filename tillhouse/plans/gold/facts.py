@@ -91,16 +91,12 @@ def _differing_orders(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def as_ordered(current: Tables, changes: Tables) -> DataFrame:
     """Each sold line with the product and customer attributes that held when its order was placed."""
-    customers = (
-        feed("customers")
-        .timeline(changes["customers"])
-        .selectExpr("customer_id", f"{UPDATED_AT} AS customer_valid_from", "city AS customer_city", "country AS customer_country")
-    )
-    products = (
-        feed("products")
-        .timeline(changes["products"])
-        .selectExpr("product_id", f"{UPDATED_AT} AS product_valid_from", "category", "price AS list_price")
-    )
+
+    def versions(name: str, since: str, *attributes: str) -> DataFrame:
+        return feed(name).timeline(changes[name]).selectExpr(*feed(name).keys, f"{UPDATED_AT} AS {since}", *attributes)
+
+    customers = versions("customers", "customer_valid_from", "city AS customer_city", "country AS customer_country")
+    products = versions("products", "product_valid_from", "category", "price AS list_price")
     orders = current["orders"].select("order_id", "order_timestamp", "customer_id")
     orders = as_of(orders, "order_id", "order_timestamp", customers, "customer_id", "customer_valid_from")
     lines = current["order_items"].select("order_item_id", "order_id", "line_amount", "product_id")

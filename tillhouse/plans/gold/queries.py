@@ -14,10 +14,11 @@ from tillhouse.operators.columns import stamp
 from tillhouse.operators.history import History
 from tillhouse.operators.incremental import STAMP
 from tillhouse.plans.dataset import JULY, RUNS, Dataset, PerSource, Run, scratch_warehouse
-from tillhouse.plans.gold import bridge, dimensions, facts, wide
+from tillhouse.plans.gold import bridge, checks, dimensions, facts, wide
 from tillhouse.plans.retail import BUSINESS, GOLD, SOURCES, UPDATED_AT, Tables, feed
 from tillhouse.plans.silver import layer
 from tillhouse.plans.silver.deletes import is_live
+from tillhouse.session import concurrently
 from tillhouse.sources.models import Models
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Table
@@ -136,11 +137,15 @@ def dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dimension(spark: SparkSession, data_dir: str, dimension: dimensions.Dimension) -> DataFrame:
     table = _gold_table(spark, dimension.name)
-    for run in RUNS:
-        dimension.advance(table, _silver(spark, data_dir, run), run.at)
+    _snapshot_each_run(table, data_dir, dimension)
     return _with_end_as_text(table.read())
 
 
+def _snapshot_each_run(table: Table, data_dir: str, dimension: dimensions.Dimension) -> None:
+    for run in RUNS:
+        dimension.advance(table, _silver(table.spark, data_dir, run), run.at)
+
+
 def _with_end_as_text(history: DataFrame) -> DataFrame:
     return history.withColumn("valid_to", as_text("valid_to"))
 
@@ -173,7 +178,8 @@ def fn_to_date_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete customer history from the change feed, with the versions that snapshots never saw."""
     timeline = feed("customers").timeline(Dataset(spark, data_dir).changes["customers"])
-    versions = History(("customer_id",), UPDATED_AT, END_OF_TIME).backfill(timeline.select(*SOURCES["customers"].columns))
+    history = History(("customer_id",), UPDATED_AT, END_OF_TIME)
+    versions = history.backfill(timeline.select(*SOURCES["customers"].columns))
     stored = _gold_table(spark, "customers_history").replace(versions.drop("created_timestamp", UPDATED_AT))
     return _with_end_as_text(stored)
 
@@ -218,6 +224,18 @@ def store_employee_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_table(spark, "store_employee_bridge").replace(rows, check=bridge.require_whole_shares)
 
 
+def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks on the star schema that the runs build: open versions, the fact's grain, and its keys."""
+    warehouse = scratch_warehouse(spark)
+
+    def build(dimension: dimensions.Dimension) -> None:
+        _snapshot_each_run(warehouse.table(GOLD, dimension.name), data_dir, dimension)
+
+    concurrently(spark, build, dimensions.DIMENSIONS.values())
+    warehouse.table(GOLD, facts.NAME).replace(facts.from_silver(Dataset(spark, data_dir).current))
+    return checks.gate(checks.read(warehouse))
+
+
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model that is rebuilt whole on each run, read back by name: only the last run's orders remain."""
     data, models = Dataset(spark, data_dir), Models(scratch_warehouse(spark))

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.quality import CheckFailedError
 from tillhouse.plans.retail import RAW, SOURCES
 from tillhouse.session import concurrently, small_frame
-from tillhouse.sources.csv_files import read_csv
-from tillhouse.sources.deliveries import missing_tables, table_files
+from tillhouse.sources.deliveries import Delivery
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,13 +51,13 @@ def create_tables(warehouse: Warehouse, recreate: bool = False) -> None:
     concurrently(warehouse.spark, create, SOURCES)
 
 
-def load_table(warehouse: Warehouse, folder: str, name: str, multiline: bool = True) -> str:
+def load_table(warehouse: Warehouse, delivery: Delivery, name: str, multiline: bool = True) -> str:
     """Replace one raw table by its delivered records. One bad record rejects them all and keeps the old rows."""
-    records = Screened(read_csv(warehouse.spark, table_files(folder, name), SOURCES[name], multiline).drop("file"))
+    records = Screened(delivery.records(warehouse.spark, SOURCES[name], multiline).drop("file"))
 
     def refuse_bad_records(_: DataFrame) -> None:
         if records.tally().bad:
-            raise CheckFailedError(f"{name} has {records.tally().bad} bad records in {folder}")
+            raise CheckFailedError(f"{name} has {records.tally().bad} bad records in {delivery.folder}")
 
     try:
         warehouse.table(RAW, name).replace(records.good, check=refuse_bad_records)
@@ -68,31 +67,31 @@ def load_table(warehouse: Warehouse, folder: str, name: str, multiline: bool = T
     return LOADED if records.tally().good else EMPTY
 
 
-def load_delivery(warehouse: Warehouse, folder: str) -> dict[str, str]:
+def load_delivery(warehouse: Warehouse, delivery: Delivery) -> dict[str, str]:
     """Load a delivery and return each table's status. Any but `LOADED` is a failure.
 
     If a table has no file, nothing is created or changed. Otherwise the tables load independently.
     """
-    missing = missing_tables(warehouse.spark, folder, list(SOURCES))
+    missing = delivery.missing_tables(warehouse.spark, SOURCES)
     if missing:
-        log.warning("%s has no files for %s", folder, ", ".join(missing))
+        log.warning("%s has no files for %s", delivery.folder, ", ".join(missing))
         return {name: MISSING if name in missing else SKIPPED for name in SOURCES}
     create_tables(warehouse)
-    statuses = concurrently(warehouse.spark, lambda name: load_table(warehouse, folder, name), SOURCES)
+    statuses = concurrently(warehouse.spark, lambda name: load_table(warehouse, delivery, name), SOURCES)
     return dict(zip(SOURCES, statuses, strict=True))
 
 
-def recreate_from_delivery(warehouse: Warehouse, folder: str) -> dict[str, str]:
+def recreate_from_delivery(warehouse: Warehouse, delivery: Delivery) -> dict[str, str]:
     """Start afresh: empty all six tables, then load whatever single-line files there are.
 
     Nothing survives from earlier loads, and a table without records counts as loaded.
     """
-    missing = missing_tables(warehouse.spark, folder, list(SOURCES))
+    missing = delivery.missing_tables(warehouse.spark, SOURCES)
 
     def load(name: str) -> str:
         if name in missing:
             return MISSING
-        return REJECTED if load_table(warehouse, folder, name, multiline=False) == REJECTED else LOADED
+        return REJECTED if load_table(warehouse, delivery, name, multiline=False) == REJECTED else LOADED
 
     create_tables(warehouse, recreate=True)
     return dict(zip(SOURCES, concurrently(warehouse.spark, load, SOURCES), strict=True))

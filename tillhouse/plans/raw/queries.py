@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
-from tillhouse.operators.columns import stack, union_all
-from tillhouse.plans.dataset import Dataset, scratch_warehouse
-from tillhouse.plans.raw import bootstrap
+from tillhouse.operators.columns import union_all
+from tillhouse.plans.dataset import Dataset, scratch_landing, scratch_warehouse
+from tillhouse.plans.raw import bootstrap, handover
 from tillhouse.plans.retail import CUSTOMERS, ORDER_ITEMS, ORDERS, RAW, SOURCES, UPDATED_AT
 from tillhouse.session import small_frame
 from tillhouse.sources import archive as archives
 from tillhouse.sources import csv_rules
-from tillhouse.sources.csv_files import read_csv
-from tillhouse.sources.deliveries import list_files, missing_tables, table_files
+from tillhouse.sources.deliveries import Delivery
 from tillhouse.sources.schema import TableSpec
 from tillhouse.sources.scratch import scratch_folder, stage
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming import ingest
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +32,9 @@ _LOAD_REPORT = "delivery_date date, source_table string, status string, stored_r
 def bootstrap_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery in turn into the same raw tables, and report what each table holds afterwards."""
     archive = Dataset(spark, data_dir).archive()
-    delivered = archive.where("record_no <> 0").groupBy(*_PER_TABLE).agg(F.count("*").alias("record_count"))
     return (
         _load_all(archive, bootstrap.load_delivery)
-        .join(delivered, _PER_TABLE, "left")
+        .join(_record_counts(archive), _PER_TABLE, "left")
         .fillna({"record_count": 0})
         .select(*_PER_TABLE, "status", "record_count", "stored_rows", "max_updated")
     )
@@ -51,12 +50,12 @@ def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, root = Dataset(spark, data_dir).archive(), _new_root(spark)
     archives.restore_verbatim(archive, root)
     found = (
-        list_files(spark, archives.delivery_folder(root), list(SOURCES))
+        archives.delivery(root)
+        .list_files(spark, SOURCES)
         .groupBy(archives.delivery_date_of("path").alias("delivery_date"), "source_table")
         .agg(F.count_distinct(archives.file_name_of("path")).alias("file_count"), F.sum("length").alias("byte_count"))
     )
-    expected = archive.select("delivery_date").distinct().withColumn("source_table", F.explode(F.lit(list(SOURCES))))
-    return expected.join(found, _PER_TABLE, "left").fillna(0).withColumn("missing", F.col("file_count") == 0)
+    return _expected(archive).join(found, _PER_TABLE, "left").fillna(0).withColumn("missing", F.col("file_count") == 0)
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,28 +81,34 @@ def truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, root = scratch_warehouse(spark), _restore(archive)
     bootstrap.create_tables(warehouse)
     for day in _delivery_dates(archive):
-        bootstrap.load_table(warehouse, archives.delivery_folder(root, day), ORDERS.name)
+        bootstrap.load_table(warehouse, archives.delivery(root, day), ORDERS.name)
     return warehouse.table(RAW, ORDERS.name).read()
 
 
-def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the raw tables around an orders table that is already filled: it keeps its rows, the rest are empty."""
-    warehouse = scratch_warehouse(spark)
-    warehouse.table(RAW, ORDERS.name).replace(Dataset(spark, data_dir).current[ORDERS.name].select(*ORDERS.columns))
-    bootstrap.create_tables(warehouse)
-
-    def describe(rows: DataFrame) -> DataFrame:
-        return rows.agg(F.lit(len(rows.columns)).alias("column_count"), F.count("*").alias("row_count"))
-
-    return stack("table_name", {name: describe(table.read()) for (_, name), table in warehouse.tables().items()})
+def raw_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order feed that bronze gets from full exports alone: each loaded delivery adds the rows that are new."""
+    archive = Dataset(spark, data_dir).archive().where(F.col("source_table") == ORDERS.name)
+    warehouse, landing, root = scratch_warehouse(spark), scratch_landing(spark), _restore(archive)
+    for day in _delivery_dates(archive):
+        if bootstrap.load_table(warehouse, archives.delivery(root, day), ORDERS.name) == bootstrap.LOADED:
+            handover.hand_over(warehouse, landing, day, [ORDERS.name])
+    ingest.ingest(landing, warehouse, [ORDERS.name])
+    return ingest.read_bronze(warehouse, ORDERS.name)
 
 
 def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the newest delivery has any record for each table."""
+    """Whether each delivery has any record for each table."""
     archive = Dataset(spark, data_dir).archive()
-    newest = archive.where("record_no <> 0").where(F.col("delivery_date") == archive.agg(F.max("delivery_date")).scalar())
-    tables = {name: newest.where(F.col("source_table") == name) for name in SOURCES}
-    return quality.gate(tables, {name: [quality.not_empty()] for name in SOURCES})
+    counts = _expected(archive).join(_record_counts(archive), _PER_TABLE, "left").fillna({"record_count": 0})
+    return counts.withColumn("status", quality.not_empty().status((F.col("record_count") == 0).cast("int")))
+
+
+def _expected(archive: DataFrame) -> DataFrame:
+    return archive.select("delivery_date").distinct().withColumn("source_table", F.explode(F.lit(list(SOURCES))))
+
+
+def _record_counts(archive: DataFrame) -> DataFrame:
+    return archive.where("record_no <> 0").groupBy(*_PER_TABLE).agg(F.count("*").alias("record_count"))
 
 
 def _new_root(spark: SparkSession) -> str:
@@ -120,12 +125,12 @@ def _delivery_dates(archive: DataFrame) -> list[date]:
     return sorted(day for (day,) in archive.select("delivery_date").distinct().collect())
 
 
-def _load_all(archive: DataFrame, load: Callable[[Warehouse, str], dict[str, str]]) -> DataFrame:
+def _load_all(archive: DataFrame, load: Callable[[Warehouse, Delivery], dict[str, str]]) -> DataFrame:
     spark = archive.sparkSession
     warehouse, root = scratch_warehouse(spark), _restore(archive)
     reports = [small_frame(spark, [], _LOAD_REPORT)]
     for day in _delivery_dates(archive):
-        for name, status in load(warehouse, archives.delivery_folder(root, day)).items():
+        for name, status in load(warehouse, archives.delivery(root, day)).items():
             table = warehouse.table(RAW, name)
             held = table.read() if table.exists() else small_frame(spark, [], SOURCES[name].ddl)
             reports.append(
@@ -142,10 +147,10 @@ def _load_all(archive: DataFrame, load: Callable[[Warehouse, str], dict[str, str
 
 def _scan(archive: DataFrame, spec: TableSpec) -> DataFrame:
     spark = archive.sparkSession
-    deliveries = archives.delivery_folder(_restore(archive.where(F.col("source_table") == spec.name)))
-    if missing_tables(spark, deliveries, [spec.name]):
+    deliveries = archives.delivery(_restore(archive.where(F.col("source_table") == spec.name)))
+    if deliveries.missing_tables(spark, [spec.name]):
         return small_frame(spark, [], f"delivery_date date, {spec.ddl}")
-    records = bootstrap.Screened(read_csv(spark, table_files(deliveries, spec.name), spec, multiline=True))
+    records = bootstrap.Screened(deliveries.records(spark, spec, multiline=True))
     rows = stage(records.good.select(archives.delivery_date_of("file").alias("delivery_date"), *spec.columns))
     good, bad = records.tally()
     log.log(logging.WARNING if bad else logging.INFO, "%s: %d good records, %d bad ones left out", spec.name, good, bad)

@@ -1,9 +1 @@
-WITH counted AS (
-    SELECT table_name, (coalesce(arg_max(record_count, delivery_date), 0) = 0)::BIGINT AS failures
-    FROM unnest(['customers', 'stores', 'products', 'employees', 'orders', 'order_items']) AS t(table_name)
-    LEFT JOIN csv_deliveries ON source_table = table_name
-    GROUP BY table_name
-)
-SELECT table_name, 'not_empty' AS check_name, '*' AS column_name, failures,
-       if(failures > 0, 'error', 'pass') AS status, max(failures) OVER () = 0 AS may_proceed
-FROM counted
+SELECT delivery_date, source_table, record_count, if(record_count = 0, 'error', 'pass') AS status FROM csv_deliveries

@@ -1,7 +1,4 @@
-SELECT f[1]::BIGINT AS order_id, f[2]::BIGINT AS customer_id, f[3]::BIGINT AS store_id,
-       f[4]::TIMESTAMP AS order_timestamp, f[5] AS payment_method, f[6] AS order_status,
-       f[7]::DECIMAL(12,2) AS total_amount,
-       f[8]::TIMESTAMP AS created_timestamp, f[9]::TIMESTAMP AS updated_timestamp, f[10] AS is_active
-FROM csv_good
-WHERE source_table = 'orders' AND delivery_date = (
+SELECT * EXCLUDE (delivery_date)
+FROM delivered_orders
+WHERE delivery_date = (
     SELECT max(delivery_date) FROM csv_deliveries WHERE source_table = 'orders' AND file_count > 0 AND bad_count = 0)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import says
+from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import not_among
 from tillhouse.operators.ordered import along, count_before, following
 from tillhouse.plans.retail import UPDATED_AT
@@ -52,3 +53,15 @@ def sync_hard_deletes(orders: Table, lines: Table, live_keys: DataFrame) -> bool
             for table in (lines, orders):
                 table.revise(gone, lambda stored: not_among(stored, gone, "order_id"), table.position())
     return True
+
+
+def deletion_report(orders: DataFrame, lines: DataFrame, orders_left: DataFrame, lines_left: DataFrame) -> DataFrame:
+    """Per order stored before a sync: whether it was deleted, and how many of its lines went and stayed."""
+    states = {"orders": orders, "lines": lines, "orders_left": orders_left, "lines_left": lines_left}
+    return (
+        stack("state", {state: rows.select("order_id") for state, rows in states.items()})
+        .groupBy("order_id")
+        .agg(*(F.count_if(F.col("state") == state).alias(state) for state in states))
+        .where("orders > 0")
+        .selectExpr("order_id", "orders_left = 0 AS deleted", "lines - lines_left AS lines_removed", "lines_left")
+    )

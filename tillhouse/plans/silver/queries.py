@@ -134,15 +134,7 @@ def hard_delete_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: layer.table(warehouse, name) for name in ("orders", "order_items")}
     orders, lines = concurrently(spark, lambda name: tables[name].replace(data.current[name]), tables)
     deletes.sync_hard_deletes(tables["orders"], tables["order_items"], data.live_order_keys())
-
-    states = {"order": orders, "line": lines, "order_left": tables["orders"].read(), "line_left": tables["order_items"].read()}
-    return (
-        stack("state", {state: rows.select("order_id") for state, rows in states.items()})
-        .groupBy("order_id")
-        .agg(*(F.count_if(F.col("state") == state).alias(state) for state in states))
-        .where("order > 0")
-        .selectExpr("order_id", "order_left = 0 AS deleted", "line - line_left AS lines_removed", "line_left AS lines_left")
-    )
+    return deletes.deletion_report(orders, lines, tables["orders"].read(), tables["order_items"].read())
 
 
 def layer_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +164,9 @@ def fn_current_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mark that each source has reached after the first run."""
-    seen = Dataset(spark, data_dir).changes_at(MAY)
-    return stack("source_table", {name: incremental.high_water_mark(seen[name], UPDATED_AT) for name in SOURCES})
+    """The mark that each source has reached, above which the next run would take its changes."""
+    changes = Dataset(spark, data_dir).changes
+    return stack("source_table", {name: incremental.high_water_mark(changes[name], UPDATED_AT) for name in SOURCES})
 
 
 def watermark_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,3 @@
-SELECT source_table,
-       coalesce(max(updated_timestamp) FILTER (load_date <= DATE '2026-05-01'), TIMESTAMP '1900-01-01') AS mark
+SELECT source_table, coalesce(max(updated_timestamp), TIMESTAMP '1900-01-01') AS mark
 FROM source_names LEFT JOIN all_changes USING (source_table)
 GROUP BY source_table

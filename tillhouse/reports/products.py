@@ -113,7 +113,8 @@ def bought_together(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     for side in "ab":
         counts = baskets.item_counts(items, min_baskets).toDF(f"product_{side}", f"count_{side}")
         pairs = lookup(pairs, counts, f"product_{side}")
-    return pairs.withColumn("lift", F.col("pair_count") * float(basket_count) / (F.col("count_a") * 1.0 * F.col("count_b")))
+    by_chance = F.col("count_a").cast("double") * F.col("count_b")
+    return pairs.withColumn("lift", F.col("pair_count").cast("double") * basket_count / by_chance)
 
 
 def frequent_baskets(lines: DataFrame, min_baskets: int = 5, min_support: Fraction = Fraction(1, 1000)) -> DataFrame:

@@ -13,15 +13,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.deliveries import Delivery
+
 # One task writes one piece, so this bounds a task's share of a very large file.
 PIECE_RECORDS = 250_000
 
 _FILE = ["delivery_date", "source_table", "file_name"]
 
 
-def delivery_folder(root: str, day: date | str = "*") -> str:
-    """The folder of one restored delivery, or a glob pattern for all of them."""
-    return f"{root}/delivery_date={day}"
+def delivery(root: str, day: date | str = "*") -> Delivery:
+    """One restored delivery, or all of them. Archived records have no line end, so a return in one is text."""
+    return Delivery(f"{root}/delivery_date={day}", crlf=False)
 
 
 def delivery_date_of(path: str) -> Column:

@@ -20,12 +20,14 @@ from tillhouse.sources.scratch import stage
 _FILE = "_metadata.file_path AS file"
 
 
-def read_csv(spark: SparkSession, pattern: str, spec: TableSpec, multiline: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, pattern: str, spec: TableSpec, multiline: bool = False, crlf: bool = True
+) -> DataFrame:
     """One row per record of the files or folders that match `pattern`, skipping one header per file.
 
     The columns are `file`, the declared ones and `is_good`; trust no value of a row that isn't
     good. Without `multiline`, a record with a line break is bad even if the break is quoted.
-    Lines may end in LF or CRLF.
+    Lines end in LF, or with `crlf` in either that or CRLF.
     """
     lines = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
     if lines.where(_is_irregular(_without_return("value"))).isEmpty():
@@ -33,7 +35,7 @@ def read_csv(spark: SparkSession, pattern: str, spec: TableSpec, multiline: bool
 
     lines = _data_lines(lines)
     records = _join_lines(lines, len(spec.columns)) if multiline else lines
-    record = _without_return("text")
+    record = _without_return("text") if crlf else F.col("text")
     allowed = F.lit(multiline) | ~record.contains("\r")
     return enforce(records.select("file", F.when(allowed, split_fields(record)).alias("fields")), spec)
 
@@ -88,7 +90,8 @@ def _join_lines(lines: DataFrame, field_count: int) -> DataFrame:
         closed=following(F.when(odd | fresh, ~fresh)),
     )
     gathered = odd | F.coalesce(~fresh & F.col("opened") & F.col("closed"), F.lit(False))
-    passage = F.concat(F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n"), F.lit("\n"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
+    passage = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))
     joined = (
         placed.where(gathered)
         .groupBy("file", F.coalesce(start, "last_start"))

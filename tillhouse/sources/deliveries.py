@@ -1,8 +1,9 @@
-"""Finding the CSV files of a delivery: a folder with a full export of the source tables."""
+"""A delivery: a folder with a full export of the source tables as CSV files."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,26 +11,37 @@ from pyspark.sql import functions as F
 from tillhouse.operators.columns import union_all
 from tillhouse.session import small_frame
 from tillhouse.sources import files
+from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.schema import TableSpec
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The files in `folder`, which may be a glob. Without `crlf`, only a bare line feed ends a line."""
+
+    folder: str
+    crlf: bool = True
+
+    def missing_tables(self, spark: SparkSession, tables: Collection[str]) -> list[str]:
+        """All of `tables` for which there is no file."""
+        return [table for table in tables if not files.any_matching(spark, self._pattern(table))]
+
+    def list_files(self, spark: SparkSession, tables: Collection[str]) -> DataFrame:
+        """The `source_table`, `path` and `length` of each file, without opening any."""
+        missing = self.missing_tables(spark, tables)
+        listings = (
+            spark.read.load(self._pattern(table), "binaryFile", recursiveFileLookup=True).select(
+                F.lit(table).alias("source_table"), "path", "length"
+            )
+            for table in tables
+            if table not in missing
+        )
+        return union_all([small_frame(spark, [], "source_table string, path string, length bigint"), *listings])
 
+    def records(self, spark: SparkSession, spec: TableSpec, multiline: bool) -> DataFrame:
+        """A table's records, good and bad, as `read_csv` returns them."""
+        return read_csv(spark, self._pattern(spec.name), spec, multiline, self.crlf)
 
-def table_files(folder: str, table: str) -> str:
-    """The glob pattern of a table's files: orders.csv, orders_<number>.csv, or *.csv in its subfolder."""
-    return f"{folder}/{{{table}.csv,{table}_[0-9]*.csv,{table}/*.csv,source_table={table}/*.csv}}"
-
-
-def missing_tables(spark: SparkSession, folder: str, tables: Sequence[str]) -> list[str]:
-    """All tables for which the delivery has no file."""
-    return [table for table in tables if not files.any_matching(spark, table_files(folder, table))]
-
-
-def list_files(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
-    """The `source_table`, `path` and `length` of each file, without opening any. `folder` may be a glob."""
-    missing = missing_tables(spark, folder, tables)
-    listings = (
-        spark.read.load(table_files(folder, table), "binaryFile", recursiveFileLookup=True).select(
-            F.lit(table).alias("source_table"), "path", "length"
-        )
-        for table in tables
-        if table not in missing
-    )
-    return union_all([small_frame(spark, [], "source_table string, path string, length bigint"), *listings])
+    def _pattern(self, table: str) -> str:
+        """A table's files are named like orders.csv or orders_<number>.csv, or lie in its subfolder."""
+        return f"{self.folder}/{{{table}.csv,{table}_[0-9]*.csv,{table}/*.csv,source_table={table}/*.csv}}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -52,13 +54,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class OwnFolder:
-    """A new folder that this process has made and may therefore remove. It goes when Spark exits."""
+    """A folder that this process makes inside `parent`, under a new name, and removes when Spark exits."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._system, self._location = _locate(spark, path)
-        if self._system.exists(self._location):
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/tillhouse-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -28,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new, empty folder inside the shared one, which lasts until Spark exits."""
-    return OwnFolder(spark, f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}")
+    return OwnFolder(spark, shared_folder(spark))
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -23,9 +23,15 @@ from tillhouse.sources import files
 
 MARKER = "_published.json"
 
-# A revision rewrites files below this size without searching them, which also merges them.
-SMALL_FILE_SETTING = "spark.tillhouse.smallFileBytes"
-SMALL_FILE_BYTES = 16 * 1024 * 1024
+# The size of file that a large revision aims at.
+FILE_BYTES_SETTING = "spark.tillhouse.fileBytes"
+FILE_BYTES = 128 * 1024 * 1024
+
+# A revision rewrites the files below this share of that size without searching them, which merges them.
+SMALL_FILE_SHARE = 1 / 8
+
+# A revision of fewer files' worth than this doesn't repay the shuffle that sorts it into key ranges.
+MIN_KEY_RANGES = 8
 
 
 class MissingTableError(LookupError):
@@ -88,15 +94,23 @@ class Table:
         """Rewrite only the files that hold any of `keys`, as `change` applied to their rows.
 
         `change` must pass rows with other keys through, since it may not be shown all of them.
+        A large revision writes each range of keys to a file of its own. Changes mostly concern
+        recent keys, so later revisions leave the files of old ones alone.
         """
         edition = self._current()
         stored = self._files(edition)
-        small = int(self.spark.conf.get(SMALL_FILE_SETTING, str(SMALL_FILE_BYTES)))
-        large = [name for name, size in stored.items() if size >= small]
+        file_bytes = int(self.spark.conf.get(FILE_BYTES_SETTING, str(FILE_BYTES)))
+        large = [name for name, size in stored.items() if size >= file_bytes * SMALL_FILE_SHARE]
         touched = self._files_holding(edition, large, keys) if large else set()
         kept = {name: stored[name] for name in large if name not in touched}
-        rewritten = self._scan(edition, [name for name in stored if name not in kept])
-        return self._publish(change(rewritten), kept, position)
+        rewritten = [name for name in stored if name not in kept]
+
+        rows = change(self._scan(edition, rewritten))
+        ranges = sum(stored[name] for name in rewritten) // file_bytes
+        if ranges >= MIN_KEY_RANGES:
+            # The partition id lets a hot key span several ranges.
+            rows = rows.repartitionByRange(ranges, *keys.columns, F.spark_partition_id())
+        return self._publish(rows, kept, position)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or failed writes that the table no longer needs, for a retention policy."""

@@ -86,7 +86,7 @@ class MatchedLines(StreamJob):
             name: batch.where(F.col("side") == name).select(*columns, UPDATED_AT, CHANGE_ID)
             for name, columns in self._COLUMNS.items()
         }
-        concurrently(self.warehouse.spark, lambda name: keep_newest(self.table(name), arrived[name], feed(name)), arrived)
+        concurrently(batch.sparkSession, lambda name: keep_newest(self.table(name), arrived[name], feed(name)), arrived)
 
         lines, orders = self._current("order_items", "line_change_id"), self._current("orders", "order_change_id")
         line_keys = arrived["order_items"].select("order_item_id").distinct()

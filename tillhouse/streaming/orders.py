@@ -131,4 +131,5 @@ def first_waits(statuses: DataFrame) -> DataFrame:
     """Per order that was ever pending: since when, and when it first moved on after that."""
     since = statuses.where("pending").groupBy("order_id").agg(F.min(UPDATED_AT).alias("pending_since"))
     moved_on = F.when(~F.col("pending") & (F.col(UPDATED_AT) > F.col("pending_since")), F.col(UPDATED_AT))
-    return matched(statuses, since, "order_id").groupBy("order_id", "pending_since").agg(F.min(moved_on).alias("moved_on_at"))
+    waits = matched(statuses, since, "order_id").groupBy("order_id", "pending_since")
+    return waits.agg(F.min(moved_on).alias("moved_on_at"))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.totals import money_total
 from tillhouse.operators.columns import stack
-from tillhouse.plans.dataset import JULY, JUNE, Dataset, scratch_warehouse
+from tillhouse.plans.dataset import JULY, JUNE, Dataset, scratch_landing, scratch_warehouse
 from tillhouse.plans.retail import CHANGE_ID, LOAD_DATE, SOURCES, UPDATED_AT
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming import ingest, lines, orders, prices
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.landing import Landing
@@ -88,7 +87,7 @@ def _run(spark: SparkSession, data_dir: str, kind: type[StreamJob], *names: str)
 
 
 def _in_waves(data: Dataset, names: Iterable[str], catch_up: Callable[[Landing], None]) -> None:
-    landing = Landing(data.spark, scratch_folder(data.spark).path)
+    landing = scratch_landing(data.spark)
     for _, changes in data.arrivals([JUNE, JULY]):
         landing.land(changes, names)
         catch_up(landing)
