@@ -6,9 +6,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillhouse.catalog import with_shared_views
+
 
 def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with one view per table of a dataset."""
@@ -18,6 +21,14 @@ def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(folder: str | Path, statement: str, **tables: pa.Table) -> pd.DataFrame:
+    """Run SQL over a dataset's tables, the library's shared views, and further `tables` by name."""
+    connection = database(folder)
+    for name, table in tables.items():
+        connection.register(name, table)
+    return pa.table(connection.sql(with_shared_views(statement))).to_pandas()
+
+
 def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
     """Require the same columns, types and rows, in any row order. Only doubles may differ, by float error."""
     actual, expected = result.toArrow(), pa.table(connection.sql(statement))

@@ -40,6 +40,14 @@ def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return made_up.write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session", params=["made_up", "sf0.1"])
+def trading_data(request, spark: SparkSession, data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Each of two datasets that are large enough to judge estimates and models by."""
+    if request.param == "made_up":
+        return made_up.write_dataset(tmp_path_factory.mktemp("trading"), made_up.trading_tables())
+    return str(data_root / request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,7 +1,7 @@
 """Small datasets that are made up for the tests. No name, address or phone number in them is real.
 
-They are far dirtier than a real feed: few keys with many changes, tied and missing times, copies,
-late arrivals, dangling references, and one hot value in every key column.
+The awkward tables are far dirtier than a real feed: few keys with many changes, tied and missing
+times, copies, late arrivals, dangling ids, and one hot value in every key column.
 """
 
 from __future__ import annotations
@@ -69,6 +69,46 @@ def awkward_tables(seed: int = 1) -> dict[str, Rows]:
     }
 
 
+def trading_tables(seed: int = 2) -> dict[str, Rows]:
+    """A year of trade with patterns to learn, mixed with the awkward rows.
+
+    A product's name gives its category away, each buyer has a pace and a favourite category, and
+    orders on invoice are cancelled more often.
+    """
+    rng, tables = random.Random(seed), awkward_tables()
+
+    def land(name: str, **row: object) -> int:
+        feed = tables[f"bronze_{name}"]
+        key = 10_000 + len(feed)
+        feed.append({SOURCES[name].key: key, "change_id": key, "load_date": JUNE.day, **row})
+        return key
+
+    def moment() -> datetime:
+        return datetime(2025, 7, 1) + timedelta(minutes=rng.randrange(365 * 24 * 60))
+
+    shelves = {category: [] for category in ("Garden", "Kitchen", "Toys", "Sport")}
+    for category in rng.choices(list(shelves), k=400):
+        name = f"{rng.choice(['Big', 'small', 'ECO'])} {category[:3]}{rng.randrange(5)}"
+        shelves[category].append(land("products", product_name=name, category=category, created_timestamp=moment()))
+
+    for customer in range(100, 800):
+        shelf = rng.choice(list(shelves.values()))
+        for _ in range(rng.choice([1, 1, 2, 4, 20])):
+            method = rng.choice(["card", "cash", "invoice", None])
+            order = land(
+                "orders",
+                customer_id=customer,
+                store_id=rng.choice([1, 1, 2, 3]),
+                order_timestamp=moment(),
+                payment_method=method,
+                order_status="Cancelled" if rng.random() < (0.4 if method == "invoice" else 0.05) else "Completed",
+                total_amount=Decimal(rng.randrange(100, 20_000)) / 100,
+            )
+            for product in rng.choices(shelf, [1 / place for place in range(1, len(shelf) + 1)], k=2):
+                land("order_items", order_id=order, product_id=product, quantity=rng.randrange(1, 4))
+    return tables
+
+
 def _value(rng: random.Random, column: str, kind: str) -> object:
     if rng.random() < 0.08:
         return None

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,7 @@ from tests import made_up
 from tillhouse.operators.ordered import SLICE_ROWS_SETTING
 from tillhouse.plans.retail import feed_schema
 from tillhouse.session import local_session, with_skew_settings
+from tillhouse.sources import files
 from tillhouse.sources.warehouse import FILE_BYTES_SETTING
 from tillhouse.streaming.landing import Landing
 
@@ -61,3 +65,21 @@ def executed_plan(frame: DataFrame) -> str:
 def land(landing: Landing, name: str, changes: Sequence[Mapping]) -> None:
     """Drop one file of changes into a table's landing folder."""
     made_up.write_table(Path(landing.root, name, f"{uuid.uuid4().hex}.parquet"), changes, feed_schema(name))
+
+
+class Stop(Exception):
+    """Stands for the sudden end of a job."""
+
+
+@contextmanager
+def stopping(after: int) -> Iterator[None]:
+    """Let this many table writes be published, and stop the later ones just before they would be."""
+    write_text, writes = files.write_text, count()
+
+    def publish(spark: SparkSession, path: str, text: str) -> None:
+        if next(writes) >= after:
+            raise Stop(f"stopped before {path}")
+        write_text(spark, path, text)
+
+    with mock.patch.object(files, "write_text", publish):
+        yield

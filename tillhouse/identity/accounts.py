@@ -71,9 +71,9 @@ def _alike_profiles(delegates: DataFrame, min_similarity: float) -> DataFrame:
     profiles = delegates.where("customer_id = profile_id").select("profile_id", *_PROFILE)
 
     # Position 0 keeps the name whole. A name too short to bear a slip needs no other spellings.
+    last = F.when(1 - 1 / (F.length("name") + 1) >= min_similarity, F.length("name")).otherwise(0)
     spellings = (
-        profiles.where(1 - 1 / (F.length("name") + 1) >= min_similarity)
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("name"))))
+        profiles.withColumn("at", F.explode(F.sequence(F.lit(0), last)))
         .selectExpr("profile_id", "xxhash64(city, left(name, at - 1) || substr(name, at + 1)) AS spelling")
         .distinct()
     )

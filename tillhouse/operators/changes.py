@@ -57,9 +57,8 @@ class ChangeFeed:
 
     def current_with_counts(self, changes: DataFrame) -> DataFrame:
         """`current`, with the number of distinct changes of each key as `change_count`."""
-        newest = F.max_by(F.struct(*changes.columns), F.struct(*self.order)).alias("row")
-        count = F.count_distinct(self.sequence).alias("change_count")
-        return self.keyed(changes).groupBy(*self.keys).agg(newest, count).select("row.*", "change_count")
+        counts = self.keyed(changes).groupBy(*self.keys).agg(F.count_distinct(self.sequence).alias("change_count"))
+        return self.current(changes).join(counts, list(self.keys))
 
     def timeline(self, changes: DataFrame) -> DataFrame:
         """One change per key and time: the last to land. Rows without a key or time are left out."""

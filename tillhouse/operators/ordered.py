@@ -151,10 +151,10 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> Data
         rows = rows.withColumns({name: large_keys.select(name).scalar() for name in ("_cuts", "_large_key")})
 
     # A binary search counts the cuts at or before each row.
-    rows = rows.withColumn("_slice", F.lit(0))
+    rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
     for bit in reversed(range(max(cuts["_count"].to_pylist()).bit_length())):
         further = F.col("_slice") + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= position
+        reached = F.get("_cuts", further - 1) <= F.col("_position")
         rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
     return rows
 

@@ -149,7 +149,10 @@ class Table:
 
     def _files_holding(self, edition: Edition, names: list[str], keys: DataFrame) -> set[str]:
         file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        stored = self._scan(edition, names).select(*keys.columns, file).alias("stored")
+        # This bound reaches the scan, which skips the ranges of older keys by their statistics.
+        leading = F.col(keys.columns[0])
+        in_reach = leading.isNull() | (leading >= keys.agg(F.min(leading)).scalar())
+        stored = self._scan(edition, names).where(in_reach).select(*keys.columns, file).alias("stored")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in keys.columns]
         holding = stored.join(keys.distinct().alias("wanted"), same_key, "left_semi")
         return {name for (name,) in holding.select("_file").distinct().collect()}
