@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests import made_up
 from tillhouse.operators.ordered import SLICE_ROWS_SETTING
 from tillhouse.plans.retail import feed_schema
-from tillhouse.session import local_session, with_skew_settings
+from tillhouse.session import LOCAL_SETTINGS, local_session, with_skew_settings
 from tillhouse.sources import files
 from tillhouse.sources.warehouse import FILE_BYTES_SETTING
 from tillhouse.streaming.landing import Landing
@@ -27,8 +27,9 @@ STRAINED_SETTINGS = {SLICE_ROWS_SETTING: "4", FILE_BYTES_SETTING: "1500"}
 
 def start_session() -> SparkSession:
     """A local session for many short jobs, which don't repay the JVM's optimising compiler."""
+    java_options = "spark.driver.extraJavaOptions"
     settings = {
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        java_options: f"{LOCAL_SETTINGS[java_options]} -XX:TieredStopAtLevel=1",
         "spark.sql.shuffle.partitions": "3",
         # A zone with daylight saving shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",

@@ -52,7 +52,7 @@ def test_a_delivery_that_lacks_tables_creates_nothing(run, warehouse, delivery,
 def test_a_bad_or_empty_table_fails_the_load(run, warehouse, delivery):
     assert run("load", "--input", delivery) == 0
     (delivery / "orders.csv").write_text("the,header\nnot,an order\n")
-    (delivery / "stores.csv").write_text("the,header\n")
+    (delivery / "stores.csv").write_text("header\n")
     assert run("load", "--input", delivery) == 1
     assert [warehouse.table("raw", name).read().count() for name in ("orders", "stores")] == [2, 0]
 

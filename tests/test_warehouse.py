@@ -13,7 +13,7 @@ from tillhouse.operators import quality
 from tillhouse.operators.merge import replace_groups, upsert_into
 from tillhouse.sources import scratch
 from tillhouse.sources.models import Models
-from tillhouse.sources.warehouse import FILE_BYTES_SETTING, MissingTableError, Table
+from tillhouse.sources.warehouse import FILE_BYTES_SETTING, MAX_SMALL_FILES, MissingTableError, Table
 
 
 def test_a_table_is_missing_until_it_is_written(table):
@@ -53,6 +53,13 @@ def test_only_superseded_folders_are_unused(spark, table):
     assert [Path(folder).name for folder in table.unused_folders()] == ["00000001"]
 
 
+def test_an_append_merges_small_files_once_they_pile_up(spark, table):
+    table.append(spark.range(0, 100, numPartitions=MAX_SMALL_FILES + 1))
+    stored = table.append(spark.range(100, 101, numPartitions=1))
+    assert len(stored.inputFiles()) <= 2
+    assert_rows(stored, spark.range(101).collect())
+
+
 def test_merges_of_recent_keys_leave_old_files_alone(spark, tmp_path):
     session = session_with(spark, {FILE_BYTES_SETTING: "20000"})
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.clock import month_of
 from tillhouse.functions.totals import MONEY, money, money_total, total
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import among, lookup, not_among
@@ -108,3 +109,25 @@ def reconcile_fact(fact: DataFrame, silver: Tables) -> DataFrame:
         money("fact_line_amount").alias("fact_line_amount"),
         F.coalesce("grain_ok", F.lit(True)).alias("grain_ok"),
     )
+
+
+def restatements(reported: DataFrame, current: DataFrame) -> DataFrame:
+    """Per month, how revenue got from an earlier state of the orders to the current one.
+
+    The two differ by the orders that landed since (`added`), and by those that were known but have
+    had their total corrected or were moved into or out of the month (`corrected`).
+    """
+    month = month_of("order_timestamp").alias("order_month")
+    known = reported.select("order_id", F.lit("known").alias("state"))
+    entries = lookup(current, known, "order_id").select(month, "total_amount", "state").fillna({"state": "added"})
+    entries = entries.unionByName(reported.select(month, "total_amount", F.lit("reported").alias("state")))
+
+    def revenue(*states: str) -> Column:
+        return money_total(F.when(F.col("state").isin(*states), F.col("total_amount")))
+
+    return entries.groupBy("order_month").agg(
+        revenue("reported").alias("reported_revenue"),
+        revenue("added").alias("added"),
+        (revenue("known") - revenue("reported")).alias("corrected"),
+        revenue("known", "added").alias("current_revenue"),
+    )

@@ -11,7 +11,7 @@ from tillhouse.operators import quality, sketches
 from tillhouse.operators.columns import stack, union_all, with_any_null
 from tillhouse.operators.wide import wide_table
 from tillhouse.plans.daily.job import STALE_ERROR, STALE_WARNING
-from tillhouse.plans.dataset import JULY, Dataset, scratch_warehouse
+from tillhouse.plans.dataset import JULY, JUNE, Dataset, scratch_warehouse
 from tillhouse.plans.gold import facts, wide
 from tillhouse.plans.retail import CHANGE_ID, FOREIGN_KEYS, GOLD, LOAD_DATE, SOURCES, UPDATED_AT, feed
 
@@ -98,6 +98,12 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.reconcile_fact(fact, current)
 
 
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late orders and corrections have moved each month's revenue since the June run reported it."""
+    data = Dataset(spark, data_dir)
+    return consistency.restatements(data.current_at(JUNE)["orders"], data.current["orders"])
+
+
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's rows per day, with missed, thin and swollen loads marked."""
     return feeds.volume_anomalies(Dataset(spark, data_dir).changes)

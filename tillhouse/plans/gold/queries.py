@@ -224,6 +224,12 @@ def store_employee_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_table(spark, "store_employee_bridge").replace(rows, check=bridge.require_whole_shares)
 
 
+def staff_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's share of the orders that a store took while they worked there."""
+    data = Dataset(spark, data_dir)
+    return bridge.staff_revenue_as_of(feed("employees").timeline(data.changes["employees"]), data.current["orders"])
+
+
 def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks on the star schema that the runs build: open versions, the fact's grain, and its keys."""
     warehouse = scratch_warehouse(spark)

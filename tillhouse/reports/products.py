@@ -124,5 +124,5 @@ def frequent_baskets(lines: DataFrame, min_baskets: int = 5, min_support: Fracti
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("basket_count"),
-        (F.col("baskets") / basket_count).alias("support"),
+        F.try_divide("baskets", F.lit(basket_count)).alias("support"),
     )

@@ -24,8 +24,12 @@ SKEW_SETTINGS = {
 }
 
 # On one machine, planning outweighs the work of most jobs. These settings let all jobs and streams
-# share their compiled code, and spare each DataFrame call a look at the Python stack.
+# share their compiled code, spare each DataFrame call a look at the Python stack, and tune the JVM
+# for throughput.
 LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:CICompilerCount=8 -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -42,9 +42,9 @@ def restore_verbatim(archive: DataFrame, root: str) -> None:
 
 
 def restore_for_loading(archive: DataFrame, root: str) -> None:
-    """Write the records so that each piece is a CSV file of its own, with exactly one header."""
+    """Write the records so that each piece is a CSV file of its own, with exactly one header line."""
     records, is_header = _in_pieces(archive), F.col("record_no") == 0
-    header = F.coalesce(F.min(F.when(is_header, F.col("record_text"))), F.lit("continued,file"))
+    header = F.coalesce(F.min(F.when(is_header, F.substring_index("record_text", "\n", 1))), F.lit("continued,file"))
     headers = records.groupBy(*_FILE, "piece").agg(F.lit(0).alias("record_no"), header.alias("record_text"))
     _write(records.where(~is_header).unionByName(headers), root)
 

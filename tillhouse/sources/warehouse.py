@@ -12,7 +12,7 @@ A table has one writer at a time. Nothing is ever deleted here; see `Table.unuse
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +27,9 @@ MARKER = "_published.json"
 FILE_BYTES_SETTING = "spark.tillhouse.fileBytes"
 FILE_BYTES = 128 * 1024 * 1024
 
-# A revision rewrites the files below this share of that size without searching them, which merges them.
+# Files below this share of that size are merged: by every revision, and by an append that finds too many.
 SMALL_FILE_SHARE = 1 / 8
+MAX_SMALL_FILES = 64
 
 # A revision of fewer files' worth than this doesn't repay the shuffle that sorts it into key ranges.
 MIN_KEY_RANGES = 8
@@ -61,8 +62,11 @@ class Table:
 
     def edition(self) -> Edition | None:
         """The current state, or None if the table was never built."""
-        markers = files.matching(self.spark, f"{self.path}/*/{MARKER}")
-        return Edition(**json.loads(files.read_text(self.spark, max(markers)))) if markers else None
+        for folder in reversed(self._folders()):
+            marker = f"{self.path}/{folder}/{MARKER}"
+            if files.any_matching(self.spark, marker):
+                return Edition(**json.loads(files.read_text(self.spark, marker)))
+        return None
 
     def exists(self) -> bool:
         """Whether any write has been published."""
@@ -86,7 +90,12 @@ class Table:
     def append(self, rows: DataFrame, position: str | None = None) -> DataFrame:
         """Add `rows`, creating the table if need be."""
         edition = self.edition()
-        return self._publish(rows, self._files(edition) if edition else {}, position)
+        kept = self._files(edition) if edition else {}
+        small = self._small(kept)
+        if len(small) > MAX_SMALL_FILES:
+            merged = self._scan(edition, small).coalesce(1 + sum(small.values()) // self._file_bytes)
+            rows, kept = rows.unionByName(merged), _without(kept, small)
+        return self._publish(rows, kept, position)
 
     def revise(
         self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], position: str | None = None
@@ -99,14 +108,12 @@ class Table:
         """
         edition = self._current()
         stored = self._files(edition)
-        file_bytes = int(self.spark.conf.get(FILE_BYTES_SETTING, str(FILE_BYTES)))
-        large = [name for name, size in stored.items() if size >= file_bytes * SMALL_FILE_SHARE]
-        touched = self._files_holding(edition, large, keys) if large else set()
-        kept = {name: stored[name] for name in large if name not in touched}
-        rewritten = [name for name in stored if name not in kept]
+        large = _without(stored, self._small(stored))
+        kept = _without(large, self._files_holding(edition, large, keys)) if large else {}
+        rewritten = _without(stored, kept)
 
         rows = change(self._scan(edition, rewritten))
-        ranges = sum(stored[name] for name in rewritten) // file_bytes
+        ranges = sum(rewritten.values()) // self._file_bytes
         if ranges >= MIN_KEY_RANGES:
             # The partition id lets a hot key span several ranges.
             rows = rows.repartitionByRange(ranges, *keys.columns, F.spark_partition_id())
@@ -147,7 +154,15 @@ class Table:
         own = files.matching(self.spark, f"{self.path}/{edition.folder}/*.parquet")
         return edition.kept_files | {_tail(path, 2): size for path, size in own.items()}
 
-    def _files_holding(self, edition: Edition, names: list[str], keys: DataFrame) -> set[str]:
+    @property
+    def _file_bytes(self) -> int:
+        return int(self.spark.conf.get(FILE_BYTES_SETTING, str(FILE_BYTES)))
+
+    def _small(self, sizes: dict[str, int]) -> dict[str, int]:
+        limit = self._file_bytes * SMALL_FILE_SHARE
+        return {name: size for name, size in sizes.items() if size < limit}
+
+    def _files_holding(self, edition: Edition, names: Collection[str], keys: DataFrame) -> set[str]:
         file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
         # This bound reaches the scan, which skips the ranges of older keys by their statistics.
         leading = F.col(keys.columns[0])
@@ -160,7 +175,7 @@ class Table:
     def _rows(self, edition: Edition) -> DataFrame:
         return self._scan(edition, [edition.folder, *edition.kept_files])
 
-    def _scan(self, edition: Edition, names: list[str]) -> DataFrame:
+    def _scan(self, edition: Edition, names: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(edition.schema))
         return reader.parquet(*(f"{self.path}/{name}" for name in names))
 
@@ -191,5 +206,9 @@ class Warehouse:
         return {name: self.table(*name) for name in names}
 
 
+def _without(sizes: dict[str, int], names: Collection[str]) -> dict[str, int]:
+    return {name: size for name, size in sizes.items() if name not in names}
+
+
 def _tail(path: str, parts: int) -> str:
     return "/".join(path.split("/")[-parts:])
