@@ -14,8 +14,8 @@ from tillhouse.catalog import with_shared_views
 
 
 def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process database with one view per table of a dataset."""
-    connection = duckdb.connect(config={"threads": 2})
+    """An in-process database with one view per table of a dataset. It fails rather than spill to disk."""
+    connection = duckdb.connect(config={"threads": 4, "memory_limit": "6GB", "temp_directory": ""})
     for table in Path(folder).glob("*.parquet"):
         connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection

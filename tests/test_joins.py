@@ -33,6 +33,12 @@ def test_a_hot_key_is_split_although_the_other_side_is_already_partitioned(shuff
     assert "skew=true" in executed_plan(joins.lookup(lines, orders, "order_id"))
 
 
+def test_a_hot_key_is_split_although_the_other_side_was_just_joined_by_it(shuffling):
+    orders, lines = orders_and_lines(shuffling)
+    chosen = joins.among(orders, shuffling.range(1_000).toDF("order_id"), "order_id")
+    assert "skew=true" in executed_plan(joins.matched(chosen, lines, "order_id"))
+
+
 def test_a_hot_key_is_split_on_the_optional_side(shuffling):
     orders, lines = orders_and_lines(shuffling)
     expanded = joins.expand(orders, lines, "order_id")

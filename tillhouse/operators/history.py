@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,25 +50,30 @@ class History:
             {self.valid_from: F.col(self.updated_at), self.valid_to: self._end(source, self.updated_at)}
         )
 
-    def add_versions(self, stored: DataFrame, opened: DataFrame) -> DataFrame:
-        """Append the `opened` versions, closing those that they succeed."""
+    def close_succeeded(self, stored: DataFrame, opened: DataFrame) -> DataFrame:
+        """The stored versions, of which those that an `opened` one succeeds now end where it starts."""
         starts = opened.groupBy(*self.keys).agg(F.max(self.valid_from).alias("_next"))
         succeeded = self.is_open(stored) & F.isnotnull("_next")
         return (
             lookup(stored, starts, self.keys, nulls_match=True)
             .withColumn(self.valid_to, F.when(succeeded, F.col("_next")).otherwise(F.col(self.valid_to)))
             .drop("_next")
-            .unionByName(opened)
         )
 
-    def snapshot(self, table: Table, source: DataFrame) -> None:
-        """Bring a stored history up to the state in `source`. If nothing is newer, nothing is written."""
+    def snapshot(
+        self, table: Table, source: DataFrame, detail: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Bring a stored history up to the state in `source`. If nothing is newer, nothing is written.
+
+        `detail` turns new versions into the rows to store, so that a costly join spares the unchanged keys.
+        """
         if not table.exists():
-            table.replace(self.new_versions(None, source))
+            table.replace(detail(self.new_versions(None, source)))
             return
         with staged(self.new_versions(table.read(), source)) as opened:
             if not opened.isEmpty():
-                table.revise(opened.select(*self.keys), lambda stored: self.add_versions(stored, opened))
+                keys, rows = opened.select(*self.keys), detail(opened)
+                table.revise(keys, lambda stored: self.close_succeeded(stored, opened).unionByName(rows))
 
     def backfill(self, timeline: DataFrame) -> DataFrame:
         """The whole history from one row per key and time, with `version_no` and `is_current`."""

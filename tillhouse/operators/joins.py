@@ -5,15 +5,15 @@ adaptive execution splits the hot partition across tasks, but it has two limits,
 helpers work around:
 
 * It only splits a join that reads both sides straight from a shuffle. A side that has just been
-  deduplicated or aggregated by the join key needs no shuffle, and so turns splitting off.
+  deduplicated, aggregated or joined by the same key needs no shuffle, and so turns splitting off.
 * It never splits the optional side of an outer join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Keys = str | Sequence[str] | Mapping[str, str]
@@ -25,17 +25,25 @@ def join_evenly(left: DataFrame, right: DataFrame, on: Keys, how: str, nulls_mat
     `on` names columns that both sides have, of which the result keeps the left's, or maps left
     columns to differently named right columns, which are then kept too.
     """
+    pairs = _pairs(on)
+    ours, theirs = _copies(pairs.keys(), "_left"), _copies(pairs.values(), "_right")
+    left, right = left.withColumns(ours), right.withColumns(theirs)
     if not isinstance(on, Mapping):
-        shared = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
-        return join_evenly(left, right.withColumnsRenamed(shared), shared, how, nulls_match).drop(*shared.values())
+        right = right.drop(*pairs)
     equals = "<=>" if nulls_match else "="
-    condition = " AND ".join(f"{_reshuffled(ours)} {equals} {_reshuffled(theirs)}" for ours, theirs in on.items())
-    return left.join(right, F.expr(condition), how)
+    condition = " AND ".join(f"{one} {equals} {other}" for one, other in zip(ours, theirs, strict=True))
+    return left.join(right, F.expr(condition), how).drop(*ours, *theirs)
 
 
-def _reshuffled(column: str) -> str:
-    """The column's value, as an expression that no existing partitioning satisfies."""
-    return f"CASE WHEN `{column}` IS NOT NULL THEN `{column}` END"
+def _pairs(on: Keys) -> Mapping[str, str]:
+    if isinstance(on, Mapping):
+        return on
+    return {on: on} if isinstance(on, str) else {key: key for key in on}
+
+
+def _copies(keys: Iterable[str], prefix: str) -> dict[str, Column]:
+    """Copies of key columns. Unlike plain aliases, they inherit no partitioning and pass none on."""
+    return {f"{prefix}_{i}": F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END") for i, key in enumerate(keys)}
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, nulls_match: bool = False) -> DataFrame:
@@ -63,6 +71,5 @@ def expand(parents: DataFrame, children: DataFrame, on: Keys) -> DataFrame:
 
     It runs as an inner join, whose children can be split, plus the parents without children.
     """
-    child_keys = [on] if isinstance(on, str) else list(on.values() if isinstance(on, Mapping) else on)
-    childless = not_among(parents, children.select(*(f"`{key}`" for key in child_keys)).distinct(), on)
+    childless = not_among(parents, children.select(*(f"`{key}`" for key in _pairs(on).values())).distinct(), on)
     return matched(parents, children, on).unionByName(childless, allowMissingColumns=True)

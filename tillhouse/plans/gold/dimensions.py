@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.clock import END_OF_TIME
 from tillhouse.operators.columns import stamp
 from tillhouse.operators.history import History
+from tillhouse.operators.joins import expand
 from tillhouse.operators.wide import Part, wide_table
 from tillhouse.plans.gold import wide
 from tillhouse.plans.retail import Tables
@@ -25,12 +27,16 @@ from tillhouse.sources.warehouse import Table
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension: its table name, the entity that prefixes its columns, its stamp and its members."""
+    """A dimension: its table name, the entity that prefixes its columns, and its stamp.
+
+    `extract` finds its members in silver. `detail` can then give each member several rows.
+    """
 
     name: str
     entity: str
     stamp_column: str
     extract: Callable[[Tables, datetime | None], DataFrame]
+    detail: Callable[[Tables, DataFrame], DataFrame] = lambda silver, members: members
 
     @property
     def key(self) -> str:
@@ -44,11 +50,14 @@ class Dimension:
 
     def members(self, silver: Tables, run_at: datetime | None = None) -> DataFrame:
         """The current members. They are only a plan, and never stored by themselves."""
-        return stamp(self.extract(silver, run_at), self.stamp_column, run_at)
+        return self.detail(silver, self._stamped(silver, run_at))
 
     def advance(self, table: Table, silver: Tables, run_at: datetime | None = None) -> None:
         """Take a snapshot of the current members into the stored history."""
-        self.history.snapshot(table, self.members(silver, run_at))
+        self.history.snapshot(table, self._stamped(silver, run_at), partial(self.detail, silver))
+
+    def _stamped(self, silver: Tables, run_at: datetime | None) -> DataFrame:
+        return stamp(self.extract(silver, run_at), self.stamp_column, run_at)
 
 
 def _reached(referrer: Part, referring_rows: DataFrame, part: Part, silver: Tables) -> DataFrame:
@@ -67,11 +76,14 @@ def _employees(silver: Tables, _: datetime | None) -> DataFrame:
 
 
 def _orders(silver: Tables, run_at: datetime | None) -> DataFrame:
-    rows = wide.section(silver, (wide.ORDER, wide.LINE.only(["order_item_id"])), run_at)
     audit = (f"order_{name}" for name in wide.AUDIT)
-    return rows.select(
-        "order_id", "order_item_id", "payment_method", "order_status", "order_timestamp", *audit, wide.BUILT_AT
-    )
+    orders = wide.section(silver, (wide.ORDER,), run_at)
+    return orders.select("order_id", "payment_method", "order_status", "order_timestamp", *audit, wide.BUILT_AT)
+
+
+def _with_line_ids(silver: Tables, orders: DataFrame) -> DataFrame:
+    lines = silver["order_items"].select("order_id", "order_item_id")
+    return expand(orders, lines, "order_id").select(*lines.columns, *orders.drop("order_id").columns)
 
 
 def _products(silver: Tables, _: datetime | None) -> DataFrame:
@@ -85,7 +97,7 @@ def _stores(silver: Tables, _: datetime | None) -> DataFrame:
 
 CUSTOMERS = Dimension("dim_customers", "customer", "customers_gold_processed_at", _customers)
 EMPLOYEES = Dimension("dim_employees", "employee", "employees_gold_processed_at", _employees)
-ORDERS = Dimension("dim_orders", "order", "order_gold_processed_at", _orders)
+ORDERS = Dimension("dim_orders", "order", "order_gold_processed_at", _orders, _with_line_ids)
 PRODUCTS = Dimension("dim_products", "product", "products_gold_processed_at", _products)
 STORES = Dimension("dim_stores", "store", "stores_gold_processed_at", _stores)
 DIMENSIONS = {dimension.name: dimension for dimension in (CUSTOMERS, EMPLOYEES, ORDERS, PRODUCTS, STORES)}
