@@ -10,7 +10,10 @@ import pytest
 
 from tests import made_up
 from tests.comparison import ask
+from tests.support import assert_rows, day
+from tillhouse.functions.clock import moment
 from tillhouse.learning import queries
+from tillhouse.learning.recommendations import recommend
 
 PURCHASES = """
     WITH bought AS (
@@ -111,7 +114,7 @@ def test_categories_beat_the_commonest_one(spark, trading_data):
     assert errors <= (len(labelled) - labelled.known_category.value_counts().max()) / 3
 
 
-def test_recommendations_are_new_and_hit_about_as_often_as_best_sellers(spark, trading_data):
+def test_recommendations_are_new_and_hit_more_often_than_best_sellers(spark, trading_data):
     statement = f"""
         {PURCHASES}
         SELECT ours, customer_id, product_id, rank_no, count(*) FILTER (past) AS owned,
@@ -126,7 +129,16 @@ def test_recommendations_are_new_and_hit_about_as_often_as_best_sellers(spark, t
     places = simple.groupby("customer_id").size()
     assert (ours.groupby("customer_id").product_id.nunique() == places).all()
     assert (ours.groupby("customer_id").rank_no.max() == places).all()
-    assert ours.hit.sum() >= 0.9 * simple.hit.sum()
+    assert ours.hit.sum() >= 1.2 * simple.hit.sum()
+
+
+def test_a_customer_who_owns_nearly_everything_gets_exactly_what_is_left(spark):
+    lacking = {1: [], 2: [70, 71, 150, 199], 3: list(range(100, 200, 4))}
+    bought = [(customer, product) for customer in lacking for product in range(200) if product not in lacking[customer]]
+    sold = spark.createDataFrame(bought, "customer_id bigint, product_id bigint")
+    suggested = recommend(sold.withColumn("order_timestamp", moment(day(1))), day(2).date())
+    expected = [(customer, product) for customer in lacking for product in lacking[customer][:10]]
+    assert_rows(suggested.drop("rank_no"), expected)
 
 
 @pytest.fixture(scope="module")
