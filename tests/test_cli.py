@@ -71,6 +71,11 @@ def test_from_files_to_gold_and_through_a_bad_day(run, warehouse, landing, deliv
     assert run("sql", "SELECT concat(count(*), ' rows, ', sum(line_amount)) FROM {fact_orders}") == 0
     assert "4 rows, 10.00" in capsys.readouterr().out
 
+    assert run("summable") == 0
+    assert_rows(warehouse.table("gold", "fact_order_lines").read().select("line_amount"), [(5,), (None,)])
+    assert cli.main(["query", "revenue_by_store_category", "--data", warehouse.root]) == 0
+    assert "Corner Shop" in capsys.readouterr().out
+
     finished = editions(warehouse)
     assert on(1, "hand-over") == 0
     assert on(1, "refresh") == 0
@@ -96,6 +101,16 @@ def test_from_files_to_gold_and_through_a_bad_day(run, warehouse, landing, deliv
     assert f"{warehouse.root}/gold/fact_orders/00000001" in capsys.readouterr().out.splitlines()
 
 
+@pytest.mark.parametrize(("options", "stores"), [([], [9]), (["--lookback", 2], [9, 7]), (["--by-arrival"], [9, 7, 1])])
+def test_late_changes_are_taken_on_request(run, warehouse, landing, options, stores):
+    only_stores = ["--step", "ingest", "--step", "silver", "--table", "stores_tech"]
+    for today, numbers in [(date(2026, 1, 9), [9]), (date(2026, 1, 10), [7, 1])]:
+        changes = [{"store_id": n, "updated_timestamp": day(n), "change_id": n, "load_date": today} for n in numbers]
+        land(landing, "stores", changes)
+        assert run("refresh", "--landing", landing.root, "--date", today, *only_stores, *options) == 0
+    assert_rows(warehouse.table("silver_tech", "stores_tech").read().select("store_id"), zip(stores))
+
+
 def test_a_step_whose_input_was_never_built_fails(run, landing):
     assert run("refresh", "--landing", landing.root, "--date", "2026-01-01", "--step", "fact") == 1
 

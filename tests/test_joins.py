@@ -56,6 +56,7 @@ def test_nulls_match_only_on_request(spark):
     names = spark.createDataFrame([(1, "one"), (None, "none")], "key int, name string")
     assert_rows(joins.lookup(rows, names, "key"), [(1, "one"), (2, None), (None, None)])
     assert_rows(joins.lookup(rows, names, "key", nulls_match=True), [(1, "one"), (2, None), (None, "none")])
+    assert_rows(joins.expand(rows, names, "key"), [(1, "one"), (2, None), (None, None)])
     assert_rows(joins.among(rows, names, "key"), [(1,)])
     assert_rows(joins.not_among(rows, names, "key"), [(2,), (None,)])
 

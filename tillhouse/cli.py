@@ -7,12 +7,14 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
+from tillhouse.operators.quality import CheckFailedError
 from tillhouse.plans.daily.job import STEPS, TABLES, DailyRefresh
-from tillhouse.plans.gold import checks
+from tillhouse.plans.gold import bridge, checks, facts
 from tillhouse.plans.raw import bootstrap, handover
 from tillhouse.plans.silver import deletes, layer
 from tillhouse.session import build_session, local_session
@@ -45,7 +47,7 @@ FOLDERS = {
     "landing": "the folder in which change files land, with one subfolder per table",
     "input": "the folder with the CSV files",
     "keys": "the Parquet files that list every order_id that the source still holds",
-    "data": "the folder with an export of the change feeds",
+    "data": "the root folder of a warehouse, or a folder with an export of the change feeds",
 }
 SHOWN_ROWS = 50
 
@@ -71,7 +73,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
         Warehouse(spark, args.warehouse),
         Landing(spark, args.landing),
         args.date,
-        full_refresh=args.full_refresh,
+        load=args.load if args.lookback is None else layer.with_lookback(args.lookback),
         quarantine_bad_rows=args.quarantine,
         only=args.table or TABLES,
     )
@@ -80,6 +82,15 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     return not job.failed
 
 
+def summable(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Rebuild from silver the gold tables whose amounts add up: the line fact and the staff bridge."""
+    warehouse = Warehouse(spark, args.warehouse)
+    silver = layer.read(warehouse)
+    facts.store_line_fact(warehouse, silver)
+    bridge.store_bridge(warehouse, silver)
+    return True
+
+
 def check_gold(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Check the stored histories and the fact."""
     with staged(checks.gate(checks.read(Warehouse(spark, args.warehouse)))) as report:
@@ -102,7 +113,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Run a named query on an export of the change feeds."""
+    """Run a named query on the change feeds."""
     _deliver(catalog.queries()[args.name](spark, args.data), args.output)
     return True
 
@@ -129,7 +140,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = local_session(args.local) if args.local else build_session()
     try:
         return 0 if args.command(spark, args) else 1
-    except MissingTableError as error:
+    except (CheckFailedError, MissingTableError) as error:
         log.error("%s", error)
         return 1
 
@@ -170,9 +181,14 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--date", type=date.fromisoformat, required=True, help="the day of the run, yyyy-mm-dd")
     daily.add_argument("--step", action="append", choices=STEPS, help="run only this step; may be repeated")
     daily.add_argument("--table", action="append", choices=TABLES, metavar="NAME", help="build only this table")
-    daily.add_argument("--full-refresh", action="store_true", help="rebuild silver from all of bronze")
     daily.add_argument("--quarantine", action="store_true", help="set bad changes aside instead of stopping")
+    loads = daily.add_mutually_exclusive_group()
+    choose_load = partial(loads.add_argument, dest="load", action="store_const", default=layer.ABOVE_MARK)
+    choose_load("--full-refresh", const=layer.FULL_REFRESH, help="rebuild silver from all of bronze")
+    choose_load("--by-arrival", const=layer.BY_ARRIVAL, help="take all newly landed changes, however late")
+    loads.add_argument("--lookback", type=int, metavar="DAYS", help="also take changes that are this late")
 
+    add(summable, "warehouse")
     add(check_gold, "warehouse")
     add(sync_deletes, "warehouse", "keys")
 

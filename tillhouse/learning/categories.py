@@ -16,7 +16,7 @@ from tillhouse.sources.scratch import stage
 
 # The model holds this many weights per category, however large the catalogue's vocabulary is.
 HASHED_WORDS = 1 << 16
-SMOOTHING = 0.01
+SMOOTHING = 0.1
 
 
 def _words(column: str) -> Column:

@@ -2,6 +2,7 @@
 
 `load_above_mark` is the cheapest, but loses changes that land late. `load_with_lookback` keeps
 those within a set delay. `load_by_arrival` keeps them all, if the feed records when rows landed.
+Those two read some changes again, so they leave out rows without a key, which would pile up.
 """
 
 from __future__ import annotations

@@ -27,25 +27,12 @@ def join_evenly(left: DataFrame, right: DataFrame, on: Keys, how: str, nulls_mat
     """
     pairs = _pairs(on)
     ours, theirs = _copies(pairs.keys(), "_left"), _copies(pairs.values(), "_right")
-    left, right = left.withColumns(ours), right.withColumns(theirs)
-    if not isinstance(on, Mapping):
-        right = right.drop(*pairs)
+    left, right = left.withColumns(ours), _without_shared(right.withColumns(theirs), on)
     equals = "<=>" if nulls_match else "="
     condition = " AND ".join(f"{one} {equals} {other}" for one, other in zip(ours, theirs, strict=True))
     return left.join(right, F.expr(condition), how).drop(*ours, *theirs)
 
 
-def _pairs(on: Keys) -> Mapping[str, str]:
-    if isinstance(on, Mapping):
-        return on
-    return {on: on} if isinstance(on, str) else {key: key for key in on}
-
-
-def _copies(keys: Iterable[str], prefix: str) -> dict[str, Column]:
-    """Copies of key columns. Unlike plain aliases, they inherit no partitioning and pass none on."""
-    return {f"{prefix}_{i}": F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END") for i, key in enumerate(keys)}
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, nulls_match: bool = False) -> DataFrame:
     """Left join to a `table` with one or a few rows per key. Any key may be hot in `rows`."""
     return join_evenly(rows, table, on, "left", nulls_match)
@@ -69,7 +56,29 @@ def not_among(rows: DataFrame, keys: DataFrame, on: Keys, nulls_match: bool = Fa
 def expand(parents: DataFrame, children: DataFrame, on: Keys) -> DataFrame:
     """Left join in which one parent may have any number of children.
 
-    It runs as an inner join, whose children can be split, plus the parents without children.
+    Each key without children is given one of nulls, which only the key columns are needed to find.
+    That makes it an inner join, whose children can be split.
     """
-    childless = not_among(parents, children.select(*(f"`{key}`" for key in _pairs(on).values())).distinct(), on)
-    return matched(parents, children, on).unionByName(childless, allowMissingColumns=True)
+    pairs = _pairs(on)
+    links = [f"_link_{i}" for i in range(len(pairs))]
+    children = children.withColumns({link: F.col(f"`{key}`") for link, key in zip(links, pairs.values(), strict=True)})
+    children = _without_shared(children, on).dropna(subset=links)
+    parent_keys = parents.select(*(f"`{key}`" for key in pairs)).toDF(*links).distinct()
+    childless = parent_keys.join(children.select(links).distinct(), links, "left_anti")
+    padded = children.unionByName(childless, allowMissingColumns=True)
+    return join_evenly(parents, padded, dict(zip(pairs, links, strict=True)), "inner", nulls_match=True).drop(*links)
+
+
+def _pairs(on: Keys) -> Mapping[str, str]:
+    if isinstance(on, Mapping):
+        return on
+    return {on: on} if isinstance(on, str) else {key: key for key in on}
+
+
+def _without_shared(right: DataFrame, on: Keys) -> DataFrame:
+    return right if isinstance(on, Mapping) else right.drop(*_pairs(on))
+
+
+def _copies(keys: Iterable[str], prefix: str) -> dict[str, Column]:
+    """Copies of key columns. Unlike plain aliases, they inherit no partitioning and pass none on."""
+    return {f"{prefix}_{i}": F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END") for i, key in enumerate(keys)}

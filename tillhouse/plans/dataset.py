@@ -1,7 +1,8 @@
 """The input of the named queries: a folder with an export of the change feeds.
 
 It holds bronze_<table>.parquet for each source, csv_records.parquet (the archive of CSV
-deliveries) and live_order_keys.parquet (the orders that the source still has).
+deliveries) and live_order_keys.parquet (the orders that the source still has). Queries that read
+only the feeds can be given the root of a warehouse instead, and then read its bronze layer.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.retail import LOAD_DATE, SOURCES, Tables, feed, feed_schema, run_time
+from tillhouse.plans.retail import BRONZE, LOAD_DATE, SOURCES, Tables, feed, feed_schema, run_time
 from tillhouse.session import with_skew_settings
+from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.ingest import read_bronze
 from tillhouse.streaming.landing import Landing
 
 ARCHIVE_SCHEMA = (
@@ -75,7 +78,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = with_skew_settings(spark)
         self.folder = folder
-        self.changes: Tables = PerSource(lambda name: self._read(f"bronze_{name}", feed_schema(name)))
+        self.changes: Tables = PerSource(self._feed)
         self.current: Tables = self.current_at(JULY)
 
     def changes_at(self, run: Run) -> Tables:
@@ -104,6 +107,12 @@ class Dataset:
         """The keys of the orders that the source still holds."""
         return self._read("live_order_keys", KEY_LIST_SCHEMA)
 
+    def _feed(self, name: str) -> DataFrame:
+        warehouse = Warehouse(self.spark, self.folder)
+        if files.any_matching(self.spark, warehouse.path(BRONZE, name)):
+            return read_bronze(warehouse, name)
+        return self._read(f"bronze_{name}", feed_schema(name))
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 

@@ -13,13 +13,15 @@ from tillhouse.operators.incremental import STAMP, high_water_mark
 from tillhouse.operators.joins import among, expand, matched
 from tillhouse.operators.merge import replace_groups
 from tillhouse.operators.ordered import as_of
+from tillhouse.operators.quality import unique
 from tillhouse.operators.wide import wide_table
 from tillhouse.plans.gold import wide
-from tillhouse.plans.retail import UPDATED_AT, Tables, feed
+from tillhouse.plans.retail import GOLD, UPDATED_AT, Tables, feed
 from tillhouse.sources.scratch import stage, staged
-from tillhouse.sources.warehouse import Table
+from tillhouse.sources.warehouse import Table, Warehouse
 
 NAME = "fact_orders"
+LINE_FACT = "fact_order_lines"
 LINE_MEASURES = ("quantity", "unit_price", "line_amount")
 COLUMNS = (*wide.KEYS, "total_amount", *LINE_MEASURES)
 LINE_KEYS = ("order_id", "order_item_id", "product_id", "store_id", "customer_id")
@@ -45,6 +47,11 @@ def line_fact(silver: Tables) -> DataFrame:
     return _at_line_grain(wide_table([part.only(columns) for part in _LINE_PARTS], silver))
 
 
+def store_line_fact(warehouse: Warehouse, silver: Tables) -> DataFrame:
+    """Replace the stored `line_fact`, unless a line would be in it twice."""
+    return warehouse.table(GOLD, LINE_FACT).replace(line_fact(silver), check=unique("order_item_id").require)
+
+
 def sold_lines(silver: Tables) -> DataFrame:
     """The lines whose order exists, with that order's store, customer and time. No other id is checked."""
     return matched(silver["order_items"].select(*_LINE_COLUMNS), silver["orders"].select(*_HEADER_COLUMNS), "order_id")
@@ -61,9 +68,9 @@ def _order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def refresh_line_fact(table: Table, orders: DataFrame, lines: DataFrame, day: date) -> None:
     """Keep a line-grain fact equal to a full rebuild, replacing only the orders whose rows differ.
 
-    `orders` and `lines` are silver tables, whose stamps tell what is new. Their ids are taken
-    unchecked, so that the fact depends on no other table. `refreshed_on` is the `day` on which an
-    order's rows last changed.
+    `orders` and `lines` are silver tables, whose stamps tell what is new; a hard delete leaves no
+    stamp and goes unnoticed. Their ids are taken unchecked, so that the fact depends on no other
+    table. `refreshed_on` is the `day` on which an order's rows last changed.
     """
     stamps = orders.select(STAMP).unionByName(lines.select(STAMP))
     (reached,) = high_water_mark(stamps, STAMP).selectExpr("CAST(mark AS string)").first()
@@ -75,13 +82,14 @@ def refresh_line_fact(table: Table, orders: DataFrame, lines: DataFrame, day: da
     left_behind = among(stored, lines.where(is_new).select("order_item_id"), "order_item_id")
     touched = union_all(rows.select("order_id") for rows in (orders.where(is_new), lines.where(is_new), left_behind))
     with (
-        staged(touched.distinct()) as suspects,
-        staged(_order_lines(among(orders, suspects, "order_id"), among(lines, suspects, "order_id"))) as rebuilt,
-        staged(_differing_orders(among(stored, suspects, "order_id"), rebuilt)) as changed,
+        staged(among(orders.select(*_HEADER_COLUMNS), touched.distinct(), "order_id")) as suspects,
+        staged(among(lines.select(*_LINE_COLUMNS), suspects, "order_id")) as their_lines,
     ):
-        if not changed.isEmpty():
-            rows = among(rebuilt, changed, "order_id").withColumn("refreshed_on", F.lit(day))
-            replace_groups(table, changed, rows, reached)
+        rebuilt = _order_lines(suspects, their_lines)
+        with staged(_differing_orders(among(stored, suspects, "order_id"), rebuilt)) as changed:
+            if not changed.isEmpty():
+                rows = among(rebuilt, changed, "order_id").withColumn("refreshed_on", F.lit(day))
+                replace_groups(table, changed, rows, reached)
 
 
 def _differing_orders(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import END_OF_TIME, as_text
-from tillhouse.operators import quality
 from tillhouse.operators import wide as wide_tables
 from tillhouse.operators.columns import stamp
 from tillhouse.operators.history import History
@@ -191,8 +190,7 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact at the grain of order lines, whose amounts can be summed."""
-    rows = facts.line_fact(Dataset(spark, data_dir).current)
-    return _gold_table(spark, "fact_order_lines").replace(rows, check=quality.unique("order_item_id").require)
+    return facts.store_line_fact(scratch_warehouse(spark), Dataset(spark, data_dir).current)
 
 
 def soft_delete_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,9 +202,9 @@ def soft_delete_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line-grain fact, kept current on each run by replacing only the orders that changed."""
     data, warehouse, names = Dataset(spark, data_dir), scratch_warehouse(spark), ("orders", "order_items")
-    table = warehouse.table(GOLD, "fact_order_lines")
+    table = warehouse.table(GOLD, facts.LINE_FACT)
     for run in RUNS:
-        layer.advance_by_arrival(warehouse, data.changes_at(run), run.at, names)
+        layer.advance(warehouse, data.changes_at(run), run.at, layer.BY_ARRIVAL, names)
         orders, lines = (layer.table(warehouse, name).read() for name in names)
         facts.refresh_line_fact(table, orders, lines, run.day)
     return table.read()
@@ -220,8 +218,7 @@ def point_in_time_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_employee_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bridge that shares each store's revenue equally among its staff."""
-    rows = bridge.store_employee_bridge(Dataset(spark, data_dir).current)
-    return _gold_table(spark, "store_employee_bridge").replace(rows, check=bridge.require_whole_shares)
+    return bridge.store_bridge(scratch_warehouse(spark), Dataset(spark, data_dir).current)
 
 
 def staff_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

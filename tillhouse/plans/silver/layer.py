@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Callable, Iterable
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
-from tillhouse.operators.incremental import load_above_mark, load_by_arrival
+from tillhouse.operators.incremental import load_above_mark, load_by_arrival, load_with_lookback
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.retail import CHANGE_ID, LOAD_DATE, SILVER, SOURCES, Tables, feed, silver_name
 from tillhouse.session import concurrently
@@ -17,6 +18,17 @@ from tillhouse.sources.warehouse import Table, Warehouse
 
 POSITIVE_PRICE = quality.RowCheck("positive_price", "price", "price > 0")
 
+# The ways in which a run can choose the changes that it takes.
+Load = Callable[..., None]
+ABOVE_MARK: Load = load_above_mark
+FULL_REFRESH: Load = partial(load_above_mark, full_refresh=True)
+BY_ARRIVAL: Load = partial(load_by_arrival, arrival=LOAD_DATE)
+
+
+def with_lookback(days: int) -> Load:
+    """Take the changes from this many days before the mark on."""
+    return partial(load_with_lookback, lookback=timedelta(days=days))
+
 
 def row_checks(name: str) -> list[quality.RowCheck]:
     """The checks of a source's silver table that can be decided one row at a time."""
@@ -37,26 +49,15 @@ def advance(
     warehouse: Warehouse,
     changes: Tables,
     run_at: datetime | None = None,
-    full_refresh: bool = False,
+    load: Load = ABOVE_MARK,
     names: Iterable[str] = SOURCES,
 ) -> None:
-    """Merge the changes above each table's mark, or with `full_refresh` rebuild it from all of them."""
-
-    def load(name: str) -> None:
-        load_above_mark(table(warehouse, name), changes[name], feed(name), run_at, full_refresh)
-
-    concurrently(warehouse.spark, load, names)
-
-
-def advance_by_arrival(
-    warehouse: Warehouse, changes: Tables, run_at: datetime | None = None, names: Iterable[str] = SOURCES
-) -> None:
-    """Merge the changes that have landed since each table's last run, however old their times are."""
+    """Bring the silver tables of the named sources up to date with their changes."""
 
-    def load(name: str) -> None:
-        load_by_arrival(table(warehouse, name), changes[name], feed(name), LOAD_DATE, run_at)
+    def advance_one(name: str) -> None:
+        load(table(warehouse, name), changes[name], feed(name), run_at=run_at)
 
-    concurrently(warehouse.spark, load, names)
+    concurrently(warehouse.spark, advance_one, names)
 
 
 def gate(silver: Tables) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from tillhouse.plans.silver import compaction, deletes, layer
 from tillhouse.session import concurrently
 from tillhouse.sources.models import Models
 
-LOOKBACK = timedelta(days=7)
+LOOKBACK_DAYS = 7
 
 
 def customers_tech(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +48,10 @@ def stores_tech(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_all_runs(spark, data_dir, "stores")
 
 
-def _after_all_runs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _after_all_runs(spark: SparkSession, data_dir: str, name: str, load: layer.Load = layer.ABOVE_MARK) -> DataFrame:
     changes, table = Dataset(spark, data_dir).changes[name], layer.table(scratch_warehouse(spark), name)
     for run in RUNS:
-        incremental.load_above_mark(table, run.sees(changes), feed(name), run.at)
+        load(table, run.sees(changes), feed(name), run_at=run.at)
     return table.read()
 
 
@@ -67,18 +65,12 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver orders, loaded with a week's lookback so that tying and moderately late changes are kept."""
-    changes, table = Dataset(spark, data_dir).changes["orders"], layer.table(scratch_warehouse(spark), "orders")
-    for run in RUNS:
-        incremental.load_with_lookback(table, run.sees(changes), feed("orders"), LOOKBACK, run.at)
-    return table.read()
+    return _after_all_runs(spark, data_dir, "orders", layer.with_lookback(LOOKBACK_DAYS))
 
 
 def incremental_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver order lines, loaded by arrival so that no late change is lost."""
-    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
-    for run in RUNS:
-        layer.advance_by_arrival(warehouse, data.changes_at(run), run.at, ["order_items"])
-    return layer.table(warehouse, "order_items").read()
+    return _after_all_runs(spark, data_dir, "order_items", layer.BY_ARRIVAL)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +79,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for run in RUNS:
         layer.advance(warehouse, data.changes_at(run), run.at)
     before = layer.read(warehouse)
-    layer.advance(warehouse, data.changes, JULY.at, full_refresh=True)
+    layer.advance(warehouse, data.changes, JULY.at, layer.FULL_REFRESH)
     after = layer.read(warehouse)
     return stack(
         "table_name",

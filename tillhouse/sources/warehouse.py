@@ -115,8 +115,9 @@ class Table:
         rows = change(self._scan(edition, rewritten))
         ranges = sum(rewritten.values()) // self._file_bytes
         if ranges >= MIN_KEY_RANGES:
-            # The partition id lets a hot key span several ranges.
-            rows = rows.repartitionByRange(ranges, *keys.columns, F.spark_partition_id())
+            # A hash of the row lets a hot key span several ranges. Maps cannot be hashed.
+            spread = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+            rows = rows.repartitionByRange(ranges, *keys.columns, spread)
         return self._publish(rows, kept, position)
 
     def unused_folders(self) -> list[str]:
