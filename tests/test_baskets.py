@@ -40,3 +40,8 @@ def test_sets_are_exact(spark):
     counts = Counter(subset for basket in contents for size in range(1, 11) for subset in combinations(basket, size))
     found = baskets.frequent_sets(as_items(spark, contents), 3).collect()
     assert {tuple(items): count for items, count in found} == {subset: n for subset, n in counts.items() if n >= 3}
+
+
+def test_one_basket_may_hold_thousands_of_frequent_items(spark):
+    items = spark.range(2_000).selectExpr("explode(array(-1, id DIV 2, 5000 + id DIV 2)) AS basket", "id AS item")
+    assert_rows(baskets.frequent_sets(items, 3).selectExpr("size(items)", "baskets"), [(1, 3), (1, 3), (2, 3)] * 1_000)

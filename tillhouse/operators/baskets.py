@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import union_all
 from tillhouse.operators.joins import among, lookup, matched
 from tillhouse.sources.scratch import stage
 
@@ -79,15 +79,33 @@ def frequent_sets(items: DataFrame, min_count: int) -> DataFrame:
     """All sorted sets of `items` that are in at least `min_count` baskets, with that number as `baskets`.
 
     Baskets are first cut down to the frequent items, whose number is bounded by the average
-    basket size over the minimum support, however large a single basket is.
+    basket size over the minimum support, however large a single basket is. Sets then grow by one
+    item per pass. Each carries the `rest` of its basket, cut down to the items that can still join it.
     """
-    frequent = among(items, item_counts(items, min_count).select("item"), "item")
-    baskets = stage(frequent.groupBy("basket").agg(F.collect_list("item").alias("items")).select("items"))
-    basket_count = baskets.count()
-    if basket_count == 0:
-        return baskets.withColumn("baskets", F.lit(0).cast("bigint"))
-    # FP-growth takes the ceiling of support times baskets; half a basket keeps float error out of it.
-    support = (min_count - 0.5) / basket_count
-    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets
-    return found.select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets"))
+    singles = stage(item_counts(items, min_count))
+    contents = among(items, singles, "item").groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
+    growing = _grow(contents.selectExpr("slice(rest, 1, 0) AS items", "rest", "1L AS baskets"))
+    levels = [singles.select(F.array("item").alias("items"), "baskets")]
+    while not growing.isEmpty():
+        additions = stage(
+            growing.withColumn("item", F.explode("rest"))
+            .groupBy("items", "item")
+            .agg(F.sum("baskets").alias("baskets"))
+            .where(F.col("baskets") >= min_count)
+        )
+        levels.append(additions.select(F.array_append("items", F.col("item")).alias("items"), "baskets"))
+        allowed = additions.groupBy("items").agg(F.collect_list("item").alias("allowed"))
+        rest = F.sort_array(F.array_intersect("allowed", "rest"))
+        growing = _grow(matched(growing.where("size(rest) > 1"), allowed, "items").withColumn("rest", rest))
+    return union_all(levels)
+
+
+def _grow(sets: DataFrame) -> DataFrame:
+    """Add each item of a set's rest to it, if a later one remains. Baskets that now look alike become one row."""
+    return stage(
+        sets.select("*", F.posexplode("rest").alias("at", "item"))
+        .where("at + 1 < size(rest)")
+        .selectExpr("array_append(items, item) AS items", "slice(rest, at + 2, size(rest)) AS rest", "baskets")
+        .groupBy("items", "rest")
+        .agg(F.sum("baskets").alias("baskets"))
+    )
