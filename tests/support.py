@@ -14,7 +14,7 @@ from unittest import mock
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import made_up
-from tillhouse.operators.ordered import SLICE_ROWS_SETTING
+from tillhouse.operators.skew import SLICE_ROWS_SETTING
 from tillhouse.plans.retail import feed_schema
 from tillhouse.session import LOCAL_SETTINGS, local_session, with_skew_settings
 from tillhouse.sources import files

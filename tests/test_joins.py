@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, session_with
 from tillhouse.operators import joins
 from tillhouse.operators.changes import latest_per_key
+from tillhouse.operators.skew import SLICE_ROWS_SETTING
 from tillhouse.operators.wide import Part, wide_table
 
 
@@ -18,6 +22,8 @@ def shuffling(spark):
         "spark.sql.shuffle.partitions": "12",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        SLICE_ROWS_SETTING: "100",
     }
     return session_with(spark, settings)
 
@@ -28,6 +34,10 @@ def orders_and_lines(session):
     return latest_per_key(changes, ["order_id"], ["version"]), lines
 
 
+def largest_task(frame):
+    return max(Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
 def test_a_hot_key_is_split_although_the_other_side_is_already_partitioned(shuffling):
     orders, lines = orders_and_lines(shuffling)
     assert "skew=true" in executed_plan(joins.lookup(lines, orders, "order_id"))
@@ -41,9 +51,15 @@ def test_a_hot_key_is_split_although_the_other_side_was_just_joined_by_it(shuffl
 
 def test_a_hot_key_is_split_on_the_optional_side(shuffling):
     orders, lines = orders_and_lines(shuffling)
-    expanded = joins.expand(orders, lines, "order_id")
-    assert "skew=true" in executed_plan(expanded)
-    assert_rows(expanded, orders.join(lines, "order_id", "left").collect())
+    salted, plain = joins.expand(orders, lines, "order_id", "line"), orders.join(lines, "order_id", "left")
+    assert largest_task(salted) < 5_000 < 10_000 < largest_task(plain)
+    assert_rows(salted, plain.collect())
+
+
+def test_salting_neither_adds_nor_loses_parents(strained):
+    parents = strained.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "key bigint")
+    children = strained.range(900).selectExpr("CASE WHEN id < 800 THEN 1L WHEN id = 800 THEN 2L END AS key", "id")
+    assert_rows(joins.expand(parents, children, "key", "id"), parents.join(children, "key", "left").collect())
 
 
 def test_a_hot_key_is_reduced_before_the_shuffle(shuffling):
@@ -56,7 +72,7 @@ def test_nulls_match_only_on_request(spark):
     names = spark.createDataFrame([(1, "one"), (None, "none")], "key int, name string")
     assert_rows(joins.lookup(rows, names, "key"), [(1, "one"), (2, None), (None, None)])
     assert_rows(joins.lookup(rows, names, "key", nulls_match=True), [(1, "one"), (2, None), (None, "none")])
-    assert_rows(joins.expand(rows, names, "key"), [(1, "one"), (2, None), (None, None)])
+    assert_rows(joins.expand(rows, names, "key", "name"), [(1, "one"), (2, None), (None, None)])
     assert_rows(joins.among(rows, names, "key"), [(1,)])
     assert_rows(joins.not_among(rows, names, "key"), [(2,), (None,)])
 

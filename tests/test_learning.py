@@ -14,6 +14,7 @@ from tests.support import assert_rows, day
 from tillhouse.functions.clock import moment
 from tillhouse.learning import queries
 from tillhouse.learning.recommendations import recommend
+from tillhouse.learning.segments import segments
 
 PURCHASES = """
     WITH bought AS (
@@ -106,6 +107,11 @@ def test_segments_are_tighter_than_fifths_by_spend(spark, trading_data):
     assert scatter(buyers.segment) <= 0.8 * scatter(buyers.index * 5 // len(buyers))
 
 
+def test_buyers_who_are_all_alike_share_one_segment(spark):
+    orders = spark.range(8).selectExpr("id AS customer_id", "5 AS total_amount")
+    assert_rows(segments(orders.withColumn("order_timestamp", moment(day(1)))).select("segment"), [(1,)] * 8)
+
+
 def test_categories_beat_the_commonest_one(spark, trading_data):
     products = queries.product_category_fill(spark, trading_data).toPandas()
     labelled = products.dropna(subset="known_category")

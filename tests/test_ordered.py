@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, session_with
 from tillhouse.operators import ordered, quantiles
+from tillhouse.operators.skew import SLICE_ROWS_SETTING
 
 
 @pytest.fixture(params=["spark", "strained"])
@@ -55,7 +56,7 @@ def test_a_whole_table_is_numbered_in_order(session):
 
 def test_a_hot_key_is_spread_over_the_tasks(spark):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    session = session_with(spark, settings | {ordered.SLICE_ROWS_SETTING: "200"})
+    session = session_with(spark, settings | {SLICE_ROWS_SETTING: "200"})
     rows = session.range(40_000).withColumn("key", F.expr("IF(id % 10 = 0, id, 1)"))
     numbered = ordered.along(rows, ["key"], ["id"], earlier=ordered.count_before())
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("earlier").alias("rows")).collect()

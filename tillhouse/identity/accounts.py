@@ -88,8 +88,8 @@ def _alike_profiles(delegates: DataFrame, min_similarity: float) -> DataFrame:
     return (
         neighbours.join(profiles, "profile_id")
         .join(others, "matched_profile_id")
-        .where("coalesce(country = matched_country, true)")
+        .where("city = matched_city AND coalesce(country = matched_country, true)")
         .withColumn("edits", F.expr("IF(name = matched_name, 0, levenshtein(name, matched_name, 2))"))
         .withColumn("similarity", F.expr("1 - edits / greatest(length(name), length(matched_name))"))
-        .where(F.col("similarity") >= min_similarity)
+        .where(F.col("similarity").between(min_similarity, 1))
     )

@@ -34,7 +34,8 @@ def segments(orders: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    model = KMeans(k=count, seed=seed, maxIter=50, tol=5e-3).fit(points)
+    # Only the row solver copes with fewer distinct points than segments.
+    model = KMeans(k=count, seed=seed, maxIter=50, tol=5e-3, solver="row").fit(points)
     spends = [centre[MEASURES.index("spend")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=spends.__getitem__)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")

@@ -1,8 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast: Spark broadcasts a side that it has measured as small. Otherwise
-adaptive execution splits the hot partition across tasks, but it has two limits, which these
-helpers work around:
+No table is broadcast here unless Spark finds it small. Otherwise adaptive execution splits the hot
+partition across tasks, but it has two limits, which these helpers work around:
 
 * It only splits a join that reads both sides straight from a shuffle. A side that has just been
   deduplicated, aggregated or joined by the same key needs no shuffle, and so turns splitting off.
@@ -16,6 +15,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import large_keys
+
 Keys = str | Sequence[str] | Mapping[str, str]
 
 
@@ -23,14 +24,14 @@ def join_evenly(left: DataFrame, right: DataFrame, on: Keys, how: str, nulls_mat
     """Join so that hot partitions can be split.
 
     `on` names columns that both sides have, of which the result keeps the left's, or maps left
-    columns to differently named right columns, which are then kept too.
+    columns to right columns, which are kept too if their names differ.
     """
     pairs = _pairs(on)
     ours, theirs = _copies(pairs.keys(), "_left"), _copies(pairs.values(), "_right")
-    left, right = left.withColumns(ours), _without_shared(right.withColumns(theirs), on)
+    right = right.withColumns(theirs).drop(*(key for key in pairs if pairs[key] == key))
     equals = "<=>" if nulls_match else "="
     condition = " AND ".join(f"{one} {equals} {other}" for one, other in zip(ours, theirs, strict=True))
-    return left.join(right, F.expr(condition), how).drop(*ours, *theirs)
+    return left.withColumns(ours).join(right, F.expr(condition), how).drop(*ours, *theirs)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, nulls_match: bool = False) -> DataFrame:
@@ -53,20 +54,28 @@ def not_among(rows: DataFrame, keys: DataFrame, on: Keys, nulls_match: bool = Fa
     return join_evenly(rows, keys, on, "left_anti", nulls_match)
 
 
-def expand(parents: DataFrame, children: DataFrame, on: Keys) -> DataFrame:
+def expand(parents: DataFrame, children: DataFrame, on: Keys, child_id: str) -> DataFrame:
     """Left join in which one parent may have any number of children.
 
-    Each key without children is given one of nulls, which only the key columns are needed to find.
-    That makes it an inner join, whose children can be split.
+    The children of a large key are salted by their `child_id`, and its parent is repeated per salt.
+    Their key and id columns are read once at call time to find such keys.
     """
     pairs = _pairs(on)
-    links = [f"_link_{i}" for i in range(len(pairs))]
-    children = children.withColumns({link: F.col(f"`{key}`") for link, key in zip(links, pairs.values(), strict=True)})
-    children = _without_shared(children, on).dropna(subset=links)
-    parent_keys = parents.select(*(f"`{key}`" for key in pairs)).toDF(*links).distinct()
-    childless = parent_keys.join(children.select(links).distinct(), links, "left_anti")
-    padded = children.unionByName(childless, allowMissingColumns=True)
-    return join_evenly(parents, padded, dict(zip(pairs, links, strict=True)), "inner", nulls_match=True).drop(*links)
+    parent_key, child_key, row_id = _quoted(pairs.keys()), _quoted(pairs.values()), F.col(f"`{child_id}`")
+    large = large_keys(children.dropna(subset=child_key), F.struct(*child_key), row_id)
+    if large is None:
+        return lookup(parents, children, on)
+
+    salts = F.coalesce("_slices", F.lit(1))
+    salted = large.attach(children, F.struct(*child_key)).withColumn("_child_salt", F.pmod(F.hash(row_id), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    repeated = large.attach(parents, F.struct(*parent_key)).withColumn("_salt", every_salt)
+    return (
+        lookup(repeated, salted.drop("_slices", "_large_key"), {**pairs, "_salt": "_child_salt"})
+        # A large key is known to have children, so a copy of its parent that found none is surplus.
+        .where("_large_key IS NULL OR _child_salt IS NOT NULL")
+        .drop("_slices", "_large_key", "_salt", "_child_salt")
+    )
 
 
 def _pairs(on: Keys) -> Mapping[str, str]:
@@ -75,10 +84,11 @@ def _pairs(on: Keys) -> Mapping[str, str]:
     return {on: on} if isinstance(on, str) else {key: key for key in on}
 
 
-def _without_shared(right: DataFrame, on: Keys) -> DataFrame:
-    return right if isinstance(on, Mapping) else right.drop(*_pairs(on))
+def _quoted(columns: Iterable[str]) -> list[str]:
+    return [f"`{column}`" for column in columns]
 
 
 def _copies(keys: Iterable[str], prefix: str) -> dict[str, Column]:
     """Copies of key columns. Unlike plain aliases, they inherit no partitioning and pass none on."""
-    return {f"{prefix}_{i}": F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END") for i, key in enumerate(keys)}
+    copies = (F.expr(f"CASE WHEN {key} IS NOT NULL THEN {key} END") for key in _quoted(keys))
+    return {f"{prefix}_{i}": copy for i, copy in enumerate(copies)}

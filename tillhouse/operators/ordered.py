@@ -13,14 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# The average number of rows in a slice. Slices grow beyond it once there would be more than
-# MAX_CUTS of them, which bounds everything that is collected or broadcast here.
-SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
-SLICE_ROWS = 32_768
-MAX_CUTS = 65_536
-
-# One or two cuts can fall into a small key by chance; such a key stays whole.
-MIN_CUTS = 3
+from tillhouse.operators.skew import large_keys
 
 
 @dataclass(frozen=True)
@@ -124,35 +117,20 @@ def _column(value: Column | str) -> Column:
 def _with_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame | None:
     """Number the large keys (`_large_key`) and their slices (`_slice`); None if no key is large.
 
-    A slice starts at each row whose hash is a multiple of the slice size. That is deterministic
-    and follows the data, however closely a key's rows crowd together.
+    A slice starts at each drawn row, so slices follow the data, however closely a key's rows crowd together.
     """
-    spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
     key = F.struct(*keys) if keys else F.lit(0)
-    found = (
-        rows.select(key.alias("_key"), position.alias("_position"), F.xxhash64(key, position).alias("_draw"))
-        .where(F.col("_draw") % slice_rows == 0)
-        .orderBy("_draw")
-        .limit(MAX_CUTS)
-        .groupBy("_key")
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        .where(F.size("_cuts") >= MIN_CUTS)
-        .select("_key", "_cuts", F.size("_cuts").alias("_count"), F.monotonically_increasing_id().alias("_large_key"))
-    )
-    cuts = found.toArrow()
-    if cuts.num_rows == 0:
+    large = large_keys(rows, key, F.struct(key, position), F.sort_array(F.collect_list(position)).alias("_cuts"))
+    if large is None:
         return None
-
-    large_keys = F.broadcast(spark.createDataFrame(cuts, found.schema))
     if keys:
-        rows = rows.join(large_keys, key == F.col("_key"), "left")
+        rows = large.attach(rows, key)
     else:
-        rows = rows.withColumns({name: large_keys.select(name).scalar() for name in ("_cuts", "_large_key")})
+        rows = rows.withColumns({name: large.table.select(name).scalar() for name in ("_cuts", "_large_key")})
 
     # A binary search counts the cuts at or before each row.
     rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
-    for bit in reversed(range(max(cuts["_count"].to_pylist()).bit_length())):
+    for bit in reversed(range(large.most_slices.bit_length())):
         further = F.col("_slice") + (1 << bit)
         reached = F.get("_cuts", further - 1) <= F.col("_position")
         rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))

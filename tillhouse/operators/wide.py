@@ -16,8 +16,8 @@ class Part:
 
     Of its `columns`, the `prefixed` ones (by default all) are published with `prefix`, unless they
     start with it already. `on` maps columns of this table to the columns of earlier parts that
-    they must equal, written as "table.column"; only the first part has none. Set `many` if one
-    earlier row can match a large share of this table's rows.
+    they must equal, written as "table.column"; only the first part has none. If one earlier row can
+    match a large share of this table's rows, name their key as `split_by`.
     """
 
     table: str
@@ -25,7 +25,7 @@ class Part:
     prefix: str = ""
     prefixed: tuple[str, ...] | None = None
     on: Mapping[str, str] = field(default_factory=dict)
-    many: bool = False
+    split_by: str | None = None
 
     @property
     def published(self) -> list[str]:
@@ -65,8 +65,7 @@ def wide_table(parts: Sequence[Part], tables: Mapping[str, DataFrame]) -> DataFr
         rows = rows.toDF(*(f"{part.table}.{name}" for name in rows.columns))
         for guest in parts[1:]:
             if host(guest) == part.table:
-                on = {theirs: f"{guest.table}.{own}" for own, theirs in guest.on.items()}
-                rows = (expand if guest.many else lookup)(rows, gather(guest), on)
+                rows = _join(rows, guest, gather(guest))
         return rows
 
     return gather(base).selectExpr(
@@ -78,6 +77,13 @@ def wide_table(parts: Sequence[Part], tables: Mapping[str, DataFrame]) -> DataFr
     )
 
 
+def _join(rows: DataFrame, part: Part, part_rows: DataFrame) -> DataFrame:
+    on = {theirs: f"{part.table}.{own}" for own, theirs in part.on.items()}
+    if part.split_by is None:
+        return lookup(rows, part_rows, on)
+    return expand(rows, part_rows, on, f"{part.table}.{part.split_by}")
+
+
 def _validate(parts: Sequence[Part]) -> None:
     earlier: set[str] = set()
     for part in parts:

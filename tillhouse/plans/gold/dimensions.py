@@ -9,7 +9,7 @@ deduplicating a table that is tens of times larger.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -83,11 +83,11 @@ def _orders(silver: Tables, run_at: datetime | None) -> DataFrame:
 
 def _with_line_ids(silver: Tables, orders: DataFrame) -> DataFrame:
     lines = silver["order_items"].select("order_id", "order_item_id")
-    return expand(orders, lines, "order_id").select(*lines.columns, *orders.drop("order_id").columns)
+    return expand(orders, lines, "order_id", "order_item_id").select(*lines.columns, *orders.drop("order_id").columns)
 
 
 def _products(silver: Tables, _: datetime | None) -> DataFrame:
-    sold = wide_table([Part("orders"), Part("order_items", ("product_id",), on=wide.LINE.on, many=True)], silver)
+    sold = wide_table([Part("orders"), replace(wide.LINE, columns=("product_id",))], silver)
     return _reached(Part("order_items"), sold, wide.PRODUCT, silver).drop("product_processed_at").distinct()
 
 

@@ -62,7 +62,8 @@ def _at_line_grain(rows: DataFrame) -> DataFrame:
 
 
 def _order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    return _at_line_grain(expand(orders.select(*_HEADER_COLUMNS), lines.select(*_LINE_COLUMNS), "order_id"))
+    headers, lines = orders.select(*_HEADER_COLUMNS), lines.select(*_LINE_COLUMNS)
+    return _at_line_grain(expand(headers, lines, "order_id", "order_item_id"))
 
 
 def refresh_line_fact(table: Table, orders: DataFrame, lines: DataFrame, day: date) -> None:

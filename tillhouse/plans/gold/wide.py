@@ -39,7 +39,7 @@ LINE = Part(
     prefix="order_item_",
     prefixed=AUDIT,
     on={"order_id": "orders.order_id"},
-    many=True,
+    split_by="order_item_id",
 )
 PRODUCT = Part(
     "products",
