@@ -17,6 +17,10 @@ def customers(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).selectExpr("*", "CAST(NULL AS string) AS phone")
 
 
+def lookalikes(people, earlier=()):
+    return accounts.lookalikes(people.union(customers(people.sparkSession, earlier)), accounts.clusters(people))
+
+
 def test_long_chains_and_stars_collapse_to_their_smallest_node(spark):
     nodes = random.Random(6).sample(range(10_000), 400)
     chain, star = nodes[:300], nodes[300:]
@@ -38,10 +42,19 @@ def test_lookalikes_forgive_a_slip_but_not_another_place(spark):
         (8, None, None, "Lyon", "FR", None),
         (9, "", "?", "Lyon", "FR", None),
     ]
-    found = accounts.lookalikes(customers(spark, rows))
+    found = lookalikes(customers(spark, rows))
     assert_rows(found.select("customer_id", "matched_customer_id", "edits"), [(1, 2, 0), (2, 1, 0), (3, 1, 1)])
 
 
+def test_an_account_that_has_moved_is_found_by_its_old_city_but_never_matches_itself(spark):
+    def account(number, last_name, city):
+        return number, "Philippa", last_name, city, "FR", None
+
+    now = [account(1, "Oakenshaw", "Nice"), account(2, "Oakenshaw", "Lyon"), account(3, "Featherstone", "Lyon")]
+    found = lookalikes(customers(spark, now), [account(1, "Oakenshaw", "Lyon"), account(3, "Fetherstone", "Lyon")])
+    assert_rows(found.select("customer_id", "matched_customer_id", "city"), [(1, 2, "lyon"), (2, 1, "lyon")])
+
+
 def test_lookalikes_match_a_comparison_of_all_pairs(spark, empty_data):
     rng = random.Random(7)
 
@@ -78,4 +91,4 @@ def test_lookalikes_match_a_comparison_of_all_pairs(spark, empty_data):
     """
     expected = ask(empty_data, all_pairs, people=people.toArrow()).values.tolist()
     assert len(expected) > 30
-    assert_rows(accounts.lookalikes(people).select("customer_id", "matched_customer_id"), expected)
+    assert_rows(lookalikes(people).select("customer_id", "matched_customer_id"), expected)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import digits, folded, letters
 from tillhouse.operators.components import components, linked_by_value
-from tillhouse.operators.joins import join_evenly, lookup
+from tillhouse.operators.joins import join_evenly, lookup, matched
 from tillhouse.sources.scratch import stage
 
 _PROFILE = ["name", "city", "country"]
@@ -29,9 +29,12 @@ def clusters(customers: DataFrame) -> DataFrame:
     return lookup(placed, sizes, "cluster_id").fillna({"cluster_size": 1})
 
 
-def lookalikes(customers: DataFrame, min_similarity: float = 0.85) -> DataFrame:
+def lookalikes(states: DataFrame, linked: DataFrame, min_similarity: float = 0.85) -> DataFrame:
     """For each account, the most similar one in the same city to which no email or phone links it.
 
+    `states` has every name and place that the accounts have had, since people who move tend to
+    update just one of theirs. `linked` is the result of `clusters`.
+
     Names are compared without case, accents and punctuation. Two are alike if they are equal or
     one slip apart (a letter dropped, added, replaced or moved), and their similarity, which is 1
     minus edits per letter, is high enough. Countries must not contradict each other.
@@ -39,36 +42,36 @@ def lookalikes(customers: DataFrame, min_similarity: float = 0.85) -> DataFrame:
     Accounts are never compared pairwise. Those with the same name and place are one profile, and
     two profiles meet only if dropping at most one letter from each makes their names equal.
     """
-    described = customers.select(
+    described = states.select(
         "customer_id",
         F.concat(letters("first_name"), F.lit(" "), letters("last_name")).alias("name"),
         letters("city").alias("city"),
         letters("country").alias("country"),
     ).dropna(subset=["name", "city"])
-    accounts = stage(described.join(clusters(customers).select("customer_id", "cluster_id"), "customer_id"))
+    accounts = stage(matched(described.distinct(), linked.select("customer_id", "cluster_id"), "customer_id"))
 
     alike = _alike_profiles(stage(_delegates(accounts)), min_similarity)
-    match = F.struct("matched_customer_id", "matched_name", "edits", "similarity")
+    match = ["matched_customer_id", "name", "matched_name", "city"]
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("similarity"), *match)
     return (
         join_evenly(accounts, alike, _PROFILE, "inner", nulls_match=True)
         .where("cluster_id <> matched_cluster_id")
-        .groupBy("customer_id", "name", "city")
-        .agg(F.min_by(match, F.struct(-F.col("similarity"), "matched_customer_id")).alias("match"))
-        .select("customer_id", "name", "city", "match.*")
+        .withColumn("place", F.row_number().over(best_first))
+        .where("place = 1")
+        .select("customer_id", *match, "edits", "similarity")
     )
 
 
 def _delegates(accounts: DataFrame) -> DataFrame:
     """Per profile the first accounts of its first two clusters: one is always outside any given cluster."""
     firsts = accounts.groupBy(*_PROFILE, "cluster_id").agg(F.min("customer_id").alias("customer_id"))
-    profile = Window.partitionBy(*_PROFILE).orderBy("customer_id")
-    delegates = firsts.withColumn("place", F.row_number().over(profile)).where("place <= 2").drop("place")
-    return delegates.withColumn("profile_id", F.min("customer_id").over(profile))
+    turn = F.row_number().over(Window.partitionBy(*_PROFILE).orderBy("customer_id"))
+    return firsts.withColumns({"turn": turn, "profile_id": F.xxhash64(*_PROFILE)}).where("turn <= 2")
 
 
 def _alike_profiles(delegates: DataFrame, min_similarity: float) -> DataFrame:
     """Each profile with the delegates of all similar ones, its own included."""
-    profiles = delegates.where("customer_id = profile_id").select("profile_id", *_PROFILE)
+    profiles = delegates.where("turn = 1").select("profile_id", *_PROFILE)
 
     # Position 0 keeps the name whole. A name too short to bear a slip needs no other spellings.
     last = F.when(1 - 1 / (F.length("name") + 1) >= min_similarity, F.length("name")).otherwise(0)

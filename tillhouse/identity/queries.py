@@ -15,4 +15,5 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that look like another of the same person by name and place alone, with their best match."""
-    return accounts.lookalikes(Dataset(spark, data_dir).current["customers"])
+    data = Dataset(spark, data_dir)
+    return accounts.lookalikes(data.changes["customers"], accounts.clusters(data.current["customers"]))
