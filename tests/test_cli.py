@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests import made_up
-from tests.support import assert_rows, day, land
+from tests.support import Stop, assert_rows, day, land, stopping
 from tillhouse import cli
 from tillhouse.plans.retail import SOURCES
 
@@ -67,6 +67,9 @@ def test_from_files_to_gold_and_through_a_bad_day(run, warehouse, landing, deliv
 
     assert run("load", "--input", delivery) == 0
     assert on(1, "hand-over") == 0
+    for writes in (3, 5):
+        with stopping(after=writes), pytest.raises(Stop):
+            on(1, "refresh")
     assert on(1, "refresh") == 0
     assert run("sql", "SELECT concat(count(*), ' rows, ', sum(line_amount)) FROM {fact_orders}") == 0
     assert "4 rows, 10.00" in capsys.readouterr().out

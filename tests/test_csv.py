@@ -80,17 +80,28 @@ def test_a_bad_record_spoils_no_neighbour(spark, tmp_path):
     assert sum(not row.is_good for row in found) == len(damaged)
 
 
+def test_a_field_may_hold_many_thousand_quotes_and_line_breaks(spark, tmp_path):
+    essay = 'she said "so", twice\n\n' * 20_000
+    with (tmp_path / "essays.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("id", "body"), (1, essay), (2, "short")])
+    essays = TableSpec("essays", "id", {"id": "bigint", "body": "varchar(1000000)"})
+    found = read_csv(spark, str(tmp_path), essays, multiline=True)
+    assert_rows(found.drop("file"), [(1, essay, True), (2, "short", True)])
+
+
 def test_without_multiline_a_quoted_line_break_is_bad(spark, tmp_path):
     (tmp_path / "notes.csv").write_bytes(b'id,title,body\n1,"a\nb",c\n2,"a\rb",c\n3,NULL,c\n')
     assert_rows(good_records(spark, tmp_path), [(3, "NULL", "c")])
 
 
 def test_files_are_found_by_exact_table_name(spark, tmp_path):
-    for name in ("orders.csv", "stores_2.csv", "products/any.csv", "order_items_old.csv", "customers.txt"):
+    for name in ("orders.csv", "stores_2.csv", "products/any [1].csv", "order_items_old.csv", "customers.txt"):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("header\n")
     tables = ["orders", "stores", "products", "order_items", "customers"]
-    assert Delivery(str(tmp_path)).missing_tables(spark, tables) == ["order_items", "customers"]
+    delivery = Delivery(str(tmp_path))
+    assert delivery.missing_tables(spark, tables) == ["order_items", "customers"]
+    assert_rows(delivery.list_files(spark, tables).drop("path"), [(table, 7) for table in tables[:3]])
 
 
 @pytest.mark.parametrize("query", [queries.source_manifest, queries.csv_scan_multiline])

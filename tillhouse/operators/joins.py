@@ -63,7 +63,7 @@ def expand(parents: DataFrame, children: DataFrame, on: Keys, child_id: str) ->
     pairs = _pairs(on)
     parent_key, child_key, row_id = _quoted(pairs.keys()), _quoted(pairs.values()), F.col(f"`{child_id}`")
     large = large_keys(children.dropna(subset=child_key), F.struct(*child_key), row_id)
-    if large is None:
+    if not large.most_slices:
         return lookup(parents, children, on)
 
     salts = F.coalesce("_slices", F.lit(1))

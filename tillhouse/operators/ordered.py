@@ -115,22 +115,22 @@ def _column(value: Column | str) -> Column:
 
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame | None:
-    """Number the large keys (`_large_key`) and their slices (`_slice`); None if no key is large.
+    """Number the large keys (`_large_key`) and their slices (`_slice`); None if there are only small keys.
 
     A slice starts at each drawn row, so slices follow the data, however closely a key's rows crowd together.
     """
     key = F.struct(*keys) if keys else F.lit(0)
     large = large_keys(rows, key, F.struct(key, position), F.sort_array(F.collect_list(position)).alias("_cuts"))
-    if large is None:
-        return None
-    if keys:
+    if not keys:
+        rows = rows.withColumns({name: large.table.select(name).scalar() for name in ("_cuts", "_large_key")})
+    elif large.most_slices:
         rows = large.attach(rows, key)
     else:
-        rows = rows.withColumns({name: large.table.select(name).scalar() for name in ("_cuts", "_large_key")})
+        return None
 
     # A binary search counts the cuts at or before each row.
     rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
-    for bit in reversed(range(large.most_slices.bit_length())):
+    for bit in reversed(range(max(large.most_slices, 1).bit_length())):
         further = F.col("_slice") + (1 << bit)
         reached = F.get("_cuts", further - 1) <= F.col("_position")
         rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))

@@ -21,7 +21,10 @@ MIN_SLICES = 3
 
 
 class LargeKeys(NamedTuple):
-    """A local `table` with each large `_key`, its number `_large_key`, and the `_slices` that it needs."""
+    """A local `table` with each large `_key`, its number `_large_key`, and the `_slices` that it needs.
+
+    `most_slices` is the greatest of those, or 0 if no key is large.
+    """
 
     table: DataFrame
     most_slices: int
@@ -31,8 +34,8 @@ class LargeKeys(NamedTuple):
         return rows.join(F.broadcast(self.table), key == F.col("_key"), "left").drop("_key")
 
 
-def large_keys(rows: DataFrame, key: Column, row_id: Column, *summaries: Column) -> LargeKeys | None:
-    """The large keys of `rows`, or None if it has none. This runs a job, which shuffles next to nothing.
+def large_keys(rows: DataFrame, key: Column, row_id: Column, *summaries: Column) -> LargeKeys:
+    """Find the large keys of `rows`. This runs a job, which shuffles next to nothing.
 
     One row per slice is drawn, by the hash of its `row_id`, so every run draws the same ones.
     `summaries` are further aggregates over each key's drawn rows.
@@ -50,6 +53,4 @@ def large_keys(rows: DataFrame, key: Column, row_id: Column, *summaries: Column)
         .withColumn("_large_key", F.monotonically_increasing_id())
     )
     table = found.toArrow()
-    if table.num_rows == 0:
-        return None
-    return LargeKeys(spark.createDataFrame(table, found.schema), max(table["_slices"].to_pylist()))
+    return LargeKeys(spark.createDataFrame(table, found.schema), max(table["_slices"].to_pylist(), default=0))

@@ -21,17 +21,17 @@ _FILE = "_metadata.file_path AS file"
 
 
 def read_csv(
-    spark: SparkSession, pattern: str, spec: TableSpec, multiline: bool = False, crlf: bool = True
+    spark: SparkSession, paths: str | list[str], spec: TableSpec, multiline: bool = False, crlf: bool = True
 ) -> DataFrame:
-    """One row per record of the files or folders that match `pattern`, skipping one header per file.
+    """One row per record of the files or folders at `paths`, skipping one header per file.
 
     The columns are `file`, the declared ones and `is_good`; trust no value of a row that isn't
     good. Without `multiline`, a record with a line break is bad even if the break is quoted.
     Lines end in LF, or with `crlf` in either that or CRLF.
     """
-    lines = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     if lines.where(_is_irregular(_without_return("value"))).isEmpty():
-        return enforce(_read_regular(spark, pattern, spec), spec)
+        return enforce(_read_regular(spark, paths, spec), spec)
 
     lines = _data_lines(lines)
     records = _join_lines(lines, len(spec.columns)) if multiline else lines
@@ -50,10 +50,10 @@ def _is_irregular(line: Column) -> Column:
     return ~well_quoted(line) | ~line.contains(",") | line.contains("\r") | line.contains("\0")
 
 
-def _read_regular(spark: SparkSession, pattern: str, spec: TableSpec) -> DataFrame:
+def _read_regular(spark: SparkSession, paths: str | list[str], spec: TableSpec) -> DataFrame:
     as_text = ", ".join(f"`{name}` string" for name in [*spec.columns, "_miscounted"])
     records = spark.read.csv(
-        pattern, as_text, header=True, escape='"', columnNameOfCorruptRecord="_miscounted", recursiveFileLookup=True
+        paths, as_text, header=True, escape='"', columnNameOfCorruptRecord="_miscounted", recursiveFileLookup=True
     )
     fields = ", ".join(f"coalesce(`{name}`, '')" for name in spec.columns)
     return records.selectExpr(_FILE, f"IF(_miscounted IS NULL, array({fields}), NULL) AS fields")

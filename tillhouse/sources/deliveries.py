@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ class Delivery:
         """The `source_table`, `path` and `length` of each file, without opening any."""
         missing = self.missing_tables(spark, tables)
         listings = (
-            spark.read.load(self._pattern(table), "binaryFile", recursiveFileLookup=True).select(
+            spark.read.load(self._paths(spark, table), "binaryFile", recursiveFileLookup=True).select(
                 F.lit(table).alias("source_table"), "path", "length"
             )
             for table in tables
@@ -40,7 +41,11 @@ class Delivery:
 
     def records(self, spark: SparkSession, spec: TableSpec, multiline: bool) -> DataFrame:
         """A table's records, good and bad, as `read_csv` returns them."""
-        return read_csv(spark, self._pattern(spec.name), spec, multiline, self.crlf)
+        return read_csv(spark, self._paths(spark, spec.name), spec, multiline, self.crlf)
+
+    def _paths(self, spark: SparkSession, table: str) -> list[str]:
+        """A table's files, escaped so that Spark takes no character of a name as a wildcard."""
+        return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in files.matching(spark, self._pattern(table))]
 
     def _pattern(self, table: str) -> str:
         """A table's files are named like orders.csv or orders_<number>.csv, or lie in its subfolder."""
