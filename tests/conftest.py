@@ -42,7 +42,7 @@ def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture(scope="session", params=["made_up", "sf0.1"])
 def trading_data(request, spark: SparkSession, data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """Each of two datasets that are large enough to judge estimates and models by."""
+    """Each of two datasets that are large enough to measure estimates and models on."""
     if request.param == "made_up":
         return made_up.write_dataset(tmp_path_factory.mktemp("trading"), made_up.trading_tables())
     return str(data_root / request.param)

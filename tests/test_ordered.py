@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, session_with
 from tillhouse.operators import ordered, quantiles
-from tillhouse.operators.skew import SLICE_ROWS_SETTING
+from tillhouse.operators.skew import MAX_SLICES, SLICE_ROWS_SETTING
 
 
 @pytest.fixture(params=["spark", "strained"])
@@ -64,6 +64,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
     assert max(task.rows for task in tasks) < 10_000
 
 
+@pytest.mark.parametrize(("keys", "expected"), [(["key"], "id DIV 2"), ([], "id")])
+def test_the_greatest_number_of_slices_stays_cheap_to_plan_and_run(spark, keys, expected):
+    rows = session_with(spark, {SLICE_ROWS_SETTING: "2"}).range(4 * MAX_SLICES).withColumn("key", F.col("id") % 2)
+    numbered = ordered.along(rows, keys, ["id"], earlier=ordered.count_before())
+    assert numbered.where(f"earlier = {expected}").count() == 4 * MAX_SLICES
+
+
 def test_runs_treat_null_as_a_value(spark):
     prices = [5, 5, None, None, 5, 7]
     rows = spark.createDataFrame([(1, at, price) for at, price in enumerate(prices)], "key int, at int, price int")

@@ -85,7 +85,8 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures
 
     `order` must tell the rows of a key apart. Without keys, the whole table is one sequence.
     The key and order columns are read once at call time to find the large keys, so stage `rows`
-    first if they are costly to compute.
+    first if they are costly to compute. Pass only the columns needed: beyond the width that Spark
+    generates code for, each row of a large key would drag a copy of that key's cuts through the search.
     """
     inputs = {name: f"_input_{name}" for name in measures}
     rows_in = rows.withColumns({inputs[name]: _column(measure.value) for name, measure in measures.items()})
@@ -127,13 +128,17 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> Data
         rows = large.attach(rows, key)
     else:
         return None
+    return _count_cuts(rows.withColumn("_position", position), max(large.most_slices, 1))
 
-    # A binary search counts the cuts at or before each row.
-    rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
-    for bit in reversed(range(max(large.most_slices, 1).bit_length())):
+
+def _count_cuts(rows: DataFrame, most: int) -> DataFrame:
+    """Add as `_slice` the number of `_cuts` at or before each row's `_position`, found by binary search."""
+    rows = rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(most.bit_length())):
         further = F.col("_slice") + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= F.col("_position")
-        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+        count = F.when(F.get("_cuts", further - 1) <= F.col("_position"), further).otherwise(F.col("_slice"))
+        # The optimizer inlines each step into the next, tripling its size. It cannot see through an explode.
+        rows = rows.withColumn("_slice", count if bit % 4 else F.explode(F.array(count)))
     return rows
 
 
