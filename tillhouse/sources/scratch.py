@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,26 +31,42 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark))
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into scratch Parquet and read them back.
 
     This cuts lineage like a checkpoint. Readers also get column pruning, and the optimizer
     learns the true size, on which it decides whether to broadcast.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession), rows.sparkSession, compression)
 
 
 @contextmanager
-def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, reader: SparkSession | None = None, compression: str | None = None) -> Iterator[DataFrame]:
     """Like `stage`, but free the space at the end of the block. `reader` is the session to read with."""
     folder = scratch_folder(rows.sparkSession)
     try:
-        yield _write_and_read(rows, folder, reader or rows.sparkSession)
+        yield _write_and_read(rows, folder, reader or rows.sparkSession, compression)
     finally:
         folder.remove()
 
 
-def _write_and_read(rows: DataFrame, folder: OwnFolder, reader: SparkSession) -> DataFrame:
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection.
+
+    A session whose owner has decided on this setting is left as it is.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+def _write_and_read(rows: DataFrame, folder: OwnFolder, reader: SparkSession, compression: str | None) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return reader.read.schema(rows.schema).parquet(path)
