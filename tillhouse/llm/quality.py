@@ -25,9 +25,12 @@ HASH_BITS = 22
 # A share from 0 to 1 is cut into this many steps, and each step that a text reaches is a feature.
 STEPS = 16
 
+# Among n features, a log-likelihood ratio of up to this many times log n is put down to chance.
+CHANCE = 0.6
+
 MIN_TEXTS = 2
-PENALTY = 0.5
-REFITS = 3
+PENALTY = 0.1
+REFITS = 2
 NEGLIGIBLE = 1e-3
 
 
@@ -59,17 +62,14 @@ class QualityModel:
         """Fit by penalised likelihood.
 
         A few words decide a grade, and thousands say nothing. So a feature is penalised less the more it
-        goes with the grade, and then, in each refit, the more weight it had before. Most weights vanish.
+        tells of the grade, and then, in each refit, the more weight it had before. Most weights vanish.
         """
         grades, classes = np.unique(labels.astype(float), return_inverse=True)
         if len(grades) < 2:
             return cls(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
         texts = np.bincount(features.columns.values)
         features, columns = features.only(texts >= MIN_TEXTS), np.flatnonzero(texts >= MIN_TEXTS)
-        texts = texts[columns]
-        lean = np.abs(features.pull_back((classes - classes.mean()) / classes.std(), len(columns)))
-        # Only the lean beyond what many of so many features would show by chance counts.
-        weights = np.maximum(lean - np.sqrt(texts * np.log(len(columns) + 1)), 0) / texts
+        weights = _telling(features, texts[columns], classes)
         for _ in range(REFITS):
             alive = np.abs(weights) > NEGLIGIBLE
             features, columns = features.only(alive), columns[alive]
@@ -145,6 +145,15 @@ def _shortened(hashes: Ragged) -> Ragged:
     return hashes.holding(hashes.values >> np.uint64(64 - HASH_BITS))
 
 
+def _telling(features: Features, texts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How far the grades of the `texts` that have each feature differ from those of all, beyond chance."""
+    evidence = -CHANCE * np.log(len(texts) + 1)
+    for number, share in enumerate(np.bincount(classes) / len(classes)):
+        seen = features.pull_back(classes == number, len(texts))
+        evidence += seen * np.log(np.maximum(seen, 1) / (texts * share))
+    return np.sqrt(np.maximum(evidence, 0) / texts)
+
+
 def _fit_ordinal(features: Features, scales: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weights, each penalised relative to its scale, and thresholds, kept in order by fitting the logs of the gaps."""
     width, count = len(scales), classes.max()
