@@ -32,6 +32,7 @@ SPREAD = np.uint32(2654435761)
 FOLDED = bytes(ord(chr(byte).lower() if chr(byte).isalpha() else " ") for byte in range(128)) + bytes(range(128, 256))
 
 PENALTY = 1e-4
+MIN_MARGIN = 0.3
 MAX_EXHAUSTIVE_LANGUAGES = 6
 
 
@@ -77,7 +78,7 @@ class LanguageModel:
         fits = np.exp((losses.min(axis=1, keepdims=True) - losses) * self.codewords.shape[1])
         return fits / fits.sum(axis=1, keepdims=True)
 
-    def verdict(self, spark: SparkSession, min_margin: float = 0.5) -> Column:
+    def verdict(self, spark: SparkSession, min_margin: float = MIN_MARGIN) -> Column:
         """A struct that says from `text` alone, read whole: `lang_pred`, its `score` from 0 to 1, and `ambiguous`.
 
         A text is ambiguous if the best language leads the next by less than `min_margin`; in a tie,
@@ -101,7 +102,7 @@ class LanguageModel:
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "ambiguous"])
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_margin: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN) -> DataFrame:
     """The rows whose text has a letter and isn't ambiguous, with all their columns and a null `lang` filled in.
 
     Each row is judged alone, whatever its id. A model that learnt nothing finds no text ambiguous.
