@@ -131,9 +131,11 @@ class _Search:
             batch = batch.filter(batch["bytes"].is_valid())
             for rows in portions(batch["windows"].to_numpy() + self.width, SUFFIX_ARRAY_BYTES):
                 pieces = pa.concat_batches([*(earlier for earlier, _ in carried), batch[rows]])
+                last_shard = pieces["shard"][-1].as_py()
+                # Two shards of one anchor may share an array, so its pieces must lie in corpus order throughout.
+                pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")], null_placement="at_start")
                 repeated = repeated_windows(Ragged.from_binary(pieces["bytes"]), self.width)
-                shards = pieces["shard"].to_numpy()
-                needed = (shards == shards[-1]) & (repeated.sums(np.int64) < repeated.lengths)
+                needed = (pieces["shard"].to_numpy() == last_shard) & (repeated.sums(np.int64) < repeated.lengths)
                 carried = [(pieces.filter(needed), repeated.take(needed))]
                 yield from self._findings(pieces.filter(~needed), repeated.take(~needed))
         for pieces, repeated in carried:
