@@ -71,10 +71,11 @@ class DigestIndex:
         rows = stage(identified(docs).select("doc_id", text_digest(text).alias("digest"), length.alias("length")))
 
         best = F.min(F.struct(-F.col("length"), "doc_id"))["doc_id"]
-        self.unseen(rows.groupBy("digest").agg(best.alias("keep_id"))).write.insertInto(self._table)
+        # Unstaged, the optimizer could move the anti-join before this aggregate, where a digest can be hot.
+        groups = stage(rows.groupBy("digest").agg(best.alias("keep_id"), F.count("*").alias("group_size")))
+        self.unseen(groups.drop("group_size")).write.insertInto(self._table)
 
-        groups = self._merged(rows.groupBy("digest").agg(F.count("*").alias("group_size")), "inner")
-        return matched(rows, groups, "digest").selectExpr(
+        return matched(rows, self._merged(groups.drop("keep_id"), "inner"), "digest").selectExpr(
             "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest"
         )
 
