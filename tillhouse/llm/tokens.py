@@ -16,17 +16,20 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import Ragged, portions
+from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.frames import per_text
 from tillhouse.llm.hashing import in_range, is_space
 
 ID = np.dtype("<u4")
 
 PORTION_BYTES = 4 << 20
-CALL_BYTES = 1 << 12
+WORDS_PER_CALL = 128
 
-# A worker remembers the ids of this many bytes of words, and then forgets the less used half.
-MEMORY_BYTES = 8 << 20
+# A worker remembers the ids of the first short words that it meets, which include the common ones.
+# Once it has had to look up many times as many, the corpus may have moved on, and it starts afresh.
+MAX_WORDS = 700_000
+MAX_WORD_BYTES = 40
+MAX_LOOKUPS = 10 * MAX_WORDS
 
 # The first bytes of characters that are never white space. All white space beyond ASCII starts with C2 or E1 to E3.
 VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -73,25 +76,20 @@ class WordEncoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._special = [re.escape(token.content.encode()) for token in tokenizer.get_added_tokens_decoder().values()]
-        self._words = pa.array([], pa.binary())
-        self._ids, self._uses = Ragged.from_binary(self._words, ID), np.zeros(0, np.int64)
+        self._known: dict[bytes, bytes] = {}
+        self._lookups = 0
 
-        trial = Ragged.from_binary(pa.array([TRIAL_TEXT]))
-        words = Ragged(trial.values, self._cuts(trial))
-        self.by_word = np.array_equal(self._ask(words.to_binary()).values, self._ask(trial.to_binary()).values)
+        self.by_word = True
+        trial = self.encode(Ragged.from_binary(pa.array([TRIAL_TEXT])))
+        if [trial.values.tobytes()] != self._ask([TRIAL_TEXT], together=False):
+            self.by_word, self._known = False, {}
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text."""
         words = Ragged(texts.values, self._cuts(texts)) if self.by_word else texts
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.to_binary()]).dictionary_encode()
-        numbers, new = numbered.indices.to_numpy()[known:], numbered.dictionary[known:]
-        answers = (self._ask(new[rows]) for rows in portions(Ragged.from_binary(new).lengths, CALL_BYTES))
-        self._words, self._ids = numbered.dictionary, Ragged.stack([self._ids, *answers])
-        self._uses = np.pad(self._uses, (0, len(new))) + np.bincount(numbers, minlength=len(self._words))
-
-        ids = self._ids.take(numbers)
-        self._forget()
+        numbered = words.to_binary().dictionary_encode()
+        distinct = self._look_up(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = Ragged.from_binary(pa.array(distinct, pa.binary()), ID).take(numbered.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(words.offsets, texts.offsets)])
 
     def _cuts(self, texts: Ragged) -> np.ndarray:
@@ -111,18 +109,38 @@ class WordEncoder:
             cuts[texts.offsets[row] + 1 : texts.offsets[row + 1]] = False
         return np.flatnonzero(cuts)
 
-    def _ask(self, words: pa.Array) -> Ragged:
-        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each distinct word, from memory or else from the tokenizer."""
+        found = list(map(self._known.get, words))
+        plain, others = {}, {}
+        for place in (place for place, ids in enumerate(found) if ids is None):
+            word = words[place].decode(errors="replace")
+            (plain if self.by_word and word[:1] == " " and word[1:].isalpha() else others)[place] = word
+        for new in (plain, others):
+            places, texts = list(new), list(new.values())
+            for first in range(0, len(new), WORDS_PER_CALL):
+                call = slice(first, first + WORDS_PER_CALL)
+                for place, ids in zip(places[call], self._ask(texts[call], together=new is plain)):
+                    found[place] = ids
+            self._remember([(words[place], found[place]) for place in places])
+        return found
+
+    def _ask(self, words: list[str], together: bool) -> list[bytes]:
+        """Words `together` are passed as one text, which is quicker, provided that they come out as one word each."""
+        given = "".join(words) if together else words
+        encoding = self._tokenizer.encode(given, is_pretokenized=not together, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return Ragged.of_lengths(np.array(encoding.ids, ID), lengths)
-
-    def _forget(self) -> None:
-        sizes = Ragged.from_binary(self._words).lengths
-        if sizes.sum() > MEMORY_BYTES:
-            by_use = np.argsort(-self._uses)
-            kept = by_use[np.cumsum(sizes[by_use]) <= MEMORY_BYTES // 2]
-            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
+        if together and (len(lengths) > len(words) or not lengths.all()):
+            return self._ask(words, together=False)
+        ids = Ragged.of_lengths(np.array(encoding.ids, ID), lengths)
+        return ids.to_binary().to_numpy(zero_copy_only=False).tolist()
+
+    def _remember(self, answers: list[tuple[bytes, bytes]]) -> None:
+        self._lookups += len(answers)
+        if self._lookups > MAX_LOOKUPS:
+            self._known, self._lookups = {}, 0
+        room = MAX_WORDS - len(self._known)
+        self._known.update(answer for answer in answers[:room] if len(answer[0]) <= MAX_WORD_BYTES)
 
 
 @lru_cache(maxsize=1)
