@@ -13,7 +13,7 @@ from tillhouse.llm.arrays import Ragged, portions
 # Numpy works on this much text at a time, which keeps its temporary arrays in the processor's cache.
 PORTION_BYTES = 1 << 19
 
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 2
 
 
 def per_text(compute: Callable[[Ragged], pa.Array], kind: str, portion_bytes: int = PORTION_BYTES) -> Column:
