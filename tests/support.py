@@ -18,7 +18,7 @@ from tillhouse.operators.skew import SLICE_ROWS_SETTING
 from tillhouse.plans.retail import feed_schema
 from tillhouse.session import LOCAL_SETTINGS, local_session, with_skew_settings
 from tillhouse.sources import files
-from tillhouse.sources.warehouse import FILE_BYTES_SETTING
+from tillhouse.sources.key_ranges import FILE_BYTES_SETTING
 from tillhouse.streaming.landing import Landing
 
 # Keys of a dozen rows are sliced, and every stored file is large enough to be searched and kept.

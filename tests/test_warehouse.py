@@ -12,8 +12,9 @@ from tests.support import assert_rows, session_with
 from tillhouse.operators import quality
 from tillhouse.operators.merge import replace_groups, upsert_into
 from tillhouse.sources import scratch
+from tillhouse.sources.key_ranges import FILE_BYTES_SETTING
 from tillhouse.sources.models import Models
-from tillhouse.sources.warehouse import FILE_BYTES_SETTING, MAX_SMALL_FILES, MissingTableError, Table
+from tillhouse.sources.warehouse import MAX_SMALL_FILES, MissingTableError, Table
 
 
 def test_a_table_is_missing_until_it_is_written(table):
@@ -107,3 +108,10 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
         assert rows.count() == 3
     assert not file.exists()
     assert shared.exists()
+
+
+def test_a_scratch_folder_removes_nothing_outside_itself(spark, tmp_path):
+    folder = scratch.scratch_folder(spark)
+    for path in (str(tmp_path), f"{folder.path}/../other", f"{folder.path}-other"):
+        with pytest.raises(ValueError, match="not inside"):
+            folder.remove_part(path)

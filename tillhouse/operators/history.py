@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import along, count_before, following, max_before
+from tillhouse.sources.key_ranges import in_key_ranges
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Table
 
@@ -66,13 +67,15 @@ class History:
         """Bring a stored history up to the state in `source`. If nothing is newer, nothing is written.
 
         `detail` turns new versions into the rows to store, so that a costly join spares the unchanged keys.
+        Large histories are sorted by their end first, so closed versions get files of their own,
+        which later snapshots never rewrite.
         """
         if not table.exists():
-            table.replace(detail(self.new_versions(None, source)))
+            table.replace(in_key_ranges(detail(self.new_versions(None, source)), self.keys))
             return
         with staged(self.new_versions(table.read(), source)) as opened:
             if not opened.isEmpty():
-                keys, rows = opened.select(*self.keys), detail(opened)
+                keys, rows = opened.select(self.valid_to, *self.keys), detail(opened)
                 table.revise(keys, lambda stored: self.close_succeeded(stored, opened).unionByName(rows))
 
     def backfill(self, timeline: DataFrame) -> DataFrame:
@@ -110,4 +113,5 @@ class History:
         )
 
     def _end(self, rows: DataFrame, like: str) -> Column:
-        return F.to_date(F.lit(self.open_end)).cast(rows.schema[like].dataType)
+        end = F.lit(None) if self.open_end is None else F.to_date(F.lit(self.open_end))
+        return end.cast(rows.schema[like].dataType)

@@ -16,6 +16,7 @@ from tillhouse.functions.clock import or_beginning_of_time
 from tillhouse.operators.changes import ChangeFeed
 from tillhouse.operators.columns import stamp
 from tillhouse.operators.merge import keep_newest, upsert_into
+from tillhouse.sources.key_ranges import in_key_ranges
 from tillhouse.sources.warehouse import Table
 
 STAMP = "processed_at"
@@ -27,7 +28,7 @@ def high_water_mark(stored: DataFrame, cursor: str) -> DataFrame:
 
 
 def above_mark(changes: DataFrame, stored: DataFrame, cursor: str) -> DataFrame:
-    """The changes strictly after the stored mark. The bound is pushed into the scan, which skips old files."""
+    """The changes strictly after the stored mark. The bound is pushed into the scan."""
     return changes.where(F.col(cursor) > high_water_mark(stored, cursor).scalar())
 
 
@@ -46,7 +47,7 @@ def load_above_mark(
     not touch keep their stamp.
     """
     if full_refresh or not table.exists():
-        table.replace(stamp(feed.current_and_keyless(changes), STAMP, run_at))
+        table.replace(in_key_ranges(stamp(feed.current_and_keyless(changes), STAMP, run_at), feed.keys))
         return
     batch = feed.current_and_keyless(above_mark(changes, table.read(), feed.time))
     upsert_into(table, stamp(batch, STAMP, run_at), feed.keys)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import ChangeFeed, latest_per_key
 from tillhouse.operators.joins import among, lookup, not_among
+from tillhouse.sources.key_ranges import in_key_ranges, near
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Table
 
@@ -17,6 +18,11 @@ class AmbiguousMergeError(ValueError):
     """Two rows of a batch match one stored row, so it is unclear which should replace it."""
 
 
+def fetch(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that have one of `keys`. Of a table in key ranges, little else is read."""
+    return among(near(stored, keys), keys.distinct(), keys.columns)
+
+
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the matched rows whole, insert the others and delete nothing. Null keys match nothing."""
     return not_among(target, batch.select(*keys), keys).unionByName(batch)
@@ -33,7 +39,7 @@ def merge_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame
     """`upsert` a batch of unknown quality into a stored table, or refuse it whole as SQL MERGE does."""
     with staged(batch) as rows:
         repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*keys)
-        example = among(table.read().select(*keys), repeated, keys).first()
+        example = fetch(table.read().select(*keys), repeated).first()
         if example is not None:
             raise AmbiguousMergeError(f"several batch rows match the row {example.asDict()} of {table.path}")
         return table.revise(rows.select(*keys).dropna(), lambda stored: upsert(stored, rows, keys))
@@ -57,13 +63,13 @@ def replace_groups(table: Table, keys: DataFrame, rows: DataFrame, position: str
     if table.exists():
         table.revise(keys, replaced, position)
     else:
-        table.replace(rows, position)
+        table.replace(in_key_ranges(rows, keys.columns), position)
 
 
 def winning_changes(stored: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     """Per key the newest of `changes`, if it is newer than the stored row. A replayed change loses."""
     changes = feed.keyed(changes)
-    rivals = among(stored, changes.select(*feed.keys).distinct(), feed.keys)
+    rivals = fetch(stored, changes.select(*feed.keys))
     contest = changes.withColumn("_stored", F.lit(False)).unionByName(
         rivals.select(*dict.fromkeys([*feed.keys, *feed.order]), F.lit(True).alias("_stored")),
         allowMissingColumns=True,
@@ -76,4 +82,4 @@ def keep_newest(table: Table, changes: DataFrame, feed: ChangeFeed, position: st
     if table.exists():
         upsert_into(table, winning_changes(table.read(), changes, feed), feed.keys, position)
     else:
-        table.replace(feed.current(changes), position)
+        table.replace(in_key_ranges(feed.current(changes), feed.keys), position)

@@ -34,19 +34,24 @@ class LargeKeys(NamedTuple):
         return rows.join(F.broadcast(self.table), key == F.col("_key"), "left").drop("_key")
 
 
+def drawn_rows(rows: DataFrame, row_id: Column) -> DataFrame:
+    """One row per slice, drawn by the hash of its `row_id`, so that every run draws the same ones.
+
+    Where `rows` are the newest per `row_id`, Spark draws before it deduplicates, right after the scan.
+    """
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
+    drawn = rows.withColumn("_draw", F.xxhash64(row_id)).where(F.col("_draw") % slice_rows == 0)
+    return drawn.orderBy("_draw").limit(MAX_SLICES)
+
+
 def large_keys(rows: DataFrame, key: Column, row_id: Column, *summaries: Column) -> LargeKeys:
-    """Find the large keys of `rows`. This runs a job, which shuffles next to nothing.
+    """Find the large keys of `rows`. This runs a job that computes their key and id columns once more.
 
-    One row per slice is drawn, by the hash of its `row_id`, so every run draws the same ones.
-    `summaries` are further aggregates over each key's drawn rows.
+    `summaries` are further aggregates over each key's `drawn_rows`.
     """
     spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
     found = (
-        rows.withColumn("_draw", F.xxhash64(row_id))
-        .where(F.col("_draw") % slice_rows == 0)
-        .orderBy("_draw")
-        .limit(MAX_SLICES)
+        drawn_rows(rows, row_id)
         .groupBy(key.alias("_key"))
         .agg(F.count("*").alias("_slices"), *summaries)
         .where(F.col("_slices") >= MIN_SLICES)

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import day_of, moment
+from tillhouse.functions.clock import BEGINNING_OF_TIME, day_of, moment
 from tillhouse.operators.columns import union_all
-from tillhouse.operators.incremental import STAMP, high_water_mark
+from tillhouse.operators.incremental import STAMP
 from tillhouse.operators.joins import among, expand, matched
-from tillhouse.operators.merge import replace_groups
+from tillhouse.operators.merge import fetch, replace_groups
 from tillhouse.operators.ordered import as_of
 from tillhouse.operators.quality import unique
 from tillhouse.operators.wide import wide_table
 from tillhouse.plans.gold import wide
 from tillhouse.plans.retail import GOLD, UPDATED_AT, Tables, feed
+from tillhouse.sources.key_ranges import in_key_ranges
 from tillhouse.sources.scratch import stage, staged
 from tillhouse.sources.warehouse import Table, Warehouse
 
@@ -66,28 +68,36 @@ def _order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return _at_line_grain(expand(headers, lines, "order_id", "order_item_id"))
 
 
-def refresh_line_fact(table: Table, orders: DataFrame, lines: DataFrame, day: date) -> None:
+def refresh_line_fact(table: Table, order_table: Table, line_table: Table, day: date) -> None:
     """Keep a line-grain fact equal to a full rebuild, replacing only the orders whose rows differ.
 
-    `orders` and `lines` are silver tables, whose stamps tell what is new; a hard delete leaves no
+    The two silver tables have stamps that tell what is new; a hard delete leaves no
     stamp and goes unnoticed. Their ids are taken unchecked, so that the fact depends on no other
     table. `refreshed_on` is the `day` on which an order's rows last changed.
+
+    Only the files written since the last refresh are searched for new rows. All runs of a day share one
+    stamp, so the last stamp seen counts as new. Beyond that, only the ranges of touched orders are read.
     """
-    stamps = orders.select(STAMP).unionByName(lines.select(STAMP))
-    (reached,) = high_water_mark(stamps, STAMP).selectExpr("CAST(mark AS string)").first()
+    last_stamp, order_folder, line_folder = json.loads(table.position() or json.dumps([BEGINNING_OF_TIME, "", ""]))
+    orders, lines, is_new = order_table.read(), line_table.read(), F.col(STAMP) >= moment(last_stamp)
+    new_orders = order_table.written_after(order_folder).where(is_new)
+    new_lines = line_table.written_after(line_folder).where(is_new)
+    (newest,) = new_orders.select(STAMP).union(new_lines.select(STAMP)).agg(F.max(STAMP).cast("string")).first()
+    reached = json.dumps([newest or last_stamp, order_table.edition().folder, line_table.edition().folder])
     if not table.exists():
-        table.replace(_order_lines(orders, lines).withColumn("refreshed_on", F.lit(day)), reached)
+        rows = _order_lines(orders, lines).withColumn("refreshed_on", F.lit(day))
+        table.replace(in_key_ranges(rows, ["order_id"]), reached)
         return
 
-    stored, is_new = table.read().drop("refreshed_on"), F.col(STAMP) > moment(table.position())
-    left_behind = among(stored, lines.where(is_new).select("order_item_id"), "order_item_id")
-    touched = union_all(rows.select("order_id") for rows in (orders.where(is_new), lines.where(is_new), left_behind))
+    stored = table.read().drop("refreshed_on")
+    left_behind = fetch(stored, new_lines.select("order_item_id"))
+    touched = union_all(rows.select("order_id") for rows in (new_orders, new_lines, left_behind))
     with (
-        staged(among(orders.select(*_HEADER_COLUMNS), touched.distinct(), "order_id")) as suspects,
-        staged(among(lines.select(*_LINE_COLUMNS), suspects, "order_id")) as their_lines,
+        staged(touched.dropna().distinct()) as suspects,
+        staged(fetch(lines.select(*_LINE_COLUMNS), suspects)) as their_lines,
     ):
-        rebuilt = _order_lines(suspects, their_lines)
-        with staged(_differing_orders(among(stored, suspects, "order_id"), rebuilt)) as changed:
+        rebuilt = _order_lines(fetch(orders, suspects), their_lines)
+        with staged(_differing_orders(fetch(stored, suspects), rebuilt)) as changed:
             if not changed.isEmpty():
                 rows = among(rebuilt, changed, "order_id").withColumn("refreshed_on", F.lit(day))
                 replace_groups(table, changed, rows, reached)

@@ -5,36 +5,63 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import not_among
 from tillhouse.operators.ordered import along, count_before
 from tillhouse.plans.retail import CHANGE_ID, LOAD_DATE, RAW, SOURCES
 from tillhouse.session import concurrently
+from tillhouse.sources.key_ranges import in_key_ranges, near
+from tillhouse.sources.schema import TableSpec
 from tillhouse.sources.scratch import staged
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming.ingest import ingest, read_bronze
 from tillhouse.streaming.landing import Landing
 
+# Its tables hold the key and a digest of every state in bronze, up to the change that is their position.
+NAMESPACE = "handover"
+
 
 def hand_over(warehouse: Warehouse, landing: Landing, day: date, names: Collection[str] = SOURCES) -> None:
-    """Land the raw rows that bronze lacks as the changes of `day`, for the daily job to ingest.
+    """Land the raw rows that bronze lacks as the changes of `day`, and ingest them.
 
+    Rows are compared by key and digest, so each bronze row is read only once, when it is new.
     What has landed before is ingested first, so repeating a stopped or finished call lands nothing twice.
     """
 
     def land(name: str) -> None:
-        raw, bronze = warehouse.table(RAW, name).read(), read_bronze(warehouse, name)
-        with staged(raw.subtract(bronze.select(*raw.columns))) as states:
-            landing.land({name: _as_changes(states, bronze, day)}, [name])
+        spec, known = SOURCES[name], warehouse.table(NAMESPACE, f"{name}_states")
+        _catch_up(known, warehouse, landing, spec)
+        raw = warehouse.table(RAW, name).read().withColumn("digest", _digest(spec))
+        lacking = not_among(raw, near(known.read(), raw.select(spec.key)).select("digest"), "digest")
+        with staged(lacking.drop("digest").distinct()) as states:
+            if not states.isEmpty():
+                landing.land({name: _as_changes(states, int(known.position() or 0), day)}, [name])
+                _catch_up(known, warehouse, landing, spec)
 
-    ingest(landing, warehouse, names)
     concurrently(warehouse.spark, land, names)
 
 
-def _as_changes(states: DataFrame, bronze: DataFrame, day: date) -> DataFrame:
+def _digest(spec: TableSpec) -> Column:
+    """SHA-256 over all source columns. As a JSON array of texts, no two different rows look alike."""
+    return F.unhex(F.sha2(F.to_json(F.array(*(F.col(name).cast("string") for name in spec.columns))), 256))
+
+
+def _catch_up(known: Table, warehouse: Warehouse, landing: Landing, spec: TableSpec) -> None:
+    """Ingest what has landed, and add the states that bronze has gained to the known ones."""
+    ingest(landing, warehouse, [spec.name])
+    bronze = read_bronze(warehouse, spec.name)
+    if (reached := known.position()) is not None:
+        bronze = bronze.where(F.col(CHANGE_ID) > int(reached))
+    (newest,) = bronze.agg(F.max(CHANGE_ID).cast("string")).first()
+    if newest is not None or not known.exists():
+        states = bronze.select(spec.key, _digest(spec).alias("digest")).distinct()
+        known.append(states if reached else in_key_ranges(states, [spec.key]), newest)
+
+
+def _as_changes(states: DataFrame, last_id: int, day: date) -> DataFrame:
     """Number distinct rows on from the last change in bronze. Going by their values makes retries agree."""
-    last_id = F.coalesce(bronze.agg(F.max(CHANGE_ID)).scalar(), F.lit(0))
     return along(states, [], states.columns, _earlier=count_before()).select(
         *states.columns, (last_id + F.col("_earlier") + 1).alias(CHANGE_ID), F.lit(day).alias(LOAD_DATE)
     )

@@ -3,31 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from datetime import datetime, timedelta
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
-from tillhouse.operators.incremental import load_above_mark, load_by_arrival, load_with_lookback
+from tillhouse.operators.incremental import high_water_mark, load_above_mark, load_by_arrival, load_with_lookback
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.retail import CHANGE_ID, LOAD_DATE, SILVER, SOURCES, Tables, feed, silver_name
+from tillhouse.plans.retail import CHANGE_ID, LOAD_DATE, SILVER, SOURCES, UPDATED_AT, Tables, feed, silver_name
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Table, Warehouse
 
 POSITIVE_PRICE = quality.RowCheck("positive_price", "price", "price > 0")
 
-# The ways in which a run can choose the changes that it takes.
-Load = Callable[..., None]
-ABOVE_MARK: Load = load_above_mark
-FULL_REFRESH: Load = partial(load_above_mark, full_refresh=True)
-BY_ARRIVAL: Load = partial(load_by_arrival, arrival=LOAD_DATE)
+
+@dataclass(frozen=True)
+class Load:
+    """A way to choose the changes that a run takes. It takes none made more than `reach` before the mark, if set."""
+
+    merge: Callable[..., None]
+    reach: timedelta | None = None
+
+    def first_day(self, silver: Table) -> date | None:
+        """The earliest day whose changes this could take into a table, or None if there is no such bound."""
+        if self.reach is None or not silver.exists():
+            return None
+        earliest = (F.col("mark") - F.lit(self.reach)).cast("date")
+        return high_water_mark(silver.read(), UPDATED_AT).select(earliest).first()[0]
+
+
+ABOVE_MARK = Load(load_above_mark, reach=timedelta(0))
+FULL_REFRESH = Load(partial(load_above_mark, full_refresh=True))
+BY_ARRIVAL = Load(partial(load_by_arrival, arrival=LOAD_DATE))
 
 
 def with_lookback(days: int) -> Load:
     """Take the changes from this many days before the mark on."""
-    return partial(load_with_lookback, lookback=timedelta(days=days))
+    return Load(partial(load_with_lookback, lookback=timedelta(days=days)), reach=timedelta(days=days))
 
 
 def row_checks(name: str) -> list[quality.RowCheck]:
@@ -55,7 +70,7 @@ def advance(
     """Bring the silver tables of the named sources up to date with their changes."""
 
     def advance_one(name: str) -> None:
-        load(table(warehouse, name), changes[name], feed(name), run_at=run_at)
+        load.merge(table(warehouse, name), changes[name], feed(name), run_at=run_at)
 
     concurrently(warehouse.spark, advance_one, names)
 

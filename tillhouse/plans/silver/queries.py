@@ -51,7 +51,7 @@ def stores_tech(spark: SparkSession, data_dir: str) -> DataFrame:
 def _after_all_runs(spark: SparkSession, data_dir: str, name: str, load: layer.Load = layer.ABOVE_MARK) -> DataFrame:
     changes, table = Dataset(spark, data_dir).changes[name], layer.table(scratch_warehouse(spark), name)
     for run in RUNS:
-        load(table, run.sees(changes), feed(name), run_at=run.at)
+        load.merge(table, run.sees(changes), feed(name), run_at=run.at)
     return table.read()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,6 +30,12 @@ def any_matching(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a DataFrame reads, before any pruning. This runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -41,12 +47,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new UTF-8 file, which appears whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file, which appears whole or not at all."""
     system, location = _locate(spark, path)
     draft = location.suffix(".draft")
     stream = system.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, location):
@@ -66,3 +77,9 @@ class OwnFolder:
         """Remove the folder now instead of at exit."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
+
+    def remove_part(self, path: str) -> None:
+        """Remove something that was made inside the folder. Any other path is refused."""
+        if not path.startswith(f"{self.path}/") or ".." in path.removeprefix(self.path):
+            raise ValueError(f"{path} is not inside {self.path}")
+        self._system.delete(self._location.suffix(path.removeprefix(self.path)), True)

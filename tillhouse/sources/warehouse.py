@@ -20,20 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
+from tillhouse.sources.key_ranges import MIN_FILES, file_bytes, in_key_ranges, near
 
 MARKER = "_published.json"
 
-# The size of file that a large revision aims at.
-FILE_BYTES_SETTING = "spark.tillhouse.fileBytes"
-FILE_BYTES = 128 * 1024 * 1024
-
-# Files below this share of that size are merged: by every revision, and by an append that finds too many.
+# Files below this share of the size aimed at are merged: by every revision, and by an append that finds too many.
 SMALL_FILE_SHARE = 1 / 8
 MAX_SMALL_FILES = 64
 
-# A revision of fewer files' worth than this doesn't repay the shuffle that sorts it into key ranges.
-MIN_KEY_RANGES = 8
-
 
 class MissingTableError(LookupError):
     """A table was read before it was built."""
@@ -81,6 +75,11 @@ class Table:
         """The current rows. Later writes don't affect the returned DataFrame."""
         return self._rows(self._current())
 
+    def written_after(self, folder: str) -> DataFrame:
+        """The current rows that lie in later folders than this one. Every row that has changed since is among them."""
+        edition = self._current()
+        return self._scan(edition, [name for name in (edition.folder, *edition.kept_files) if name[:8] > folder])
+
     def replace(
         self, rows: DataFrame, position: str | None = None, check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
@@ -93,7 +92,7 @@ class Table:
         kept = self._files(edition) if edition else {}
         small = self._small(kept)
         if len(small) > MAX_SMALL_FILES:
-            merged = self._scan(edition, small).coalesce(1 + sum(small.values()) // self._file_bytes)
+            merged = self._scan(edition, small).coalesce(1 + sum(small.values()) // file_bytes(self.spark))
             rows, kept = rows.unionByName(merged), _without(kept, small)
         return self._publish(rows, kept, position)
 
@@ -113,11 +112,8 @@ class Table:
         rewritten = _without(stored, kept)
 
         rows = change(self._scan(edition, rewritten))
-        ranges = sum(rewritten.values()) // self._file_bytes
-        if ranges >= MIN_KEY_RANGES:
-            # A hash of the row lets a hot key span several ranges. Maps cannot be hashed.
-            spread = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
-            rows = rows.repartitionByRange(ranges, *keys.columns, spread)
+        # Beside files that stay, even two ranges are worth keeping apart.
+        rows = in_key_ranges(rows, keys.columns, sum(rewritten.values()), 2 if kept else MIN_FILES)
         return self._publish(rows, kept, position)
 
     def unused_folders(self) -> list[str]:
@@ -155,20 +151,13 @@ class Table:
         own = files.matching(self.spark, f"{self.path}/{edition.folder}/*.parquet")
         return edition.kept_files | {_tail(path, 2): size for path, size in own.items()}
 
-    @property
-    def _file_bytes(self) -> int:
-        return int(self.spark.conf.get(FILE_BYTES_SETTING, str(FILE_BYTES)))
-
     def _small(self, sizes: dict[str, int]) -> dict[str, int]:
-        limit = self._file_bytes * SMALL_FILE_SHARE
+        limit = file_bytes(self.spark) * SMALL_FILE_SHARE
         return {name: size for name, size in sizes.items() if size < limit}
 
     def _files_holding(self, edition: Edition, names: Collection[str], keys: DataFrame) -> set[str]:
         file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        # This bound reaches the scan, which skips the ranges of older keys by their statistics.
-        leading = F.col(keys.columns[0])
-        in_reach = leading.isNull() | (leading >= keys.agg(F.min(leading)).scalar())
-        stored = self._scan(edition, names).where(in_reach).select(*keys.columns, file).alias("stored")
+        stored = near(self._scan(edition, names), keys).select(*keys.columns, file).alias("stored")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in keys.columns]
         holding = stored.join(keys.distinct().alias("wanted"), same_key, "left_semi")
         return {name for (name,) in holding.select("_file").distinct().collect()}

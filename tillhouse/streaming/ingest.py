@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.plans.retail import BRONZE, SOURCES, feed_schema
+from tillhouse.functions.clock import day_of, or_beginning_of_time
+from tillhouse.plans.retail import BRONZE, SOURCES, UPDATED_AT, feed_schema
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import CHECKPOINTS
 from tillhouse.streaming.landing import Landing
 
+# Spark cannot skip Parquet data by a timestamp without zone, so each change is stored with its day too.
+CHANGED_ON = "_changed_on"
+
 
 def ingest(landing: Landing, warehouse: Warehouse, names: Iterable[str] = SOURCES) -> None:
     """Append the files that no earlier call took, then stop.
@@ -22,13 +28,18 @@ def ingest(landing: Landing, warehouse: Warehouse, names: Iterable[str] = SOURCE
     """
 
     def append(name: str) -> None:
-        landing.stream(name).writeStream.trigger(availableNow=True).start(
+        changes = landing.stream(name).withColumn(CHANGED_ON, or_beginning_of_time(day_of(UPDATED_AT)))
+        changes.writeStream.trigger(availableNow=True).start(
             warehouse.path(BRONZE, name), "parquet", checkpointLocation=warehouse.path(CHECKPOINTS, f"ingest_{name}")
         ).awaitTermination()
 
     concurrently(warehouse.spark, append, names)
 
 
-def read_bronze(warehouse: Warehouse, name: str) -> DataFrame:
-    """All ingested changes of a source table."""
-    return warehouse.spark.read.schema(feed_schema(name)).parquet(warehouse.path(BRONZE, name))
+def read_bronze(warehouse: Warehouse, name: str, since: Column | date | None = None) -> DataFrame:
+    """All ingested changes of a source table, or at least those made on the day `since` or later."""
+    rows = warehouse.spark.read.schema(f"{feed_schema(name)}, {CHANGED_ON} date").parquet(warehouse.path(BRONZE, name))
+    if since is not None:
+        # Files that were written without the day are read in full.
+        rows = rows.where((F.col(CHANGED_ON) >= since) | F.isnull(CHANGED_ON))
+    return rows.drop(CHANGED_ON)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
-from tillhouse.operators.joins import among, matched, not_among
-from tillhouse.operators.merge import keep_newest, replace_groups
+from tillhouse.operators.joins import matched, not_among
+from tillhouse.operators.merge import fetch, keep_newest, replace_groups
 from tillhouse.plans.retail import CHANGE_ID, UPDATED_AT, feed
 from tillhouse.session import concurrently
+from tillhouse.sources.key_ranges import near
 from tillhouse.sources.scratch import staged
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.landing import Landing
@@ -26,7 +27,7 @@ LINE_CHECKS = (
 class UniqueLineChanges(StreamJob):
     """Append each change to the table `changes` the first time that it is seen.
 
-    The output is its own memory. Only its ids in the batch's range are read, so while ids rise
+    The output is its own memory. Only its ids in the batch's ranges are read, so while ids rise
     with time, older files are skipped.
     """
 
@@ -38,9 +39,7 @@ class UniqueLineChanges(StreamJob):
     def apply(self, batch: DataFrame, position: str) -> None:
         output, fresh = self.table("changes"), batch.distinct()
         if output.exists():
-            lowest, highest = batch.agg(F.min(CHANGE_ID), F.max(CHANGE_ID)).first()
-            passed = output.read().select(CHANGE_ID).where(F.col(CHANGE_ID).between(lowest, highest))
-            fresh = not_among(fresh, passed, CHANGE_ID)
+            fresh = not_among(fresh, near(output.read().select(CHANGE_ID), batch.select(CHANGE_ID)), CHANGE_ID)
         output.append(fresh)
 
 
@@ -89,11 +88,11 @@ class MatchedLines(StreamJob):
         concurrently(batch.sparkSession, lambda name: keep_newest(self.table(name), arrived[name], feed(name)), arrived)
 
         lines, orders = self._current("order_items", "line_change_id"), self._current("orders", "order_change_id")
-        line_keys = arrived["order_items"].select("order_item_id").distinct()
+        line_keys = arrived["order_items"].select("order_item_id")
         order_keys = arrived["orders"].select("order_id").distinct()
-        only_line_changed = not_among(among(lines, line_keys, "order_item_id"), order_keys, "order_id")
-        with staged(among(lines, order_keys, "order_id").unionByName(only_line_changed)) as touched:
-            rows = matched(touched, orders, "order_id")
+        only_line_changed = not_among(fetch(lines, line_keys), order_keys, "order_id")
+        with staged(fetch(lines, order_keys).unionByName(only_line_changed)) as touched:
+            rows = matched(touched, near(orders, touched.select("order_id")), "order_id")
             changes_last = sorted(rows.columns, key=lambda name: name.endswith(CHANGE_ID))
             replace_groups(self.table("matched"), touched.select("order_item_id"), rows.select(changes_last))
 

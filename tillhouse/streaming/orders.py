@@ -11,9 +11,10 @@ from tillhouse.functions.clock import day_of, moment
 from tillhouse.functions.text import says
 from tillhouse.functions.totals import money, money_total
 from tillhouse.operators.columns import union_all
-from tillhouse.operators.joins import among, matched, not_among
-from tillhouse.operators.merge import keep_newest, replace_groups, upsert, winning_changes
+from tillhouse.operators.joins import matched, not_among
+from tillhouse.operators.merge import fetch, keep_newest, replace_groups, upsert, winning_changes
 from tillhouse.plans.retail import CHANGE_ID, UPDATED_AT, feed
+from tillhouse.sources.key_ranges import in_key_ranges
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
@@ -62,14 +63,14 @@ class StoreRevenue(StreamJob):
         with staged(winning_changes(counted, batch, _ORDERS)) as winners:
             keys = winners.select("order_id")
             if totals.position() != position:
-                withdrawn = among(counted, keys, "order_id").withColumns(
+                withdrawn = fetch(counted, keys).withColumns(
                     {name: -F.col(name) for name in ("order_count", "cancelled_count", "revenue")}
                 )
                 self._add_to_totals(self._summed(winners, withdrawn), position)
             if orders.exists():
                 orders.revise(keys, lambda stored: upsert(stored, winners, _ORDERS.keys))
             else:
-                orders.replace(winners)
+                orders.replace(in_key_ranges(winners, _ORDERS.keys))
 
     def _add_to_totals(self, differences: DataFrame, position: str) -> None:
         totals = self.table("totals")
@@ -96,7 +97,8 @@ class StuckOrders(StreamJob):
 
     Time is the stream's own: the greatest change time seen. `statuses` keeps each order's timeline,
     since a late change can move either end of its wait. `waiting` has the orders that are still
-    pending, which become flagged as time passes, even if they never change again.
+    pending, which become flagged as time passes, even if they never change again. Only those that
+    fall due within a batch's days are read.
     """
 
     name = "stuck_orders"
@@ -119,10 +121,12 @@ class StuckOrders(StreamJob):
 
         with (
             staged(batch.select("order_id").distinct()) as touched,
-            staged(first_waits(among(statuses.read(), touched, "order_id"))) as waits,
+            staged(first_waits(fetch(statuses.read(), touched))) as waits,
         ):
-            replace_groups(waiting, touched, waits.where(F.isnull("moved_on_at")))
-            timed_out = not_among(waiting.read().where(overdue & (deadline >= last_clock)), touched, "order_id")
+            pending = waits.where(F.isnull("moved_on_at"))
+            replace_groups(waiting, touched, pending.withColumn("due_on", deadline.cast("date")))
+            due = waiting.read().where(F.col("due_on").between(last_clock.cast("date"), moment(clock).cast("date")))
+            timed_out = not_among(due.where(overdue & (deadline >= last_clock)).drop("due_on"), touched, "order_id")
             keys = touched.unionByName(timed_out.select("order_id"))
             replace_groups(flagged, keys, waits.where(overdue).unionByName(timed_out), clock)
 

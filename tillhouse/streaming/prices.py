@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import among
-from tillhouse.operators.merge import keep_newest, replace_groups
+from tillhouse.operators.merge import fetch, keep_newest, replace_groups
 from tillhouse.operators.ordered import along, first_of_runs, following
 from tillhouse.plans.retail import CHANGE_ID, UPDATED_AT, feed
 from tillhouse.sources.scratch import staged
@@ -30,7 +29,7 @@ class PriceHistory(StreamJob):
     def apply(self, batch: DataFrame, position: str) -> None:
         quotes, touched = self.table("quotes"), batch.select("product_id").distinct()
         keep_newest(quotes, batch, _QUOTES)
-        starts = first_of_runs(among(quotes.read(), touched, "product_id"), ["product_id"], [UPDATED_AT], "price")
+        starts = first_of_runs(fetch(quotes.read(), touched), ["product_id"], [UPDATED_AT], "price")
         with staged(starts.selectExpr("product_id", "price", f"{UPDATED_AT} AS valid_from")) as opened:
             periods = along(opened, ["product_id"], ["valid_from"], valid_to=following("valid_from"))
             replace_groups(self.table("periods"), touched, periods)
