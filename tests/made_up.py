@@ -172,6 +172,11 @@ def _archive(rng: random.Random) -> Rows:
         '7,"unclosed',
         "",
     ]
+    return archive_of(files)
+
+
+def archive_of(files: Mapping[tuple[date, str, str], Sequence[str]]) -> Rows:
+    """The archive of these records, given by delivery, table and file name. Each file gets a header."""
     records = [
         {"delivery_date": day, "source_table": name, "file_name": file, "record_no": number, "record_text": text}
         for (day, name, file), texts in files.items()

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import csv
 import random
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import made_up
 from tests.comparison import assert_matches_sql, database
 from tests.support import STRAINED_SETTINGS, assert_rows, session_with
 from tillhouse import catalog
@@ -108,3 +110,60 @@ def test_files_are_found_by_exact_table_name(spark, tmp_path):
 def test_restoring_files_in_pieces_changes_no_result(spark, awkward_data, monkeypatch, query):
     monkeypatch.setattr(archive, "PIECE_RECORDS", 4)
     assert_matches_sql(query(spark, awkward_data), database(awkward_data), catalog.sql_for(query))
+
+
+def customer(first_name="Al", last_name="Wren", flag="Y"):
+    return f"7,{first_name},{last_name},,,,,,2026-01-01 00:00:00,,{flag}"
+
+
+DAMAGE = {
+    "return": customer(flag="Y\r"),
+    "quoted_return": customer(flag='"Y"\r'),
+    "unclosed": customer(last_name='"Bo'),
+    "stray": customer(last_name='Do"'),
+    "bare_break": f"{customer()}\n{customer()}",
+    "hiding": f'1,"\n{customer()}\n"',
+    "long": f"{customer()},",
+    "short": "7,Al",
+    "blank": "",
+    "untyped": f"x{customer()}",
+}
+
+
+@pytest.fixture(scope="module")
+def damaged_data(spark, tmp_path_factory):
+    """Four deliveries: sound, with a return alone, with two quotes that pair up, and with every pair of faults."""
+    sound = [customer(), customer('"two\nlines"'), customer(flag="\r")]
+    everything = {
+        **{name: [customer(), record, customer()] for name, record in DAMAGE.items()},
+        **{f"{a}-{b}": [DAMAGE[a], *sound, DAMAGE[b]] for a, b in product(DAMAGE, repeat=2)},
+    }
+    pairing_up = [DAMAGE["unclosed"], DAMAGE["stray"]]
+    deliveries = [{"a": sound}, {"a": [DAMAGE["return"]]}, {"odd name": pairing_up}, everything]
+    files = {}
+    for number, customers in enumerate(deliveries, 1):
+        files |= {(date(2026, 1, number), table, "none.csv"): [] for table in made_up.SOURCES}
+        files |= {(date(2026, 1, number), "customers", f"{name}.csv"): records for name, records in customers.items()}
+    return made_up.write_dataset(tmp_path_factory.mktemp("damaged"), {"csv_records": made_up.archive_of(files)})
+
+
+@pytest.mark.parametrize(
+    "name", ["csv_scan_multiline", "bootstrap_load", "bootstrap_load_recreate", "schema_enforce", "load_refusal_report"]
+)
+def test_all_readers_agree_on_each_fault_alone_and_in_pairs(spark, damaged_data, name):
+    query = getattr(queries, name)
+    assert_matches_sql(query(spark, damaged_data), database(damaged_data), catalog.sql_for(query))
+
+
+@pytest.mark.parametrize("crlf", [True, False])
+def test_a_record_is_read_alike_whatever_else_its_file_holds(spark, tmp_path, crlf):
+    rng = random.Random(9)
+    fields = ["", '""', " a ", '" "', '"a,b"', '""""', "\\", '"\\"', "#", "﻿", "é", "\t", "x" * 21, "\r"]
+    records = [",".join([str(number), *rng.choices(fields, k=rng.choice([1, 2, 2, 2, 3]))]) for number in range(120)]
+    for folder, junk in {"alone": "", "beside_junk": 'junk"\n'}.items():
+        (tmp_path / folder).mkdir()
+        for number, record in enumerate(records):
+            (tmp_path / folder / f"{number}.csv").write_bytes(f"id,title,body\n{record}\n{junk}".encode())
+    alone, beside_junk = (good_records(spark, path, multiline=True, crlf=crlf) for path in sorted(tmp_path.iterdir()))
+    assert alone.count() > 40
+    assert_rows(alone, beside_junk.collect())

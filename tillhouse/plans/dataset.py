@@ -16,9 +16,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import stamp
+from tillhouse.operators.incremental import STAMP
 from tillhouse.plans.retail import BRONZE, LOAD_DATE, SOURCES, Tables, feed, feed_schema, run_time
 from tillhouse.session import with_skew_settings
 from tillhouse.sources import files
+from tillhouse.sources.archive import restore_for_loading
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.ingest import read_bronze
@@ -99,6 +102,10 @@ class Dataset:
         """The newest change of each key, as far as a run sees."""
         return PerSource(lambda name: feed(name).current(run.sees(self.changes[name])))
 
+    def silver_at(self, run: Run) -> Tables:
+        """The current rows that a run sees, stamped as if that run had built silver from scratch."""
+        return PerSource(lambda name: stamp(self.current_at(run)[name], STAMP, run.at))
+
     def archive(self) -> DataFrame:
         """The records of all CSV deliveries."""
         return self._read("csv_records", ARCHIVE_SCHEMA)
@@ -125,3 +132,10 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 def scratch_landing(spark: SparkSession) -> Landing:
     """An empty landing zone in the shared scratch folder, for a query that replays the feeds as files."""
     return Landing(spark, scratch_folder(spark).path)
+
+
+def scratch_deliveries(archive: DataFrame) -> str:
+    """Restore archived records as CSV files in the shared scratch folder, and return the root of the deliveries."""
+    root = f"{scratch_folder(archive.sparkSession).path}/deliveries"
+    restore_for_loading(archive, root, SOURCES.values())
+    return root

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.quality import CheckFailedError
+from tillhouse.operators.columns import stack, union_all
+from tillhouse.operators.quality import CheckFailedError, not_empty
 from tillhouse.plans.retail import RAW, SOURCES
 from tillhouse.session import concurrently, small_frame
 from tillhouse.sources.deliveries import Delivery
@@ -18,6 +20,10 @@ log = logging.getLogger(__name__)
 
 LOADED, EMPTY, REJECTED, MISSING, SKIPPED = "loaded", "empty", "rejected", "missing", "skipped"
 
+FINDINGS_SCHEMA = (
+    "source_table string, file_name string, column_name string, reason string, raw_value string, record_count bigint"
+)
+
 
 class Tally(NamedTuple):
     """The numbers of good and bad records."""
@@ -95,3 +101,31 @@ def recreate_from_delivery(warehouse: Warehouse, delivery: Delivery) -> dict[str
 
     create_tables(warehouse, recreate=True)
     return dict(zip(SOURCES, concurrently(warehouse.spark, load, SOURCES), strict=True))
+
+
+def stored(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows of a raw table; none if it was never created."""
+    table = warehouse.table(RAW, name)
+    return table.read() if table.exists() else small_frame(warehouse.spark, [], SOURCES[name].ddl)
+
+
+def explain(warehouse: Warehouse, delivery: Delivery, statuses: Mapping[str, str], multiline: bool = True) -> DataFrame:
+    """Everything that made a load with these statuses fail, and no row if nothing did.
+
+    If the preflight stopped it, that is only the missing tables. Otherwise it is each fault in the
+    files of a rejected table, and each stored table that now holds no row.
+    """
+    spark = warehouse.spark
+
+    def whole_tables(names: DataFrame, reason: str) -> DataFrame:
+        blanks = dict.fromkeys(["file_name", "column_name", "raw_value"], F.lit(None))
+        return names.select("source_table").withColumns({**blanks, "reason": F.lit(reason), "record_count": F.lit(0)})
+
+    missing = small_frame(spark, [(name,) for name in SOURCES if statuses[name] == MISSING], "source_table string")
+    findings = [small_frame(spark, [], FINDINGS_SCHEMA), whole_tables(missing, MISSING)]
+    if not set(statuses.values()) <= {MISSING, SKIPPED}:
+        rejected = [spec for name, spec in SOURCES.items() if statuses[name] == REJECTED]
+        findings += concurrently(spark, lambda spec: delivery.faults(spark, spec, multiline), rejected)
+        empty = stack("source_table", {name: not_empty().violations(stored(warehouse, name)) for name in SOURCES})
+        findings.append(whole_tables(empty, EMPTY))
+    return union_all(findings)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
 from tillhouse.operators.columns import union_all
-from tillhouse.plans.dataset import Dataset, scratch_landing, scratch_warehouse
+from tillhouse.operators.joins import lookup
+from tillhouse.plans.dataset import Dataset, scratch_deliveries, scratch_landing, scratch_warehouse
 from tillhouse.plans.raw import bootstrap, handover
 from tillhouse.plans.retail import CUSTOMERS, ORDER_ITEMS, ORDERS, RAW, SOURCES, UPDATED_AT
 from tillhouse.session import small_frame
@@ -27,13 +29,16 @@ log = logging.getLogger(__name__)
 
 _PER_TABLE = ["delivery_date", "source_table"]
 _LOAD_REPORT = "delivery_date date, source_table string, status string, stored_rows bigint, max_updated timestamp_ntz"
+_EMPTINESS_REPORT = "delivery_date date, source_table string, load_status string, status string"
+
+_Loader = Callable[[Warehouse, Delivery], dict[str, str]]
 
 
 def bootstrap_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery in turn into the same raw tables, and report what each table holds afterwards."""
     archive = Dataset(spark, data_dir).archive()
     return (
-        _load_all(archive, bootstrap.load_delivery)
+        _held_after_each(archive, bootstrap.load_delivery)
         .join(_record_counts(archive), _PER_TABLE, "left")
         .fillna({"record_count": 0})
         .select(*_PER_TABLE, "status", "record_count", "stored_rows", "max_updated")
@@ -42,18 +47,18 @@ def bootstrap_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_load_recreate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery into freshly emptied raw tables, and report what each table holds afterwards."""
-    return _load_all(Dataset(spark, data_dir).archive(), bootstrap.recreate_from_delivery)
+    return _held_after_each(Dataset(spark, data_dir).archive(), bootstrap.recreate_from_delivery)
 
 
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and bytes that each delivery holds per expected table, and the tables that it lacks."""
-    archive, root = Dataset(spark, data_dir).archive(), _new_root(spark)
+    archive, root = Dataset(spark, data_dir).archive(), f"{scratch_folder(spark).path}/deliveries"
     archives.restore_verbatim(archive, root)
+    deliveries = archives.delivery(root)
     found = (
-        archives.delivery(root)
-        .list_files(spark, SOURCES)
+        deliveries.list_files(spark, SOURCES)
         .groupBy(archives.delivery_date_of("path").alias("delivery_date"), "source_table")
-        .agg(F.count_distinct(archives.file_name_of("path")).alias("file_count"), F.sum("length").alias("byte_count"))
+        .agg(F.count_distinct(deliveries.name_of("path")).alias("file_count"), F.sum("length").alias("byte_count"))
     )
     return _expected(archive).join(found, _PER_TABLE, "left").fillna(0).withColumn("missing", F.col("file_count") == 0)
 
@@ -78,9 +83,9 @@ def schema_enforce(spark: SparkSession, data_dir: str) -> DataFrame:
 def truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders after each delivery has replaced them: those of the last one without a bad record."""
     archive = Dataset(spark, data_dir).archive().where(F.col("source_table") == ORDERS.name)
-    warehouse, root = scratch_warehouse(spark), _restore(archive)
+    warehouse, root = scratch_warehouse(spark), scratch_deliveries(archive)
     bootstrap.create_tables(warehouse)
-    for day in _delivery_dates(archive):
+    for day in archives.delivery_dates(archive):
         bootstrap.load_table(warehouse, archives.delivery(root, day), ORDERS.name)
     return warehouse.table(RAW, ORDERS.name).read()
 
@@ -88,8 +93,8 @@ def truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feed that bronze gets from full exports alone: each loaded delivery adds the rows that are new."""
     archive = Dataset(spark, data_dir).archive().where(F.col("source_table") == ORDERS.name)
-    warehouse, landing, root = scratch_warehouse(spark), scratch_landing(spark), _restore(archive)
-    for day in _delivery_dates(archive):
+    warehouse, landing, root = scratch_warehouse(spark), scratch_landing(spark), scratch_deliveries(archive)
+    for day in archives.delivery_dates(archive):
         if bootstrap.load_table(warehouse, archives.delivery(root, day), ORDERS.name) == bootstrap.LOADED:
             handover.hand_over(warehouse, landing, day, [ORDERS.name])
     ingest.ingest(landing, warehouse, [ORDERS.name])
@@ -97,10 +102,28 @@ def raw_handover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivery has any record for each table."""
+    """Load each delivery in turn, and fail each stored table that then has no rows, whatever the cause."""
+    loads = _load_all(Dataset(spark, data_dir).archive(), bootstrap.load_delivery)
+    reports = (
+        quality.run_checks(bootstrap.stored(load.warehouse, name), [quality.not_empty()]).select(
+            *load.labels(name, status="load_status"), "status"
+        )
+        for load in loads
+        for name in SOURCES
+    )
+    return union_all([small_frame(spark, [], _EMPTINESS_REPORT), *reports])
+
+
+def load_refusal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each delivery in turn, and list why it failed: missing tables, bad values by file, and tables left empty."""
     archive = Dataset(spark, data_dir).archive()
-    counts = _expected(archive).join(_record_counts(archive), _PER_TABLE, "left").fillna({"record_count": 0})
-    return counts.withColumn("status", quality.not_empty().status((F.col("record_count") == 0).cast("int")))
+    reports = (
+        bootstrap.explain(load.warehouse, load.delivery, load.statuses).withColumn("delivery_date", F.lit(load.day))
+        for load in _load_all(archive, bootstrap.load_delivery)
+    )
+    findings = union_all([small_frame(spark, [], f"delivery_date date, {bootstrap.FINDINGS_SCHEMA}"), *reports])
+    names = archive.select("file_name").distinct().withColumn("restored_as", archives.restored_name())
+    return lookup(findings.withColumnRenamed("file_name", "restored_as"), names, "restored_as").select(findings.columns)
 
 
 def _expected(archive: DataFrame) -> DataFrame:
@@ -111,43 +134,39 @@ def _record_counts(archive: DataFrame) -> DataFrame:
     return archive.where("record_no <> 0").groupBy(*_PER_TABLE).agg(F.count("*").alias("record_count"))
 
 
-def _new_root(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark).path}/deliveries"
-
+class _Load(NamedTuple):
+    day: date
+    warehouse: Warehouse
+    delivery: Delivery
+    statuses: dict[str, str]
 
-def _restore(archive: DataFrame) -> str:
-    root = _new_root(archive.sparkSession)
-    archives.restore_for_loading(archive, root)
-    return root
+    def labels(self, name: str, status: str = "status") -> list[Column]:
+        """The columns that begin a table's line in a report."""
+        values = {"delivery_date": self.day, "source_table": name, status: self.statuses[name]}
+        return [F.lit(value).alias(label) for label, value in values.items()]
 
 
-def _delivery_dates(archive: DataFrame) -> list[date]:
-    return sorted(day for (day,) in archive.select("delivery_date").distinct().collect())
+def _load_all(archive: DataFrame, load: _Loader) -> Iterator[_Load]:
+    """Load the deliveries into one warehouse, pausing after each."""
+    warehouse, root = scratch_warehouse(archive.sparkSession), scratch_deliveries(archive)
+    for day in archives.delivery_dates(archive):
+        delivery = archives.delivery(root, day)
+        yield _Load(day, warehouse, delivery, load(warehouse, delivery))
 
 
-def _load_all(archive: DataFrame, load: Callable[[Warehouse, Delivery], dict[str, str]]) -> DataFrame:
-    spark = archive.sparkSession
-    warehouse, root = scratch_warehouse(spark), _restore(archive)
-    reports = [small_frame(spark, [], _LOAD_REPORT)]
-    for day in _delivery_dates(archive):
-        for name, status in load(warehouse, archives.delivery(root, day)).items():
-            table = warehouse.table(RAW, name)
-            held = table.read() if table.exists() else small_frame(spark, [], SOURCES[name].ddl)
-            reports.append(
-                held.selectExpr(
-                    f"DATE '{day}' AS delivery_date",
-                    f"'{name}' AS source_table",
-                    f"'{status}' AS status",
-                    "count(*) AS stored_rows",
-                    f"max({UPDATED_AT}) AS max_updated",
-                )
-            )
-    return union_all(reports)
+def _held_after_each(archive: DataFrame, loader: _Loader) -> DataFrame:
+    contents = F.count("*").alias("stored_rows"), F.max(UPDATED_AT).alias("max_updated")
+    reports = (
+        bootstrap.stored(load.warehouse, name).select(*load.labels(name), *contents)
+        for load in _load_all(archive, loader)
+        for name in SOURCES
+    )
+    return union_all([small_frame(archive.sparkSession, [], _LOAD_REPORT), *reports])
 
 
 def _scan(archive: DataFrame, spec: TableSpec) -> DataFrame:
     spark = archive.sparkSession
-    deliveries = archives.delivery(_restore(archive.where(F.col("source_table") == spec.name)))
+    deliveries = archives.delivery(scratch_deliveries(archive.where(F.col("source_table") == spec.name)))
     if deliveries.missing_tables(spark, [spec.name]):
         return small_frame(spark, [], f"delivery_date date, {spec.ddl}")
     records = bootstrap.Screened(deliveries.records(spark, spec, multiline=True))

@@ -1 +1 @@
-SELECT delivery_date, source_table, record_count, if(record_count = 0, 'error', 'pass') AS status FROM csv_deliveries
+SELECT delivery_date, source_table, status AS load_status, if(stored_rows = 0, 'error', 'pass') AS status FROM csv_loads

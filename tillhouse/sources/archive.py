@@ -4,26 +4,64 @@ The archive's columns are `delivery_date`, `source_table`, `file_name`, `record_
 header) and `record_text`. A file is restored as a folder of pieces, as Spark writes any file:
 
     <root>/delivery_date=<day>/source_table=<table>/file_name=<name>.csv/piece=<n>/part-*
+
+The archive knows where each record ends, but a file with broken quoting no longer does: an
+unclosed quote and a later stray one would read as one sound record. For loading, malformed records
+with a quote or a line feed therefore go to <name>.csv.malformed, as one line of hexadecimal each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import small_frame
+from tillhouse.sources import files
+from tillhouse.sources.csv_rules import is_plain, record_pattern
 from tillhouse.sources.deliveries import Delivery
+from tillhouse.sources.schema import TableSpec
 
 # One task writes one piece, so this bounds a task's share of a very large file.
 PIECE_RECORDS = 250_000
 
+MALFORMED_SUFFIX = ".malformed"
+
 _FILE = ["delivery_date", "source_table", "file_name"]
 
 
+class RestoredDelivery(Delivery):
+    """A delivery in the restored layout. Its malformed records count as bad, and are never joined to others."""
+
+    def records(self, spark: SparkSession, spec: TableSpec, multiline: bool) -> DataFrame:
+        malformed = self._malformed(spark, spec).select("file", F.lit(False).alias("is_good"))
+        return super().records(spark, spec, multiline).unionByName(malformed, allowMissingColumns=True)
+
+    def texts(self, spark: SparkSession, spec: TableSpec, multiline: bool) -> DataFrame:
+        return super().texts(spark, spec, multiline).unionByName(self._malformed(spark, spec))
+
+    def name_of(self, path: str) -> Column:
+        folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
+        return F.regexp_replace(folder, rf"\Q{MALFORMED_SUFFIX}\E\z", "")
+
+    def _malformed(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
+        pattern = f"{self.folder}/source_table={spec.name}/*{MALFORMED_SUFFIX}"
+        if not files.any_matching(spark, pattern):
+            return small_frame(spark, [], "file string, text string")
+        lines = spark.read.text(pattern, recursiveFileLookup=True)
+        return lines.selectExpr("_metadata.file_path AS file", "string(unhex(value)) AS text")
+
+
 def delivery(root: str, day: date | str = "*") -> Delivery:
     """One restored delivery, or all of them. Archived records have no line end, so a return in one is text."""
-    return Delivery(f"{root}/delivery_date={day}", crlf=False)
+    return RestoredDelivery(f"{root}/delivery_date={day}", crlf=False)
+
+
+def delivery_dates(archive: DataFrame) -> list[date]:
+    """The days of all deliveries, in order."""
+    return sorted(day for (day,) in archive.select("delivery_date").distinct().collect())
 
 
 def delivery_date_of(path: str) -> Column:
@@ -31,9 +69,9 @@ def delivery_date_of(path: str) -> Column:
     return F.substring(F.substring_index(path, "/delivery_date=", -1), 1, 10).cast("date")
 
 
-def file_name_of(path: str) -> Column:
-    """The delivered file that the piece named in a column belongs to."""
-    return F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
+def restored_name() -> Column:
+    """The name under which an archived `file_name` is restored: itself, if that is safe in a path."""
+    return _safe("file_name", ".csv")
 
 
 def restore_verbatim(archive: DataFrame, root: str) -> None:
@@ -41,28 +79,39 @@ def restore_verbatim(archive: DataFrame, root: str) -> None:
     _write(_in_pieces(archive), root)
 
 
-def restore_for_loading(archive: DataFrame, root: str) -> None:
+def restore_for_loading(archive: DataFrame, root: str, specs: Iterable[TableSpec]) -> None:
     """Write the records so that each piece is a CSV file of its own, with exactly one header line."""
-    records, is_header = _in_pieces(archive), F.col("record_no") == 0
-    header = F.coalesce(F.min(F.when(is_header, F.substring_index("record_text", "\n", 1))), F.lit("continued,file"))
+    records, is_header, text = _in_pieces(archive), F.col("record_no") == 0, F.col("record_text")
+    header = F.coalesce(F.min(F.when(is_header, F.substring_index(text, "\n", 1))), F.lit("continued,file"))
     headers = records.groupBy(*_FILE, "piece").agg(F.lit(0).alias("record_no"), header.alias("record_text"))
-    _write(records.where(~is_header).unionByName(headers), root)
+
+    harmless = is_plain(text)
+    for spec in specs:
+        harmless |= (F.col("source_table") == spec.name) & text.rlike(rf"\A{record_pattern(len(spec.columns))}\z")
+    body = records.where(~is_header).withColumn("harmless", harmless)
+    body = body.withColumns(
+        {
+            "file_name": F.expr(f"IF(harmless, file_name, file_name || '{MALFORMED_SUFFIX}')"),
+            "record_text": F.expr("IF(harmless, record_text, hex(record_text))"),
+        }
+    )
+    _write(body.drop("harmless").unionByName(headers), root)
+
+
+def _safe(name: str, suffix: str = "") -> Column:
+    usable = F.col(name).rlike(r"\A[\w.-]{1,200}\z") & F.col(name).endswith(suffix)
+    return F.when(usable, F.col(name)).otherwise(F.concat(F.sha2(name, 256), F.lit(suffix))).alias(name)
 
 
 def _in_pieces(archive: DataFrame) -> DataFrame:
     piece = F.floor(F.col("record_no") / PIECE_RECORDS).alias("piece")
-    return archive.select(*_FILE, piece, "record_no", "record_text")
+    return archive.select("delivery_date", _safe("source_table"), restored_name(), piece, "record_no", "record_text")
 
 
 def _write(records: DataFrame, root: str) -> None:
-    def safe(name: str, suffix: str = "") -> Column:
-        usable = F.col(name).rlike(r"\A[\w.-]{1,200}\z") & F.col(name).endswith(suffix)
-        return F.when(usable, F.col(name)).otherwise(F.concat(F.sha2(name, 256), F.lit(suffix)))
-
     folders = [*_FILE, "piece"]
     (
-        records.withColumns({"source_table": safe("source_table"), "file_name": safe("file_name", ".csv")})
-        .repartition(*folders)
+        records.repartition(*folders)
         .sortWithinPartitions(*folders, F.col("record_no") != 0, "record_no")
         .select(*folders, "record_text")
         .write.partitionBy(*folders)

@@ -1,9 +1,9 @@
 """Reading CSV files against a declared schema, in parallel however large a file is.
 
-Spark's CSV reader is exact on files whose every line is one soundly quoted record, and then it is
-used. On other files it would accept stray quotes, let an unclosed one swallow the records after
+Spark's CSV reader is exact on a file whose every line is one soundly quoted record, and is used for
+those. On other files it would accept stray quotes, let an unclosed one swallow the records after
 it, and read a multi-line file in a single task. Those are read as lines of text instead, and the
-few lines that belong together are joined again.
+few lines that belong together are joined again. A record gets the same verdict either way.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import union_all
 from tillhouse.operators.joins import not_among
 from tillhouse.operators.ordered import along, following, previous
 from tillhouse.sources.csv_rules import BARE_FIELD, enforce, record_pattern, split_fields, well_quoted
 from tillhouse.sources.schema import TableSpec
 from tillhouse.sources.scratch import stage
 
-_FILE = "_metadata.file_path AS file"
+_PATH = "_metadata.file_path"
+_FILE = f"{_PATH} AS file"
 
 
 def read_csv(
@@ -29,15 +31,37 @@ def read_csv(
     good. Without `multiline`, a record with a line break is bad even if the break is quoted.
     Lines end in LF, or with `crlf` in either that or CRLF.
     """
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    if lines.where(_is_irregular(_without_return("value"))).isEmpty():
-        return enforce(_read_regular(spark, paths, spec), spec)
+    lines = _lines(spark, paths)
+    irregular = lines.where(_is_irregular(_content("value", crlf))).selectExpr(_FILE).distinct()
+    hard_files = [file for (file,) in irregular.collect()]
+    parts = []
+    if hard_files:
+        texts = _records(lines.where(F.col(_PATH).isin(hard_files)), spec, multiline, crlf)
+        parts.append(texts.select("file", split_fields(F.col("text"), multiline).alias("fields")))
+    if not hard_files or len(hard_files) < len(lines.inputFiles()):
+        parts.append(_read_regular(spark, paths, spec).where(~F.col("file").isin(hard_files)))
+    return enforce(union_all(parts), spec)
+
+
+def record_texts(
+    spark: SparkSession, paths: str | list[str], spec: TableSpec, multiline: bool = False, crlf: bool = True
+) -> DataFrame:
+    """The same records as `read_csv` finds, unparsed: each one's `file`, and its `text` without the line end."""
+    return _records(_lines(spark, paths), spec, multiline, crlf)
+
+
+def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
 
+
+def _records(lines: DataFrame, spec: TableSpec, multiline: bool, crlf: bool) -> DataFrame:
     lines = _data_lines(lines)
     records = _join_lines(lines, len(spec.columns)) if multiline else lines
-    record = _without_return("text") if crlf else F.col("text")
-    allowed = F.lit(multiline) | ~record.contains("\r")
-    return enforce(records.select("file", F.when(allowed, split_fields(record)).alias("fields")), spec)
+    return records.select("file", _content("text", crlf).alias("text"))
+
+
+def _content(name: str, crlf: bool) -> Column:
+    return _without_return(name) if crlf else F.col(name)
 
 
 def _without_return(name: str) -> Column:

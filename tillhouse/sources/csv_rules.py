@@ -36,21 +36,23 @@ def record_pattern(field_count: int) -> str:
 
 def well_quoted(record: Column) -> Column:
     """Whether a record's quoting is sound, whatever its number of fields."""
-    return _is_plain(record) | record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
+    return is_plain(record) | record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
 
 
-def split_fields(record: Column) -> Column:
-    """A record's fields after unquoting, or null if its quoting is broken."""
+def split_fields(record: Column, multiline: bool = True) -> Column:
+    """A record's fields after unquoting. Null if its quoting is broken or, without `multiline`, it has a line break."""
 
     def unquote(field: Column) -> Column:
         inside = F.substr(field, F.lit(2), F.length(field) - 2)
         return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
     raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(_is_plain(record), F.split(record, ",")).when(well_quoted(record), F.transform(raw_fields, unquote))
+    fields = F.when(is_plain(record), F.split(record, ",")).when(well_quoted(record), F.transform(raw_fields, unquote))
+    return fields if multiline else F.when(~record.contains("\r") & ~record.contains("\n"), fields)
 
 
-def _is_plain(record: Column) -> Column:
+def is_plain(record: Column) -> Column:
+    """Whether a record has no quote and no line feed, and so is one line that says nothing about any other."""
     return ~record.contains('"') & ~record.contains("\n")
 
 
@@ -81,7 +83,9 @@ def enforce(records: DataFrame, spec: TableSpec) -> DataFrame:
     return records.select("*", *values).select(*carried, *spec.columns, F.expr(is_good).alias("is_good"))
 
 
-def violations(records: DataFrame, table: str, text: str, specs: Sequence[TableSpec]) -> DataFrame:
+def violations(
+    records: DataFrame, table: str, text: str, specs: Sequence[TableSpec], multiline: bool = True
+) -> DataFrame:
     """Explain the bad records of several tables in one pass.
 
     `table` and `text` are the columns with a record's table name and its raw text. Each fault
@@ -100,7 +104,7 @@ def violations(records: DataFrame, table: str, text: str, specs: Sequence[TableS
         .withColumns(
             {
                 "_declared": F.expr(f"CASE `{table}` {' '.join(map(declared, specs))} END"),
-                "_fields": split_fields(F.col(text)),
+                "_fields": split_fields(F.col(text), multiline),
             }
         )
         .withColumns(

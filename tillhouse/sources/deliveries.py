@@ -6,13 +6,14 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import union_all
 from tillhouse.session import small_frame
 from tillhouse.sources import files
-from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.csv_files import read_csv, record_texts
+from tillhouse.sources.csv_rules import violations
 from tillhouse.sources.schema import TableSpec
 
 
@@ -43,6 +44,21 @@ class Delivery:
         """A table's records, good and bad, as `read_csv` returns them."""
         return read_csv(spark, self._paths(spark, spec.name), spec, multiline, self.crlf)
 
+    def texts(self, spark: SparkSession, spec: TableSpec, multiline: bool) -> DataFrame:
+        """The same records unparsed, as `file` and `text`."""
+        return record_texts(spark, self._paths(spark, spec.name), spec, multiline, self.crlf)
+
+    def faults(self, spark: SparkSession, spec: TableSpec, multiline: bool) -> DataFrame:
+        """What makes a table's records bad: each `file_name`, `column_name`, `reason` and `raw_value`, with a count."""
+        texts = self.texts(spark, spec, multiline).withColumn("source_table", F.lit(spec.name))
+        found = violations(texts, "source_table", "text", [spec], multiline)
+        finding = ["source_table", self.name_of("file").alias("file_name"), "column_name", "reason", "raw_value"]
+        return found.groupBy(finding).agg(F.count("*").alias("record_count"))
+
+    def name_of(self, path: str) -> Column:
+        """The name under which the file in a column was delivered. Spark gives paths as URLs."""
+        return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+
     def _paths(self, spark: SparkSession, table: str) -> list[str]:
         """A table's files, escaped so that Spark takes no character of a name as a wildcard."""
         return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in files.matching(spark, self._pattern(table))]
