@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, executed_plan, session_with
 from tillhouse.operators import joins
 from tillhouse.operators.changes import latest_per_key
-from tillhouse.operators.skew import SLICE_ROWS_SETTING
+from tillhouse.operators.skew import SLICE_ROWS_SETTING, drawn_rows
 from tillhouse.operators.wide import Part, wide_table
 
 
@@ -94,12 +94,43 @@ def test_a_part_can_match_on_several_earlier_ones(spark):
     assert_rows(wide, [(1, 10, "north", 7), (2, 10, "north", None), (3, None, None, None)])
 
 
+@pytest.mark.parametrize(
+    "match",
+    [
+        {"on": {"shop": "sales.shop"}, "condition": "staff.active = 'Y' AND staff.since <= sales.id"},
+        {"condition": "staff.active LIKE 'Y' AND staff.shop - sales.shop = 0 AND NOT staff.since > sales.id"},
+    ],
+)
+def test_a_condition_decides_matches_and_removes_no_row(spark, match):
+    staff = [("Al", 10, "Y", 0), ("Bo", 10, "Y", 2), ("Cy", 10, "N", 0), ("Di", 20, "N", 0), ("Ed", 20, None, 0)]
+    tables = {
+        "sales": spark.createDataFrame([(1, 10), (2, 10), (3, 20), (4, None)], "id int, shop int"),
+        "staff": spark.createDataFrame(staff, "name string, shop int, active string, since int"),
+    }
+    wide = wide_table([Part("sales", ("id",)), Part("staff", ("name",), **match)], tables)
+    assert_rows(wide, [(1, "Al"), (2, "Al"), (2, "Bo"), (3, None), (4, None)])
+
+
+def test_a_join_of_unique_keys_reuses_their_partitioning(shuffling):
+    orders, lines = orders_and_lines(shuffling)
+    parts = [Part("sold"), Part("orders", ("version",), on={"order_id": "sold.order_id"}, one_to_one=True)]
+    plan = executed_plan(wide_table(parts, {"sold": lines.select("order_id").distinct(), "orders": orders}))
+    assert plan.split("== Initial Plan ==")[1].count("Exchange") == 2
+
+
+def test_finding_large_keys_deduplicates_only_the_drawn_rows(shuffling):
+    orders, _ = orders_and_lines(shuffling)
+    plan = drawn_rows(orders, F.col("order_id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan.partition("WindowGroupLimit")[2]
+
+
 @pytest.mark.parametrize(
     ("second", "complaint"),
     [
         (Part("sales", on={"id": "sales.id"}), "listed twice"),
         (Part("shops"), "no match condition"),
         (Part("shops", on={"id": "rates.shop"}), "must come before"),
+        (Part("shops", condition="true", split_by="id"), "takes no condition"),
         (Part("shops", ("id",), on={"id": "sales.shop"}), "give them prefixes"),
     ],
 )

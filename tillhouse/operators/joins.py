@@ -6,6 +6,8 @@ partition across tasks, but it has two limits, which these helpers work around:
 * It only splits a join that reads both sides straight from a shuffle. A side that has just been
   deduplicated, aggregated or joined by the same key needs no shuffle, and so turns splitting off.
 * It never splits the optional side of an outer join.
+
+Working around the first costs a shuffle. Where no key can be hot on either side, use a plain join.
 """
 
 from __future__ import annotations
@@ -20,18 +22,22 @@ from tillhouse.operators.skew import large_keys
 Keys = str | Sequence[str] | Mapping[str, str]
 
 
-def join_evenly(left: DataFrame, right: DataFrame, on: Keys, how: str, nulls_match: bool = False) -> DataFrame:
+def join_evenly(
+    left: DataFrame, right: DataFrame, on: Keys, how: str, nulls_match: bool = False, also: Column | None = None
+) -> DataFrame:
     """Join so that hot partitions can be split.
 
     `on` names columns that both sides have, of which the result keeps the left's, or maps left
-    columns to right columns, which are kept too if their names differ.
+    columns to right columns, which are kept too if their names differ. `also` is a further condition.
     """
     pairs = _pairs(on)
     ours, theirs = _copies(pairs.keys(), "_left"), _copies(pairs.values(), "_right")
     right = right.withColumns(theirs).drop(*(key for key in pairs if pairs[key] == key))
     equals = "<=>" if nulls_match else "="
-    condition = " AND ".join(f"{one} {equals} {other}" for one, other in zip(ours, theirs, strict=True))
-    return left.withColumns(ours).join(right, F.expr(condition), how).drop(*ours, *theirs)
+    conditions = [F.expr(f"{one} {equals} {other}") for one, other in zip(ours, theirs, strict=True)]
+    if also is not None:
+        conditions.append(also)
+    return left.withColumns(ours).join(right, conditions, how).drop(*ours, *theirs)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, nulls_match: bool = False) -> DataFrame:

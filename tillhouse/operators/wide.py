@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import expand, lookup
+from tillhouse.operators.joins import expand, join_evenly, lookup
 
 
 @dataclass(frozen=True)
@@ -16,8 +18,13 @@ class Part:
 
     Of its `columns`, the `prefixed` ones (by default all) are published with `prefix`, unless they
     start with it already. `on` maps columns of this table to the columns of earlier parts that
-    they must equal, written as "table.column"; only the first part has none. If one earlier row can
-    match a large share of this table's rows, name their key as `split_by`.
+    they must equal, written as "table.column". `condition` is any further SQL over this table and
+    earlier ones, with columns written the same way. It decides matches and removes no earlier row.
+    Every part but the first needs one of the two; without any equality, Spark must try all pairs.
+
+    If one earlier row can match a large share of this table's rows, name their key as `split_by`.
+    If no value of `on` can be frequent on either side, `one_to_one` spares the join its shuffles
+    where the tables are already partitioned by it. Both are for parts without a `condition`.
     """
 
     table: str
@@ -25,7 +32,9 @@ class Part:
     prefix: str = ""
     prefixed: tuple[str, ...] | None = None
     on: Mapping[str, str] = field(default_factory=dict)
+    condition: str | None = None
     split_by: str | None = None
+    one_to_one: bool = False
 
     @property
     def published(self) -> list[str]:
@@ -58,7 +67,7 @@ def wide_table(parts: Sequence[Part], tables: Mapping[str, DataFrame]) -> DataFr
     base = parts[0]
 
     def host(part: Part) -> str:
-        return min(part.needs) if len(part.needs) == 1 else base.table
+        return min(part.needs) if len(part.needs) == 1 and part.condition is None else base.table
 
     def gather(part: Part) -> DataFrame:
         rows = tables[part.table]
@@ -79,9 +88,23 @@ def wide_table(parts: Sequence[Part], tables: Mapping[str, DataFrame]) -> DataFr
 
 def _join(rows: DataFrame, part: Part, part_rows: DataFrame) -> DataFrame:
     on = {theirs: f"{part.table}.{own}" for own, theirs in part.on.items()}
-    if part.split_by is None:
-        return lookup(rows, part_rows, on)
-    return expand(rows, part_rows, on, f"{part.table}.{part.split_by}")
+    if part.condition is not None:
+        joined = join_evenly(_with_tables(rows), _with_tables(part_rows), on, "left", also=F.expr(part.condition))
+        return joined.select(*(f"`{name}`" for name in [*rows.columns, *part_rows.columns]))
+    if part.split_by is not None:
+        return expand(rows, part_rows, on, f"{part.table}.{part.split_by}")
+    if part.one_to_one:
+        return rows.join(part_rows, [F.expr(f"`{theirs}` = `{own}`") for theirs, own in on.items()], "left")
+    return lookup(rows, part_rows, on)
+
+
+def _with_tables(rows: DataFrame) -> DataFrame:
+    """Add a struct per table, through which SQL finds table.column. The optimizer removes them again."""
+    fields = defaultdict(list)
+    for name in rows.columns:
+        table, column = name.split(".", 1)
+        fields[table].append(F.col(f"`{name}`").alias(column))
+    return rows.withColumns({table: F.struct(*columns) for table, columns in fields.items()})
 
 
 def _validate(parts: Sequence[Part]) -> None:
@@ -89,8 +112,10 @@ def _validate(parts: Sequence[Part]) -> None:
     for part in parts:
         if part.table in earlier:
             raise ValueError(f"{part.table} is listed twice; pass the table under a second name")
-        if earlier and not part.on:
+        if earlier and not (part.on or part.condition):
             raise ValueError(f"{part.table} has no match condition")
+        if part.condition and (part.split_by or not earlier):
+            raise ValueError(f"{part.table} is split or comes first, so it takes no condition; filter its table")
         if not part.needs <= earlier:
             raise ValueError(f"{part.table} is matched on {sorted(part.needs - earlier)}, which must come before it")
         earlier.add(part.table)

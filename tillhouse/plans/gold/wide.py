@@ -75,6 +75,21 @@ LINE_DETAILS = (
     replace(STORE, columns=("store_id", "store_name", "city")),
 )
 
+# Each order beside the staff of its store who are active and had been hired when it was placed.
+STAFF_ON_DUTY = (
+    Part("orders", ("order_id", "store_id", "order_timestamp", "total_amount")),
+    replace(STORE, columns=("store_name",)),
+    replace(
+        EMPLOYEE,
+        columns=("employee_id", "job_title", "created_timestamp"),
+        on={"store_id": "stores.store_id"},
+        condition="""
+            employees.is_active = 'Y'
+            AND (employees.created_timestamp IS NULL OR employees.created_timestamp <= orders.order_timestamp)
+        """,
+    ),
+)
+
 
 def business_table(silver: Tables, run_at: datetime | None = None) -> DataFrame:
     """All 58 columns, with one row per order, line and employee."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of, month_of
 from tillhouse.functions.totals import money, money_total, total
-from tillhouse.operators.joins import lookup, matched
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.retail import Tables
 
 # A quantile's rank is off by at most the number of orders divided by this.
@@ -28,12 +28,13 @@ def by_store_and_category(silver: Tables) -> DataFrame:
         "units": total("units"),
         "revenue": money_total("revenue"),
     }
+    # From here on, an order or a store has one row per category at most, so no join needs splitting.
     report = (
-        matched(per_order, silver["orders"].select("order_id", "store_id"), "order_id")
+        per_order.join(silver["orders"].select("order_id", "store_id"), "order_id")
         .groupBy("store_id", "category")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
-    named = lookup(report, silver["stores"].select("store_id", "store_name"), "store_id")
+    named = report.join(silver["stores"].select("store_id", "store_name"), "store_id", "left")
     return named.select("store_id", "category", "store_name", *measures)
 
 
