@@ -8,13 +8,13 @@ WITH posts AS (
     SELECT post, begins, lead(begins) OVER (PARTITION BY post ORDER BY begins) AS ends
     FROM (SELECT post, since AS begins FROM stints UNION SELECT post, until FROM stints)
 ), takings AS (
-    SELECT post, begins, coalesce(sum(total_amount) * 100, 0)::HUGEINT AS cents
+    SELECT post, begins, coalesce(sum(total_amount), 0) AS amount
     FROM periods LEFT JOIN current_orders ON store_id = post AND order_timestamp >= begins AND order_timestamp < ends
     GROUP BY post, begins
 ), shares AS (
-    SELECT employee_id, s.post, since, cents // count(*) OVER (PARTITION BY s.post, begins) AS cents
+    SELECT employee_id, s.post, since, amount / count(*) OVER (PARTITION BY s.post, begins) AS amount
     FROM stints s JOIN takings t ON t.post = s.post AND begins >= since AND begins < until
 )
-SELECT employee_id, post AS store_id, min(since) AS joined_at, (sum(cents)::BIGINT * 0.01)::DECIMAL(38,2) AS revenue
+SELECT employee_id, post AS store_id, min(since) AS joined_at, fsum(amount) AS revenue
 FROM shares
 GROUP BY employee_id, post
