@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import END_OF_TIME, moment
+from tillhouse.functions.totals import MONEY, money_total
 from tillhouse.operators.columns import union_all
+from tillhouse.plans.daily.exports import load_to_gold
 from tillhouse.plans.daily.job import STEPS, TABLES, DailyRefresh
-from tillhouse.plans.dataset import JUNE, RUNS, Dataset, Run, scratch_landing, scratch_warehouse
+from tillhouse.plans.dataset import JUNE, RUNS, Dataset, Run, scratch_deliveries, scratch_landing, scratch_warehouse
 from tillhouse.plans.gold import facts, wide
 from tillhouse.plans.gold.dimensions import DIMENSIONS
 from tillhouse.plans.retail import SOURCES, silver_name
 from tillhouse.session import concurrently, small_frame
+from tillhouse.sources import archive as archives
 
 _KEYS = {
     **{silver_name(name): spec.key for name, spec in SOURCES.items()},
@@ -23,6 +26,7 @@ _KEYS = {
     wide.NAME: "order_id",
     facts.NAME: "order_id",
 }
+_CONTENTS = f"table_name string, row_count bigint, key_count bigint, closed_count bigint, amount {MONEY}"
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +58,17 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             new_job().run()
         job = new_job()
         job.run()
-    counts = concurrently(spark, partial(_contents, job), tables)
-    return small_frame(spark, counts, "table_name string, row_count bigint, key_count bigint, closed_count bigint")
+    return small_frame(spark, concurrently(spark, partial(_contents, job), tables), _CONTENTS).drop("amount")
+
+
+def csv_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each CSV delivery all the way to gold, and count what every table holds after each."""
+    archive, warehouse, lines = Dataset(spark, data_dir).archive(), scratch_warehouse(spark), []
+    root = scratch_deliveries(archive)
+    for day in archives.delivery_dates(archive):
+        _, job = load_to_gold(warehouse, archives.delivery(root, day), day)
+        lines += [(day, *contents) for contents in concurrently(spark, partial(_contents, job), TABLES)]
+    return small_frame(spark, lines, f"run_date date, {_CONTENTS}")
 
 
 def _days(spark: SparkSession, data_dir: str) -> Iterator[tuple[Run, Callable[..., DailyRefresh]]]:
@@ -66,9 +79,10 @@ def _days(spark: SparkSession, data_dir: str) -> Iterator[tuple[Run, Callable[..
         yield run, partial(DailyRefresh, warehouse, landing, run.day)
 
 
-def _contents(job: DailyRefresh, name: str) -> tuple[str, int, int, int]:
-    table = job.table(name)
+def _contents(job: DailyRefresh, name: str) -> tuple:
+    table, has_amounts = job.table(name), name in (silver_name("order_items"), wide.NAME, facts.NAME)
     if not table.exists():
-        return name, 0, 0, 0
+        return name, 0, 0, 0, 0 if has_amounts else None
     closed = F.col("valid_to") != moment(END_OF_TIME) if name in DIMENSIONS else F.lit(False)
-    return name, *table.read().agg(F.count("*"), F.count_distinct(_KEYS[name]), F.count_if(closed)).first()
+    amount = money_total("line_amount") if has_amounts else F.lit(None)
+    return name, *table.read().agg(F.count("*"), F.count_distinct(_KEYS[name]), F.count_if(closed), amount).first()

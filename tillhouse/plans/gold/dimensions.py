@@ -1,14 +1,14 @@
 """The five dimensions: type-2 histories of the entities that the wide table shows.
 
 A dimension's members are the distinct values of its columns in the wide table. So an entity that no
-order reaches is absent, and a failed match shows as a row of nulls. They are computed from silver,
-by reducing the orders to distinct keys first, which gives the same rows without reading and
-deduplicating a table that is tens of times larger.
+order reaches is absent, and a failed match shows as a row of nulls. Where a wide table is stored,
+they are taken from it, so that they never run ahead of it. Otherwise they are computed from silver,
+by reducing the orders to distinct keys first, which gives the same rows without building it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -21,19 +21,27 @@ from tillhouse.operators.history import History
 from tillhouse.operators.joins import expand
 from tillhouse.operators.wide import Part, wide_table
 from tillhouse.plans.gold import wide
-from tillhouse.plans.retail import Tables
+from tillhouse.plans.retail import SOURCES, Tables
 from tillhouse.sources.warehouse import Table
 
+_EMPLOYEE_COLUMNS = wide.EMPLOYEE.published
+_EMPLOYEE_COLUMNS.insert(_EMPLOYEE_COLUMNS.index("salary") + 1, "store_id")
+_ORDER_AUDIT = [f"order_{name}" for name in wide.AUDIT]
+_ORDER_ATTRIBUTES = ["payment_method", "order_status", "order_timestamp", *_ORDER_AUDIT, wide.BUILT_AT]
+_ORDER_COLUMNS = ["order_id", "order_item_id", *_ORDER_ATTRIBUTES]
+_PRODUCT_COLUMNS = [name for name in wide.PRODUCT.published if name != "product_processed_at"]
+
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension: its table name, the entity that prefixes its columns, and its stamp.
+    """A dimension: its table name, the entity that prefixes its `columns` in the wide table, and its stamp.
 
     `extract` finds its members in silver. `detail` can then give each member several rows.
     """
 
     name: str
     entity: str
+    columns: Sequence[str]
     stamp_column: str
     extract: Callable[[Tables, datetime | None], DataFrame]
     detail: Callable[[Tables, DataFrame], DataFrame] = lambda silver, members: members
@@ -56,13 +64,18 @@ class Dimension:
         """Take a snapshot of the current members into the stored history."""
         self.history.snapshot(table, self._stamped(silver, run_at), partial(self.detail, silver))
 
+    def advance_from_wide(self, table: Table, wide_rows: DataFrame, run_at: datetime | None = None) -> None:
+        """Take a snapshot of the members that a stored wide table shows."""
+        self.history.snapshot(table, stamp(wide_rows.select(*self.columns).distinct(), self.stamp_column, run_at))
+
     def _stamped(self, silver: Tables, run_at: datetime | None) -> DataFrame:
         return stamp(self.extract(silver, run_at), self.stamp_column, run_at)
 
 
 def _reached(referrer: Part, referring_rows: DataFrame, part: Part, silver: Tables) -> DataFrame:
     keys = referring_rows.select(*part.on).distinct()
-    return wide_table([referrer, part], {referrer.table: keys, part.table: silver[part.table]})
+    parts = [referrer, replace(part, one_to_one=list(part.on) == [SOURCES[part.table].key])]
+    return wide_table(parts, {referrer.table: keys, part.table: silver[part.table]})
 
 
 def _customers(silver: Tables, _: datetime | None) -> DataFrame:
@@ -70,15 +83,11 @@ def _customers(silver: Tables, _: datetime | None) -> DataFrame:
 
 
 def _employees(silver: Tables, _: datetime | None) -> DataFrame:
-    columns = wide.EMPLOYEE.published
-    columns.insert(columns.index("salary") + 1, "store_id")
-    return _reached(Part("orders", ("store_id",)), silver["orders"], wide.EMPLOYEE, silver).select(*columns)
+    return _reached(Part("orders", ("store_id",)), silver["orders"], wide.EMPLOYEE, silver).select(*_EMPLOYEE_COLUMNS)
 
 
 def _orders(silver: Tables, run_at: datetime | None) -> DataFrame:
-    audit = (f"order_{name}" for name in wide.AUDIT)
-    orders = wide.section(silver, (wide.ORDER,), run_at)
-    return orders.select("order_id", "payment_method", "order_status", "order_timestamp", *audit, wide.BUILT_AT)
+    return wide.section(silver, (wide.ORDER,), run_at).select("order_id", *_ORDER_ATTRIBUTES)
 
 
 def _with_line_ids(silver: Tables, orders: DataFrame) -> DataFrame:
@@ -88,16 +97,16 @@ def _with_line_ids(silver: Tables, orders: DataFrame) -> DataFrame:
 
 def _products(silver: Tables, _: datetime | None) -> DataFrame:
     sold = wide_table([Part("orders"), replace(wide.LINE, columns=("product_id",))], silver)
-    return _reached(Part("order_items"), sold, wide.PRODUCT, silver).drop("product_processed_at").distinct()
+    return _reached(Part("order_items"), sold, wide.PRODUCT, silver).select(*_PRODUCT_COLUMNS).distinct()
 
 
 def _stores(silver: Tables, _: datetime | None) -> DataFrame:
     return _reached(Part("orders", ("store_id",)), silver["orders"], wide.STORE, silver)
 
 
-CUSTOMERS = Dimension("dim_customers", "customer", "customers_gold_processed_at", _customers)
-EMPLOYEES = Dimension("dim_employees", "employee", "employees_gold_processed_at", _employees)
-ORDERS = Dimension("dim_orders", "order", "order_gold_processed_at", _orders, _with_line_ids)
-PRODUCTS = Dimension("dim_products", "product", "products_gold_processed_at", _products)
-STORES = Dimension("dim_stores", "store", "stores_gold_processed_at", _stores)
+CUSTOMERS = Dimension("dim_customers", "customer", wide.CUSTOMER.published, "customers_gold_processed_at", _customers)
+EMPLOYEES = Dimension("dim_employees", "employee", _EMPLOYEE_COLUMNS, "employees_gold_processed_at", _employees)
+ORDERS = Dimension("dim_orders", "order", _ORDER_COLUMNS, "order_gold_processed_at", _orders, _with_line_ids)
+PRODUCTS = Dimension("dim_products", "product", _PRODUCT_COLUMNS, "products_gold_processed_at", _products)
+STORES = Dimension("dim_stores", "store", ["store_id", *wide.STORE.published], "stores_gold_processed_at", _stores)
 DIMENSIONS = {dimension.name: dimension for dimension in (CUSTOMERS, EMPLOYEES, ORDERS, PRODUCTS, STORES)}

@@ -7,13 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import END_OF_TIME, as_text
+from tillhouse.functions.clock import END_OF_TIME, as_text, day_of
 from tillhouse.operators import wide as wide_tables
-from tillhouse.operators.columns import stamp
+from tillhouse.operators.columns import stack
 from tillhouse.operators.history import History
-from tillhouse.operators.incremental import STAMP
-from tillhouse.plans.dataset import JULY, RUNS, Dataset, PerSource, Run, scratch_warehouse
-from tillhouse.plans.gold import bridge, checks, dimensions, facts, wide
+from tillhouse.plans.dataset import JULY, JUNE, RUNS, Dataset, PerSource, Run, scratch_warehouse
+from tillhouse.plans.gold import bridge, checks, dimensions, facts, star, wide
 from tillhouse.plans.retail import BUSINESS, GOLD, SOURCES, UPDATED_AT, Tables, feed
 from tillhouse.plans.silver import layer
 from tillhouse.plans.silver.deletes import is_live
@@ -26,9 +25,7 @@ log = logging.getLogger(__name__)
 
 
 def _silver(spark: SparkSession, data_dir: str, run: Run = JULY) -> Tables:
-    """The current rows that a run sees, stamped as if that run had built silver from scratch."""
-    current = Dataset(spark, data_dir).current_at(run)
-    return PerSource(lambda name: stamp(current[name], STAMP, run.at))
+    return Dataset(spark, data_dir).silver_at(run)
 
 
 def _gold_table(spark: SparkSession, name: str) -> Table:
@@ -46,6 +43,11 @@ def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_tables.wide_table(wide.LINE_DETAILS, Dataset(spark, data_dir).current)
 
 
+def wide_table_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order beside its store's active staff who were already hired; an order without any stays, once."""
+    return wide_tables.wide_table(wide.STAFF_ON_DUTY, Dataset(spark, data_dir).current)
+
+
 def check_obt_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide-table rows that lack any of the six keys. Their number is logged as a warning."""
     lacking = stage(wide.rows_lacking_keys(facts.from_silver(Dataset(spark, data_dir).current)))
@@ -149,6 +151,23 @@ def _with_end_as_text(history: DataFrame) -> DataFrame:
     return history.withColumn("valid_to", as_text("valid_to"))
 
 
+def gold_from_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of the five histories when gold follows the stored wide table, which the June run leaves stale."""
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
+    for run in RUNS:
+        layer.advance(warehouse, data.changes_at(run), run.at, layer.BY_ARRIVAL)
+        if run != JUNE:
+            warehouse.table(BUSINESS, wide.NAME).replace(wide.business_table(layer.read(warehouse), run.at))
+        star.advance(warehouse, run.at)
+
+    def versions(dimension: dimensions.Dimension) -> DataFrame:
+        history = _with_end_as_text(warehouse.table(GOLD, dimension.name).read())
+        key, opened_on = F.col(dimension.key).alias("key_value"), day_of(dimension.stamp_column).alias("opened_on")
+        return history.groupBy(key, "valid_from", "valid_to", opened_on).agg(F.count("*").alias("row_count"))
+
+    return stack("table_name", {name: versions(dimension) for name, dimension in dimensions.DIMENSIONS.items()})
+
+
 def scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the order lines after a snapshot on each run; open versions end in null."""
     return _snapshots(spark, data_dir, "order_items", open_end=None)
@@ -205,8 +224,7 @@ def fact_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     table = warehouse.table(GOLD, facts.LINE_FACT)
     for run in RUNS:
         layer.advance(warehouse, data.changes_at(run), run.at, layer.BY_ARRIVAL, names)
-        orders, lines = (layer.table(warehouse, name).read() for name in names)
-        facts.refresh_line_fact(table, orders, lines, run.day)
+        facts.refresh_line_fact(table, *(layer.table(warehouse, name) for name in names), run.day)
     return table.read()
 
 
