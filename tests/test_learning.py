@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import random
+from collections import Counter
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -15,6 +17,7 @@ from tillhouse.functions.clock import moment
 from tillhouse.learning import queries
 from tillhouse.learning.recommendations import recommend
 from tillhouse.learning.segments import segments
+from tillhouse.plans.dataset import JUNE, MAY
 
 PURCHASES = """
     WITH bought AS (
@@ -94,6 +97,13 @@ def test_the_forecast_beats_the_last_four_weeks(spark, trading_data):
 
 def test_segments_are_tighter_than_fifths_by_spend(spark, trading_data):
     buyers = queries.customer_segments(spark, trading_data).orderBy("spend", "customer_id").toPandas()
+    measures = """
+        SELECT customer_id, max(max(order_timestamp::DATE)) OVER () - max(order_timestamp::DATE) AS recency_days,
+               count(*) AS order_count, coalesce(sum(total_amount), 0) AS spend
+        FROM current_orders WHERE customer_id NOTNULL AND order_timestamp NOTNULL
+        GROUP BY customer_id ORDER BY spend, customer_id
+    """
+    pd.testing.assert_frame_equal(buyers.drop(columns="segment"), ask(trading_data, measures), check_dtype=False)
     points = np.log1p(buyers[["recency_days", "order_count", "spend"]].astype(float).clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
 
@@ -114,6 +124,12 @@ def test_buyers_who_are_all_alike_share_one_segment(spark):
 
 def test_categories_beat_the_commonest_one(spark, trading_data):
     products = queries.product_category_fill(spark, trading_data).toPandas()
+    untaught = """
+        SELECT product_id, nullif(lower(trim(category)), '') AS known_category FROM current_products
+        WHERE known_category IS NULL OR NOT coalesce(created_timestamp < DATE '2026-01-01', false) ORDER BY product_id
+    """
+    returned = products.sort_values("product_id", ignore_index=True).drop(columns="predicted_category")
+    pd.testing.assert_frame_equal(returned, ask(trading_data, untaught))
     labelled = products.dropna(subset="known_category")
     errors = (labelled.predicted_category != labelled.known_category).sum()
     assert products.predicted_category.notna().all()
@@ -147,25 +163,50 @@ def test_a_customer_who_owns_nearly_everything_gets_exactly_what_is_left(spark):
     assert_rows(suggested.drop("rank_no"), expected)
 
 
-@pytest.fixture(scope="module")
-def two_futures(spark, tmp_path_factory):
-    """Two datasets with the same past. In the second, all orders since June are one buyer's, and cancelled."""
-    tables = made_up.trading_tables()
-    first = made_up.write_dataset(tmp_path_factory.mktemp("future"), tables)
-    for order in tables["bronze_orders"]:
-        if order["order_timestamp"] and order["order_timestamp"] >= datetime(2026, 6, 1):
-            order.update(customer_id=100, order_status="Cancelled", order_timestamp=datetime(2026, 6, 2))
-    return first, made_up.write_dataset(tmp_path_factory.mktemp("future"), tables)
+def test_a_niche_product_far_down_the_chart_reaches_those_with_its_taste(spark):
+    rng = random.Random(3)
+    bought = [(customer, product) for customer in range(1500) for product in rng.sample(range(300), 6)]
+    bought += [(customer, 900 + product) for customer in range(16) for product in range(4) if product != customer % 4]
+    sold = spark.createDataFrame(bought, "customer_id bigint, product_id bigint")
+    chart = Counter(product for _, product in bought).most_common()
+    assert all(product >= 900 for product, _ in chart[-4:])
+    suggested = recommend(sold.withColumn("order_timestamp", moment(day(1))), day(2).date())
+    niche = suggested.where("customer_id < 16 AND product_id >= 900").drop("rank_no")
+    assert_rows(niche, [(customer, 900 + customer % 4) for customer in range(16)])
+
+
+def test_a_bulk_order_and_a_return_count_in_full(spark, tmp_path):
+    weekly = [*[1] * 200, 10_000, -200]
+    sales = [(JUNE.at - timedelta(weeks=week), units) for week in range(1, 9) for units in weekly]
+    rows = [
+        {"order_timestamp": at, "quantity": units, "store_id": 1, "load_date": JUNE.day}
+        | dict.fromkeys(["order_id", "order_item_id", "change_id"], number)
+        for number, (at, units) in enumerate(sales)
+    ]
+    folder = made_up.write_dataset(tmp_path, {"bronze_orders": rows, "bronze_order_items": rows})
+    assert list(queries.demand_forecast(spark, folder).toPandas().forecast_units) == pytest.approx([sum(weekly)] * 4)
+
+
+OTHER_ORDERS = {"customer_id": 100, "store_id": 1, "total_amount": 1, "order_timestamp": datetime(2026, 6, 2)}
 
 
 @pytest.mark.parametrize(
-    ("query", "outcome"),
+    ("query", "outcome", "cutoff", "other_future"),
     [
-        (queries.demand_forecast, "actual_units"),
-        (queries.customer_return_model, "ordered_again"),
-        (queries.product_recommendations, ""),
+        (queries.demand_forecast, "actual_units", JUNE.day, OTHER_ORDERS),
+        (queries.customer_return_model, "ordered_again", MAY.day, OTHER_ORDERS),
+        (queries.product_recommendations, "", MAY.day, OTHER_ORDERS),
+        (queries.order_cancellation_model, "cancelled", MAY.day, {"order_status": "Cancelled"}),
+        (queries.product_category_fill, "known_category", queries.CATALOGUE_CUTOFF, {"category": "Toys"}),
     ],
 )
-def test_the_future_changes_no_prediction(spark, two_futures, query, outcome):
-    predictions = [query(spark, folder).drop(outcome) for folder in two_futures]
+def test_nothing_from_the_cutoff_on_changes_a_prediction(spark, tmp_path, query, outcome, cutoff, other_future):
+    tables = made_up.trading_tables()
+    folders = [made_up.write_dataset(tmp_path / "one", tables)]
+    name, time = ("products", "created_timestamp") if "category" in other_future else ("orders", "order_timestamp")
+    for row in tables[f"bronze_{name}"]:
+        if row[time] and row[time].date() >= cutoff:
+            row.update(other_future)
+    folders.append(made_up.write_dataset(tmp_path / "other", tables))
+    predictions = [query(spark, folder).drop(outcome) for folder in folders]
     pd.testing.assert_frame_equal(*(rows.orderBy(rows.columns).toPandas() for rows in predictions))

@@ -2,12 +2,14 @@
 
 One series is too noisy to show a level or a trend, but the chain's total is not, and a series'
 share of it changes slowly. So the forecast is the chain's recent weekly volume times the series'
-share over a longer past. How long is learnt, by trying each length on the last known weeks.
+share over a longer past. Several lengths are tried on the last known weeks, and their forecasts
+are combined in inverse proportion to their squared errors (Bates and Granger, 1969).
 """
 
 from __future__ import annotations
 
 from datetime import date
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,51 +24,42 @@ from tillhouse.sources.scratch import stage
 LEVEL_WEEKS = 4
 SHARE_WEEKS = (4, 8, 13, 26, 52)
 
-# A bulk order doesn't recur. In learning, an order counts for at most the units that lie this
-# many standard deviations above the usual, on a log scale.
-BULK_DEVIATIONS = 4
-
 _SERIES = ["store_id", "category"]
 
 
 def forecast(silver: Tables, first_week: date, weeks: int = 4) -> DataFrame:
     """Forecast `weeks` weeks from the day `first_week` for every series that sold before, beside the actuals."""
-    per_order = stage(
+    sales = (
         lookup(sold_lines(silver), silver["products"].select("product_id", "category"), "product_id")
         .dropna(subset=["store_id", "order_timestamp"])
         .withColumn("week", F.floor(F.datediff(day_of("order_timestamp"), F.lit(first_week)) / 7))
-        .groupBy(*_SERIES, "week", "order_id")
-        .agg(total("quantity").alias("units"))
     )
-    size = F.log1p(F.greatest("units", F.lit(0)))
-    bulk = per_order.where("week < 0").agg(F.ceil(F.expm1(F.avg(size) + BULK_DEVIATIONS * F.stddev_pop(size))))
-    ordinary = per_order.withColumn("ordinary", F.greatest(F.least("units", bulk.scalar()), F.lit(0)))
 
-    def during(column: str, start: int, end: int) -> Column:
-        return F.expr(f"coalesce(sum({column}) FILTER (WHERE week >= {start} AND week < {end}), 0)")
+    def units(start: int, end: int) -> Column:
+        return F.expr(f"coalesce(sum(quantity) FILTER (WHERE week >= {start} AND week < {end}), 0)")
 
     def pasts(end: int) -> Column:
-        return F.array(*(during("ordinary", end - length, end) for length in SHARE_WEEKS))
+        return F.array(*(units(end - length, end) for length in SHARE_WEEKS))
 
     series = stage(
-        ordinary.groupBy(*_SERIES)
+        sales.groupBy(*_SERIES)
         .agg(
             F.min("week").alias("first_sale"),
             pasts(0).alias("past"),
             pasts(-weeks).alias("trial_past"),
-            (during("ordinary", -weeks, 0) / weeks).alias("trial_truth"),
-            F.array(*(during("units", week, week + 1) for week in range(weeks))).alias("actuals"),
+            (units(-weeks, 0) / weeks).alias("trial_truth"),
+            F.array(*(units(week, week + 1) for week in range(weeks))).alias("actuals"),
         )
         .where("first_sale < 0")
     )
     squared_errors = ((trial - F.col("trial_truth")) ** 2 for trial in _candidates(series, "trial_past"))
-    errors = list(series.agg(*map(total, squared_errors)).first())
-    best = _candidates(series, "past")[errors.index(min(errors))]
+    merits = [1 / (error + 1e-9) for error in series.agg(*map(total, squared_errors)).first()]
+    combined = sum(map(mul, merits, _candidates(series, "past"))) / sum(merits)
     return series.select("*", F.posexplode("actuals").alias("ahead", "actual_units")).select(
         *_SERIES,
         F.date_add(F.lit(first_week), 7 * F.col("ahead")).alias("week_start"),
         "actual_units",
-        best.alias("forecast_units"),
+        combined.alias("forecast_units"),
     )
 
 
@@ -75,4 +68,6 @@ def _candidates(series: DataFrame, past: str) -> list[Column]:
     own = [F.col(past)[i] for i in range(len(SHARE_WEEKS))]
     chain = series.agg(*map(total, own)).first()
     level = chain[SHARE_WEEKS.index(LEVEL_WEEKS)] / LEVEL_WEEKS
-    return [units * (level / whole if whole else 0.0) for units, whole in zip(own, chain, strict=True)]
+    forecasts = (units * (level / whole if whole > 0 else 0.0) for units, whole in zip(own, chain, strict=True))
+    # Returns can outweigh a series' sales, but nothing less than none can be planned.
+    return [F.greatest(units, F.lit(0.0)) for units in forecasts]
