@@ -1,14 +1,21 @@
-"""Account clusters and lookalikes against comparing everyone with everyone. All people here are made up."""
+"""Clusters and lookalikes against comparing all pairs of accounts, and erasure. All people here are made up."""
 
 from __future__ import annotations
 
 import random
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
+import pytest
+
+from tests import made_up
 from tests.comparison import ask
-from tests.support import assert_rows
-from tillhouse.identity import accounts
+from tests.support import Stop, assert_rows, day, stopping
+from tillhouse.identity import accounts, erasure, queries
 from tillhouse.operators.components import components
+from tillhouse.sources.scratch import shared_folder
 
 SCHEMA = "customer_id bigint, first_name string, last_name string, city string, country string, email string"
 
@@ -43,7 +50,16 @@ def test_lookalikes_forgive_a_slip_but_not_another_place(spark):
         (9, "", "?", "Lyon", "FR", None),
     ]
     found = lookalikes(customers(spark, rows))
-    assert_rows(found.select("customer_id", "matched_customer_id", "edits"), [(1, 2, 0), (2, 1, 0), (3, 1, 1)])
+    assert_rows(found.select("customer_id", "person_id"), [(1, 1), (2, 1), (3, 1)])
+
+
+def test_two_pairs_of_accounts_with_alike_names_are_one_person(spark):
+    note = "pasted note " * 500
+    names = ["Marchbanks", "Marchbanks", "Marchbnks", "Marchbnks", f"{note}a", f"{note[1:]}a", f"{note}other"]
+    rows = [(number, "Zoe", name, "Lyon", "FR", None) for number, name in enumerate(names)]
+    found = lookalikes(customers(spark, rows))
+    expected = [*((number, 0, 4) for number in range(4)), (4, 4, 2), (5, 4, 2)]
+    assert_rows(found.select("customer_id", "person_id", "account_count"), expected)
 
 
 def test_an_account_that_has_moved_is_found_by_its_old_city_but_never_matches_itself(spark):
@@ -52,7 +68,7 @@ def test_an_account_that_has_moved_is_found_by_its_old_city_but_never_matches_it
 
     now = [account(1, "Oakenshaw", "Nice"), account(2, "Oakenshaw", "Lyon"), account(3, "Featherstone", "Lyon")]
     found = lookalikes(customers(spark, now), [account(1, "Oakenshaw", "Lyon"), account(3, "Fetherstone", "Lyon")])
-    assert_rows(found.select("customer_id", "matched_customer_id", "city"), [(1, 2, "lyon"), (2, 1, "lyon")])
+    assert_rows(found.select("customer_id", "person_id"), [(1, 1), (2, 1)])
 
 
 def test_lookalikes_match_a_comparison_of_all_pairs(spark, empty_data):
@@ -82,13 +98,44 @@ def test_lookalikes_match_a_comparison_of_all_pairs(spark, empty_data):
         )
         SELECT a.customer_id, b.customer_id AS partner
         FROM named a JOIN named b USING (city)
-        WHERE a.customer_id <> b.customer_id AND coalesce(a.email <> b.email, true)
+        WHERE a.customer_id <> b.customer_id
           AND coalesce(a.country = b.country, true) AND list_has_any(a.shortened, b.shortened)
           AND levenshtein(a.name, b.name) / greatest(length(a.name), length(b.name)) <= 0.15
-        QUALIFY row_number() OVER (
-            PARTITION BY a.customer_id
-            ORDER BY levenshtein(a.name, b.name) / greatest(length(a.name), length(b.name)), b.customer_id) = 1
     """
-    expected = ask(empty_data, all_pairs, people=people.toArrow()).values.tolist()
+    pairs, person = ask(empty_data, all_pairs, people=people.toArrow()).values.tolist(), list(range(len(rows)))
+    while any(person[one] > person[other] for one, other in pairs):
+        for one, other in pairs:
+            person[one] = min(person[one], person[other])
+    contacts = [{row[5] or row[0] for row in rows if person[row[0]] == first} for first in person]
+    expected = [(number, first) for number, first in enumerate(person) if len(contacts[number]) > 1]
     assert len(expected) > 30
-    assert_rows(lookalikes(people).select("customer_id", "matched_customer_id"), expected)
+    assert_rows(lookalikes(people).select("customer_id", "person_id"), expected)
+
+
+def test_a_stopped_erasure_is_finished_by_the_next_and_a_third_writes_nothing(spark, warehouse):
+    rows = [(1, "Ada", "", "Lyon", "FR", "ada@example.test"), (2, "Bo", *[None] * 4), (None, "Cy", *[None] * 4)]
+    tables = [warehouse.table("layer", name) for name in ("first", "second")]
+    for table in [*tables, tables[0]]:
+        table.append(customers(spark, rows), "reached")
+    keys = spark.createDataFrame([(1,), (1,), (None,)], "customer_id bigint")
+    with stopping(after=1), pytest.raises(Stop):
+        erasure.erase(tables, keys)
+
+    superseded = erasure.erase(tables, keys)
+    assert len(superseded) == 4 and erasure.erase(tables, keys) == superseded
+    for table, copies in zip(tables, (2, 1)):
+        assert table.position() == "reached"
+        assert_rows(table.read().drop("phone"), [(1, None, None, "Lyon", "FR", None), *rows[1:]] * copies)
+
+
+def test_no_stored_file_holds_an_erased_name(spark, tmp_path):
+    def change(number, **values):
+        return {"customer_id": 1, "change_id": number, "load_date": day(number).date(), **values}
+
+    states = [change(n, updated_timestamp=day(n), first_name="Zebedee", is_active=" n") for n in (100, 140, 170)]
+    folder = made_up.write_dataset(tmp_path, {"bronze_customers": states, "bronze_orders": [change(1, order_id=1)]})
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(scratch.iterdir())
+    assert_rows(queries.customer_erasure(spark, folder).groupBy().sum("values_before", "values_after"), [(8, 0)])
+    written = [file for made in set(scratch.iterdir()) - earlier for file in made.rglob("*.parquet")]
+    assert written and not any("Zebedee" in str(pq.read_table(file).to_pylist()) for file in written)

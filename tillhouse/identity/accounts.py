@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import digits, folded, letters
 from tillhouse.operators.components import components, linked_by_value
-from tillhouse.operators.joins import join_evenly, lookup, matched
+from tillhouse.operators.joins import lookup, matched
 from tillhouse.sources.scratch import stage
 
 _PROFILE = ["name", "city", "country"]
 
+# Names are indexed by this many of their first letters, and then compared whole.
+INDEXED_LETTERS = 48
+
 
 def clusters(customers: DataFrame) -> DataFrame:
     """Each customer's cluster: everyone whom a chain of shared emails or phones reaches."""
@@ -30,69 +33,65 @@ def clusters(customers: DataFrame) -> DataFrame:
 
 
 def lookalikes(states: DataFrame, linked: DataFrame, min_similarity: float = 0.85) -> DataFrame:
-    """For each account, the most similar one in the same city to which no email or phone links it.
+    """The accounts that look like one person by name and city, although no email or phone links them all.
 
     `states` has every name and place that the accounts have had, since people who move tend to
-    update just one of theirs. `linked` is the result of `clusters`.
+    update just one of theirs. `linked` is the result of `clusters`. Each such account gets a row
+    with its `cluster_id`, its `person_id` (the smallest account that a chain of alike ones reaches)
+    and that person's `account_count`.
 
     Names are compared without case, accents and punctuation. Two are alike if they are equal or
     one slip apart (a letter dropped, added, replaced or moved), and their similarity, which is 1
-    minus edits per letter, is high enough. Countries must not contradict each other.
+    minus edits per letter, is high enough. Their countries must not contradict each other.
 
     Accounts are never compared pairwise. Those with the same name and place are one profile, and
-    two profiles meet only if dropping at most one letter from each makes their names equal.
+    two profiles meet only if dropping at most one letter from each makes their names begin alike.
     """
     described = states.select(
         "customer_id",
         F.concat(letters("first_name"), F.lit(" "), letters("last_name")).alias("name"),
         letters("city").alias("city"),
         letters("country").alias("country"),
-    ).dropna(subset=["name", "city"])
-    accounts = stage(matched(described.distinct(), linked.select("customer_id", "cluster_id"), "customer_id"))
-
-    alike = _alike_profiles(stage(_delegates(accounts)), min_similarity)
-    match = ["matched_customer_id", "name", "matched_name", "city"]
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("similarity"), *match)
-    return (
-        join_evenly(accounts, alike, _PROFILE, "inner", nulls_match=True)
-        .where("cluster_id <> matched_cluster_id")
-        .withColumn("place", F.row_number().over(best_first))
-        .where("place = 1")
-        .select("customer_id", *match, "edits", "similarity")
     )
+    accounts = stage(described.dropna(subset=["customer_id", "name", "city"]).distinct())
+    profiles = stage(accounts.groupBy(*_PROFILE).agg(F.min("customer_id").alias("first_account")))
 
-
-def _delegates(accounts: DataFrame) -> DataFrame:
-    """Per profile the first accounts of its first two clusters: one is always outside any given cluster."""
-    firsts = accounts.groupBy(*_PROFILE, "cluster_id").agg(F.min("customer_id").alias("customer_id"))
-    turn = F.row_number().over(Window.partitionBy(*_PROFILE).orderBy("customer_id"))
-    return firsts.withColumns({"turn": turn, "profile_id": F.xxhash64(*_PROFILE)}).where("turn <= 2")
+    same = linked_by_value(accounts.withColumn("profile", F.struct(*_PROFILE)), "customer_id", "profile")
+    others = components(same.unionByName(_alike_profiles(profiles, min_similarity)))
+    members = others.union(others.select("root", "root").distinct()).toDF("customer_id", "person_id")
+    members = stage(members.join(linked.select("customer_id", "cluster_id"), "customer_id"))
+    unlinked = (F.min("cluster_id") < F.max("cluster_id")).alias("unlinked")
+    people = members.groupBy("person_id").agg(F.count("*").alias("account_count"), unlinked).where("unlinked")
+    return matched(members, people, "person_id").drop("unlinked")
 
 
-def _alike_profiles(delegates: DataFrame, min_similarity: float) -> DataFrame:
-    """Each profile with the delegates of all similar ones, its own included."""
-    profiles = delegates.where("turn = 1").select("profile_id", *_PROFILE)
+def _alike_profiles(profiles: DataFrame, min_similarity: float) -> DataFrame:
+    """Edges between the first accounts of similar profiles."""
+    profiles = profiles.withColumn("profile_id", F.xxhash64(*_PROFILE))
 
     # Position 0 keeps the name whole. A name too short to bear a slip needs no other spellings.
-    last = F.when(1 - 1 / (F.length("name") + 1) >= min_similarity, F.length("name")).otherwise(0)
+    last = F.when(1 - 1 / (F.length("name") + 1) >= min_similarity, F.length("start")).otherwise(0)
+    shortened = f"left(left(start, at - 1) || substr(start, at + 1), {INDEXED_LETTERS})"
     spellings = (
-        profiles.withColumn("at", F.explode(F.sequence(F.lit(0), last)))
-        .selectExpr("profile_id", "xxhash64(city, left(name, at - 1) || substr(name, at + 1)) AS spelling")
+        profiles.withColumn("start", F.left("name", F.lit(INDEXED_LETTERS + 1)))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), last)))
+        .selectExpr("profile_id", f"xxhash64(city, {shortened}) AS spelling")
         .distinct()
     )
     neighbours = (
-        spellings.join(spellings.withColumnRenamed("profile_id", "matched_profile_id"), "spelling")
-        .where("profile_id <> matched_profile_id")
-        .select("profile_id", "matched_profile_id")
+        spellings.join(spellings.withColumnRenamed("profile_id", "other_profile_id"), "spelling")
+        .where("profile_id < other_profile_id")
+        .select("profile_id", "other_profile_id")
         .distinct()
-        .union(profiles.select("profile_id", "profile_id"))
     )
-    others = delegates.toDF(*(f"matched_{name}" for name in delegates.columns))
+    edits = "IF(name = other_name, 0, levenshtein(name, other_name, 2))"
     return (
         neighbours.join(profiles, "profile_id")
-        .join(others, "matched_profile_id")
-        .where("city = matched_city AND coalesce(country = matched_country, true)")
-        .withColumn("edits", F.expr("IF(name = matched_name, 0, levenshtein(name, matched_name, 2))"))
-        .withColumn("similarity", F.expr("1 - edits / greatest(length(name), length(matched_name))"))
-        .where(F.col("similarity").between(min_similarity, 1))
+        .join(profiles.toDF(*(f"other_{name}" for name in profiles.columns)), "other_profile_id")
+        .where("city = other_city AND coalesce(country = other_country, true)")
+        .where(F.expr(f"1 - {edits} / greatest(length(name), length(other_name))").between(min_similarity, 1))
+        .selectExpr(
+            "greatest(first_account, other_first_account) AS high", "least(first_account, other_first_account) AS low"
+        )
+        .where("high > low")
     )

@@ -3,9 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.identity import accounts
-from tillhouse.plans.dataset import Dataset
+from tillhouse.identity import accounts, erasure
+from tillhouse.operators.columns import stack
+from tillhouse.plans.dataset import JULY, RUNS, Dataset
+from tillhouse.plans.gold import dimensions, wide
+from tillhouse.plans.retail import BRONZE, BUSINESS, GOLD
+from tillhouse.plans.silver import layer
+from tillhouse.plans.silver.deletes import is_live
+from tillhouse.sources.scratch import scratch_folder, stage
+from tillhouse.sources.warehouse import Warehouse
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +22,42 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that look like another of the same person by name and place alone, with their best match."""
+    """The accounts that look like another of the same person by name and place alone, with that person's id."""
     data = Dataset(spark, data_dir)
     return accounts.lookalikes(data.changes["customers"], accounts.clusters(data.current["customers"]))
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase closed accounts from four stored layers, and count each customer's personal values before and after."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark)
+    warehouse = _customer_layers(data, Warehouse(spark, folder.path))
+    closed = stage(data.current["customers"].where(~is_live()).select("customer_id", F.lit(True).alias("erased")))
+
+    before = stage(_personal_counts(warehouse, "values_before").drop("row_count"))
+    for superseded in erasure.erase(warehouse.tables().values(), closed):
+        folder.remove_part(superseded)
+    return (
+        _personal_counts(warehouse, "values_after")
+        .join(before, ["table_name", "customer_id"])
+        .join(closed, "customer_id", "left")
+        .fillna({"erased": False})
+        .select("table_name", "customer_id", "erased", "row_count", "values_before", "values_after")
+    )
+
+
+def _customer_layers(data: Dataset, warehouse: Warehouse) -> Warehouse:
+    """Store the customers' feed, silver table and history, and the wide table, as the runs leave them."""
+    warehouse.table(BRONZE, "bronze_customers").replace(data.changes["customers"])
+    for run in RUNS:
+        layer.advance(warehouse, data.changes_at(run), run.at, names=["customers"])
+        dimensions.CUSTOMERS.advance(warehouse.table(GOLD, dimensions.CUSTOMERS.name), data.silver_at(run), run.at)
+    warehouse.table(BUSINESS, wide.NAME).replace(wide.business_table(data.silver_at(JULY), JULY.at))
+    return warehouse
+
+
+def _personal_counts(warehouse: Warehouse, values: str) -> DataFrame:
+    def counts(rows: DataFrame) -> DataFrame:
+        customers = rows.where(F.isnotnull("customer_id")).groupBy("customer_id")
+        return customers.agg(F.count("*").alias("row_count"), F.sum(erasure.personal_values(rows)).alias(values))
+
+    return stack("table_name", {name: counts(table.read()) for (_, name), table in warehouse.tables().items()})
