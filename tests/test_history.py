@@ -6,9 +6,12 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_rows, day
+from tests.support import Stop, assert_rows, day, stopping
 from tillhouse.functions.clock import END_OF_TIME
+from tillhouse.operators.changes import ChangeFeed
+from tillhouse.operators.evolution import merge_with_history
 from tillhouse.operators.history import History
+from tillhouse.operators.quality import CheckFailedError
 
 SCHEMA = "key string, time timestamp_ntz, note string"
 
@@ -64,3 +67,25 @@ def test_each_kind_of_fault_is_counted(spark):
         ("overlapping", 3, 1, 0, 0, 2),
     ]
     assert_rows(History(("key",), "time").faults(versions, "number"), expected)
+
+
+def test_columns_may_come_and_go_but_not_change_their_type(spark, warehouse):
+    current, versions = warehouse.table("silver", "rows"), warehouse.table("gold", "rows")
+    feed, history = ChangeFeed(("key",), "time", "time"), History(("key",), "time")
+
+    def merge(columns, *rows):
+        batch = spark.createDataFrame(rows, f"key int, time int, {columns}")
+        return merge_with_history(current, versions, batch, feed, history)
+
+    assert merge("old string", (1, 1, "a"), (2, 1, "b")) == ([], [])
+    assert merge("old string, new string", (1, 1, "a", "unseen")) == (["new"], [])
+    with stopping(after=1), pytest.raises(Stop):
+        merge("new string", (2, 2, "c"))
+    assert_rows(versions.read(), [(1, 1, "a", 1, None), (2, 1, "b", 1, None)])
+
+    assert merge("new string", (2, 2, "c")) == ([], ["old"])
+    assert_rows(current.read(), [(1, 1, "a", None), (2, 2, None, "c")])
+    expected = [(1, "a", None, None), (2, "b", None, 2), (2, None, "c", None)]
+    assert_rows(versions.read().select("key", "old", "new", "valid_to"), expected)
+    with pytest.raises(CheckFailedError, match="old no longer has the type"):
+        merge("old int", (3, 3, 0))
