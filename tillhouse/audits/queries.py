@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.audits import consistency, feeds
+from tillhouse.audits import consistency, exports, feeds
 from tillhouse.audits.rules import LOAD_RULES, ROW_RULES
 from tillhouse.operators import quality, sketches
 from tillhouse.operators.columns import stack, union_all, with_any_null
@@ -104,6 +104,12 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.restatements(data.current_at(JUNE)["orders"], data.current["orders"])
 
 
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that are missing or differ between each full CSV export and what bronze knew that day."""
+    data = Dataset(spark, data_dir)
+    return exports.reconcile(data.archive(), data.changes)
+
+
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's rows per day, with missed, thin and swollen loads marked."""
     return feeds.volume_anomalies(Dataset(spark, data_dir).changes)
