@@ -10,6 +10,8 @@ import pytest
 from tests import made_up
 from tests.support import Stop, assert_rows, day, land, stopping
 from tillhouse import cli
+from tillhouse.plans.daily.job import TABLES
+from tillhouse.plans.daily.queries import csv_to_gold
 from tillhouse.plans.retail import SOURCES
 
 RECORDS = {
@@ -45,7 +47,7 @@ def test_a_delivery_that_lacks_tables_creates_nothing(run, warehouse, delivery,
     for name in ("stores", "orders"):
         (delivery / f"{name}.csv").unlink()
     assert run("load", "--input", delivery) == 1
-    assert capsys.readouterr().out.count("missing") == 2
+    assert capsys.readouterr().out.count(": missing") == 2
     assert not warehouse.tables()
 
 
@@ -57,6 +59,60 @@ def test_a_bad_or_empty_table_fails_the_load(run, warehouse, delivery):
     assert [warehouse.table("raw", name).read().count() for name in ("orders", "stores")] == [2, 0]
 
 
+def test_a_refused_load_names_the_file_column_reason_and_value(spark, run, delivery, tmp_path, capsys):
+    (delivery / "products").mkdir()
+    (delivery / "products" / "new + old.csv").write_text("header\n2,Jam,Pantry,Leaf,1.5O,,,Y\n" + "3,short\n" * 2)
+    assert run("load", "--input", delivery) == 1
+    assert "1.5O" in capsys.readouterr().out
+
+    assert run("load", "--input", delivery, "--report", tmp_path / "report") == 1
+    expected = [
+        ("products", "new + old.csv", "price", "bad_decimal", "1.5O", 1),
+        ("products", "new + old.csv", "*", "malformed", "3,short", 2),
+        ("products", None, None, "empty", None, 0),
+    ]
+    assert_rows(spark.read.parquet(str(tmp_path / "report")), expected)
+
+
+def test_one_command_takes_an_export_to_gold_and_another_erases_a_customer(run, warehouse, delivery, tmp_path, capsys):
+    def contents():
+        return {name: table.read().toArrow() for name, table in warehouse.tables().items()}
+
+    assert run("load-to-gold", "--input", delivery, "--date", "2026-01-01") == 0
+    built = editions(warehouse)
+    assert run("load-to-gold", "--input", delivery, "--date", "2026-01-01") == 0
+    assert run("gold", "--date", "2026-01-02") == 0
+    assert all(editions(warehouse)[name] == built[name] for name in TABLES)
+
+    before = contents()
+    made_up.write_table(tmp_path / "gone.parquet", [{"customer_id": 1}], "customer_id bigint")
+    assert run("erase", "--customers", tmp_path / "gone.parquet") == 0
+    assert f"{warehouse.root}/gold/dim_customers/00000001" in capsys.readouterr().out.splitlines()
+    after = contents()
+    assert {name: len(rows) for name, rows in after.items()} == {name: len(rows) for name, rows in before.items()}
+    assert "Oakenshaw" in str(before) and "Oakenshaw" not in str(after) and "Wren" in str(after)
+
+
+def test_three_exports_reach_gold_with_their_news_only(spark, tmp_path):
+    def export(number, **others):
+        sound = {name: [f"{record},,{day(1)},Y" for record in records] for name, records in RECORDS.items()}
+        return {(day(number).date(), name, "all.csv"): [*sound[name], *others.get(name, [])] for name in RECORDS}
+
+    news = {
+        "products": [f"1,Tea,Pantry,Leaf,3,,{day(2)},Y", f"2,Free,Pantry,Leaf,0,,{day(2)},Y"],
+        "order_items": [f"2,2,1,1,3,3,,{day(2)},Y", f"3,2,1,1,9,9,,{day(1)},Y", f",2,1,1,9,9,,{day(2)},Y"],
+        "stores": [f"1,Renamed,,,,,{day(2)},Y", "damaged"],
+    }
+    files = {(day(1).date(), "orders", "alone.csv"): [], **export(2), **export(3, **news)}
+    report = csv_to_gold(spark, made_up.write_dataset(tmp_path, {"csv_records": made_up.archive_of(files)})).collect()
+    held = {(row.run_date.day, row.table_name): row[2:] for row in report}
+    assert len(held) == 3 * len(TABLES) and all(held[1, name][0] == 0 for name in TABLES)
+    assert [held[number, "fact_orders"] for number in (1, 2, 3)] == [(0, 0, 0, 0), (4, 2, 0, 10), (4, 2, 0, 16)]
+    assert [held[number, "order_items_tech"] for number in (2, 3)] == [(1, 1, 0, 5), (2, 2, 0, 8)]
+    assert [held[number, "dim_products"] for number in (2, 3)] == [(2, 1, 0, None), (3, 1, 1, None)]
+    assert held[3, "products_tech"] == held[3, "dim_stores"] == (1, 1, 0, None)
+
+
 def test_from_files_to_gold_and_through_a_bad_day(run, warehouse, landing, delivery, tmp_path, capsys):
     def on(number, command, *options):
         return run(command, "--landing", landing.root, "--date", date(2026, 1, number), *options)
@@ -87,6 +143,7 @@ def test_from_files_to_gold_and_through_a_bad_day(run, warehouse, landing, deliv
     reprice(2, "3.00")
     reprice(3, "0.00")
     assert on(3, "refresh") == 1
+    assert [on(3, "refresh", "--step", step) for step in ("wide", "dimensions", "fact")] == [1, 1, 1]
     assert {name for name, edition in editions(warehouse).items() if edition != finished[name]} == {"products_tech"}
 
     assert on(3, "refresh", "--quarantine", "--full-refresh") == 0
@@ -114,8 +171,10 @@ def test_late_changes_are_taken_on_request(run, warehouse, landing, options, sto
     assert_rows(warehouse.table("silver_tech", "stores_tech").read().select("store_id"), zip(stores))
 
 
-def test_a_step_whose_input_was_never_built_fails(run, landing):
+def test_a_step_whose_input_was_never_built_fails(run, warehouse, landing):
     assert run("refresh", "--landing", landing.root, "--date", "2026-01-01", "--step", "fact") == 1
+    assert run("gold", "--date", "2026-01-01") == 1
+    assert not warehouse.tables()
 
 
 def test_a_stream_stops_when_it_has_caught_up(run, warehouse, landing):

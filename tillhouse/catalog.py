@@ -44,7 +44,9 @@ def queries() -> dict[str, Query]:
 
 def sql_for(query: Query) -> str | None:
     """A query's SQL as one self-contained statement, or None if it has none."""
-    file = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
+    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_views(file.read_text("utf-8")) if file.is_file() else None
 
 

@@ -12,10 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
+from tillhouse.identity import erasure
 from tillhouse.operators.quality import CheckFailedError
+from tillhouse.plans.daily import exports
 from tillhouse.plans.daily.job import STEPS, TABLES, DailyRefresh
-from tillhouse.plans.gold import bridge, checks, facts
+from tillhouse.plans.gold import bridge, checks, facts, star
 from tillhouse.plans.raw import bootstrap, handover
+from tillhouse.plans.retail import run_time
 from tillhouse.plans.silver import deletes, layer
 from tillhouse.session import build_session, local_session
 from tillhouse.sources.deliveries import Delivery
@@ -47,18 +50,26 @@ FOLDERS = {
     "landing": "the folder in which change files land, with one subfolder per table",
     "input": "the folder with the CSV files",
     "keys": "the Parquet files that list every order_id that the source still holds",
+    "customers": "the Parquet files that list the customer_id of everyone to erase",
     "data": "the root folder of a warehouse, or a folder with an export of the change feeds",
 }
 SHOWN_ROWS = 50
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Load a delivery of CSV files into the six raw tables."""
+    """Load a delivery of CSV files into the six raw tables, and explain a failure."""
+    warehouse, delivery = Warehouse(spark, args.warehouse), Delivery(args.input)
     job = bootstrap.recreate_from_delivery if args.recreate else bootstrap.load_delivery
-    statuses = job(Warehouse(spark, args.warehouse), Delivery(args.input))
-    for name, status in statuses.items():
-        print(f"{name}: {status}")
-    return set(statuses.values()) == {bootstrap.LOADED}
+    return _report_load(warehouse, delivery, job(warehouse, delivery), args.report, multiline=not args.recreate)
+
+
+def load_to_gold(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Load a delivery of CSV files, hand it over to bronze and refresh every layer."""
+    warehouse, delivery = Warehouse(spark, args.warehouse), Delivery(args.input)
+    statuses, job = exports.load_to_gold(warehouse, delivery, args.date)
+    loaded = _report_load(warehouse, delivery, statuses, args.report)
+    _show(job.report())
+    return loaded and not job.failed
 
 
 def hand_over(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -82,6 +93,12 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     return not job.failed
 
 
+def gold(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Bring the five histories and the fact up to the stored wide table."""
+    star.advance(Warehouse(spark, args.warehouse), run_time(args.date))
+    return True
+
+
 def summable(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild from silver the gold tables whose amounts add up: the line fact and the staff bridge."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -105,6 +122,15 @@ def sync_deletes(spark: SparkSession, args: argparse.Namespace) -> bool:
     return deletes.sync_hard_deletes(layer.table(warehouse, "orders"), layer.table(warehouse, "order_items"), live_keys)
 
 
+def erase(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Erase customers' names, emails and phones from all tables, and list the old folders that still hold them."""
+    tables = [table for table in Warehouse(spark, args.warehouse).tables().values() if erasure.concerns(table.read())]
+    for folder in erasure.erase(tables, spark.read.schema("customer_id bigint").parquet(args.customers)):
+        print(folder)
+    log.warning("change files in the landing zone and in bronze are not tables, and were left as they are")
+    return True
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a streaming job from its checkpoint."""
     job = STREAM_JOBS[args.job](Warehouse(spark, args.warehouse))
@@ -145,6 +171,17 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
 
+def _report_load(
+    warehouse: Warehouse, delivery: Delivery, statuses: dict[str, str], report: str | None, multiline: bool = True
+) -> bool:
+    for name, status in statuses.items():
+        print(f"{name}: {status}")
+    loaded = set(statuses.values()) == {bootstrap.LOADED}
+    if report or not loaded:
+        _deliver(bootstrap.explain(warehouse, delivery, statuses, multiline), report)
+    return loaded
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
@@ -173,11 +210,13 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{name}", required=True, metavar="PATH", help=FOLDERS[name])
         return options
 
-    loading = add(load, "input", "warehouse")
+    loading, chained = add(load, "input", "warehouse"), add(load_to_gold, "input", "warehouse")
+    for options in (loading, chained):
+        options.add_argument("--report", metavar="PATH", help="write all findings to this new folder, as Parquet")
     loading.add_argument("--recreate", action="store_true", help="empty all tables first, and skip the preflight")
 
     handing, daily = add(hand_over, "warehouse", "landing"), add(refresh, "warehouse", "landing")
-    for options in (handing, daily):
+    for options in (chained, handing, daily, add(gold, "warehouse")):
         options.add_argument("--date", type=date.fromisoformat, required=True, help="the day of the run, yyyy-mm-dd")
     daily.add_argument("--step", action="append", choices=STEPS, help="run only this step; may be repeated")
     daily.add_argument("--table", action="append", choices=TABLES, metavar="NAME", help="build only this table")
@@ -191,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     add(summable, "warehouse")
     add(check_gold, "warehouse")
     add(sync_deletes, "warehouse", "keys")
+    add(erase, "warehouse", "customers")
 
     streaming = add(stream, "warehouse", "landing")
     streaming.add_argument("job", choices=STREAM_JOBS)

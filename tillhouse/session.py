@@ -25,16 +25,21 @@ SKEW_SETTINGS = {
 
 # On one machine, planning outweighs the work of most jobs. These settings let all jobs and streams
 # share their compiled code, keep that of wide rows in pieces that compile quickly, spare each
-# DataFrame call a look at the Python stack, and tune the JVM for throughput.
+# DataFrame call a look at the Python stack, leave out plan texts and Parquet size statistics that
+# nothing reads, and tune the JVM for throughput.
 LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:CICompilerCount=8 -XX:ReservedCodeCacheSize=512m"
+        " -XX:MetaspaceSize=400m"
     ),
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.maxFields": "50",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.parquet.size.statistics.enabled": "false",
+    "spark.buffer.pageSize": "4m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
