@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_matches_sql, database
 from tillhouse import catalog
 
 QUERIES = catalog.queries()
 
-# Estimates and models have no exact result; other modules test their accuracy.
+# Estimates and models have no exact result, and the whole chain may break ties either way. Other modules test them.
 WITHOUT_SQL = {
     "approx_column_profile",
     "approx_distinct_customers",
     "approx_hot_keys",
     "approx_order_value_quantiles",
+    "csv_to_gold",
     "customer_fuzzy_match",
     "customer_return_model",
     "customer_segments",
@@ -28,10 +31,28 @@ WITHOUT_SQL = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes(strained):
+    """Check the plan of everything that is stored or staged in the session that takes the paths for large tables."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *args, **options):
+        if writer._df.sparkSession is strained:
+            assert_scalable(writer._df)
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", checked):
+        yield
+
+
 def verify(spark, folder, name):
     result = QUERIES[name](spark, folder)
-    plan = result._jdf.queryExecution().sparkPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
     if name in WITHOUT_SQL:
         result.collect()
     else:
@@ -61,6 +82,11 @@ def test_result(outcomes, dataset, name):
     outcomes[dataset, name].result()
 
 
+def test_a_cross_join_behind_a_stored_table_is_noticed(strained, table):
+    with pytest.raises(AssertionError):
+        table.replace(strained.range(2).crossJoin(strained.range(2).toDF("other")))
+
+
 def test_only_estimates_and_models_lack_sql():
     assert {name for name, query in QUERIES.items() if catalog.sql_for(query) is None} == WITHOUT_SQL
 
