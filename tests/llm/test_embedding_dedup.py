@@ -10,6 +10,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashes
 from tests.support import assert_rows
+from tillhouse.llm import embedding_dedup
 from tillhouse.llm.embedding_dedup import near_duplicate_vectors
 from tillhouse.llm.quantizer import Quantizer, nearest
 from tillhouse.session import small_frame
@@ -53,6 +54,26 @@ def test_crowds_and_copies_are_counted_once_however_lists_are_tiled(spark, width
     assert_rows(found, brute_force.near_duplicate_vectors(ids, vectors, 0.9))
 
 
+def test_a_third_of_all_vectors_may_be_near_copies_without_being_paired(spark, monkeypatch):
+    rng, tile_rows, tiles = np.random.default_rng(4), [], embedding_dedup._tiles
+    base = units(rng, 1800)
+    centres = np.vstack([base[:1], turned(rng, base[:1], 0.91)])
+    crowds = turned(rng, np.repeat(centres, [1100, 300], axis=0), 0.995)
+    fringe = turned(rng, np.repeat(base[:1], 100, axis=0), rng.uniform(0.85, 0.98, (100, 1)))
+    vectors = np.vstack([base, crowds, fringe, crowds[:9]])
+
+    def counting(index, tile_members):
+        tile_rows.append(tiles(index, tile_members).where("crowd > 0 AND codes IS NOT NULL").count())
+        own = tiles(index, tile_members).where("crowd > 0 AND codes IS NULL").join(index, ["vec_id", "crowd"])
+        assert own.isEmpty()
+        return tiles(index, tile_members)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counting)
+    found = near_duplicate_vectors(table(spark, enumerate(vectors.tolist())), recall=1)
+    assert tile_rows[0] >= 1400
+    assert_rows(found, brute_force.near_duplicate_vectors(range(len(vectors)), vectors, 0.9))
+
+
 def test_table_lookups_bound_true_distances_and_rule_most_pairs_out():
     vectors = units(np.random.default_rng(3), 3000)
     quantizer = Quantizer.fit(vectors, 50)

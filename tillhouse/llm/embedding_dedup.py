@@ -6,6 +6,7 @@ A member is a candidate if that distance, less the member's own quantisation err
 so this step loses nothing. Candidates are decided by their exact cosine.
 
 Long lists are cut into tiles of bounded size. A tile reports one row per linked vector, never pairs.
+A large crowd of near copies is counted as a whole, and its members are compared only with outsiders.
 """
 
 from __future__ import annotations
@@ -17,18 +18,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, matrix_column, matrix_of
+from tillhouse.llm.arrays import Ragged, list_column, matrix_column, matrix_of
+from tillhouse.llm.crowds import NO_CROWD, Crowds
 from tillhouse.llm.frames import draw
 from tillhouse.llm.graph import connect, smallest_reachable
 from tillhouse.llm.quantizer import Quantizer, nearest
+from tillhouse.llm.shipping import ship_library
 from tillhouse.operators.joins import lookup
 from tillhouse.session import small_frame
 from tillhouse.sources.scratch import freeing_shuffles, stage, staged
 
-INDEX = "vec_id long, copies long, vector binary, home long, probes array<long>, codes binary, error float"
+INDEX = (
+    "vec_id long, copies long, vector binary, home long, probes array<long>, codes binary, error float, "
+    "crowd long, nearby array<long>"
+)
 FINDINGS = "one long, other long, links long"
 
 TILE_MEMBERS = 2048
@@ -36,6 +42,7 @@ VISITORS_PER_MEMBER = 8
 VISITORS_AT_ONCE = 256
 
 MIN_ROWS_PER_LIST = 16
+MIN_CROWD = 256
 
 # Covers the rounding of distances, which are computed in single precision.
 SLACK = 1e-2
@@ -71,13 +78,11 @@ def near_duplicate_vectors(
         distinct, total = _distinct(rows)
         findings = small_frame(spark, [], FINDINGS)
         if total:
-            sample = _units(matrix_of(draw(distinct, "vec_id", total, sample_rows).toArrow()["embedding"]))
-            quantizer = Quantizer.fit(sample, min(math.isqrt(total), 1 + len(sample) // MIN_ROWS_PER_LIST))
-            probes = quantizer.sufficient_probes(sample, cosine, recall)
-            search = _Search(spark.sparkContext.broadcast(quantizer), probes, cosine, "f4" if single else "f8")
+            search = _fit(draw(distinct, "vec_id", total, sample_rows), total, cosine, recall)
             with staged(distinct.mapInArrow(search.encode, INDEX)) as index:
-                tiles = _tiles(index, tile_members).groupBy("list", "row", "column")
-                findings = stage(tiles.applyInArrow(lambda tile: search.findings(tile), FINDINGS))
+                tiles = _tiles(index, tile_members).groupBy("list", "crowd", "row", "column")
+                compared = tiles.applyInArrow(lambda tile: search.findings(tile), FINDINGS)
+                findings = stage(compared.unionByName(_within_crowds(index)))
         roots = connect(findings)
 
     links = findings.groupBy(F.col("one").alias("node")).agg(F.sum("links").alias("links"))
@@ -99,34 +104,51 @@ def _distinct(rows: DataFrame) -> tuple[DataFrame, int]:
     return distinct.where(F.size("embedding") == length), total
 
 
+def _fit(sample: DataFrame, total: int, cosine: float, recall: float) -> _Search:
+    vectors = matrix_of(sample.toArrow()["embedding"])
+    units, share = _units(vectors), sample.sparkSession.sparkContext.broadcast
+    quantizer = Quantizer.fit(units, min(math.isqrt(total), 1 + len(units) // MIN_ROWS_PER_LIST))
+    crowds, probes = Crowds.find(units, cosine, MIN_CROWD / total), quantizer.sufficient_probes(units, cosine, recall)
+    ship_library(sample.sparkSession)
+    return _Search(share(quantizer), share(crowds), probes, cosine, vectors.dtype)
+
+
+def _within_crowds(index: DataFrame) -> DataFrame:
+    """Link each member of a crowd with all the others. The sample bounds the number of crowds."""
+    members = index.where(F.col("crowd") != NO_CROWD)
+    crowds = members.groupBy("crowd").agg(F.min("vec_id").alias("other"), F.sum("copies").alias("size"))
+    return members.join(F.broadcast(crowds), "crowd").selectExpr("vec_id AS one", "other", "size - copies AS links")
+
+
 def _tiles(index: DataFrame, tile_members: int) -> DataFrame:
-    """Lay each list out as a grid, with its members spread over the rows and its visitors over the columns."""
-    visits = index.select("vec_id", "copies", "vector", "home", F.explode("probes").alias("list"))
-    grids = visits.groupBy("list").agg(
-        F.ceil(F.count_if(F.col("list") == F.col("home")) / tile_members).alias("rows"),
-        F.ceil(F.count("*") / (tile_members * VISITORS_PER_MEMBER)).alias("columns"),
-    )
-    # There is a row per list, and the sample bounds the lists.
-    grids = F.broadcast(grids.where("rows > 0"))
+    """Lay each crowd of each list out as a grid, with the members over its rows and the visitors over its columns."""
+    grid = ["list", "crowd"]
+    members = index.withColumn("list", F.col("home")).drop("nearby")
+    visitors = index.withColumn("list", F.explode("probes")).withColumn("crowd", F.explode("nearby"))
+    visitors = visitors.select("vec_id", "copies", "vector", "home", *grid)
+
+    def needed(rows: DataFrame, per_tile: int, name: str) -> DataFrame:
+        return rows.groupBy(grid).agg(F.ceil(F.count("*") / per_tile).alias(name))
 
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), count)
+    # The sample bounds the numbers of lists and crowds.
+    columns = needed(visitors, tile_members * VISITORS_PER_MEMBER, "columns")
+    sizes = F.broadcast(needed(members, tile_members, "rows").join(columns, grid))
 
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    def dealt(rows: DataFrame, to_one: str, to_every: str) -> DataFrame:
+        placed = rows.join(sizes, grid).withColumn(to_one, F.pmod(F.xxhash64("vec_id"), f"{to_one}s"))
+        return placed.withColumn(to_every, F.explode(F.sequence(F.lit(0), F.col(f"{to_every}s") - 1)))
 
-    members = index.withColumn("list", F.col("home")).join(grids, "list")
-    members = members.withColumn("row", one_of("rows")).withColumn("column", each_of("columns"))
-    visitors = visits.join(grids, "list").withColumn("column", one_of("columns")).withColumn("row", each_of("rows"))
-    return members.unionByName(visitors, allowMissingColumns=True).drop("rows", "columns")
+    tiled = dealt(members, "row", "column").unionByName(dealt(visitors, "column", "row"), allowMissingColumns=True)
+    return tiled.drop("rows", "columns")
 
 
 @dataclass(frozen=True)
 class _Search:
     quantizer: Broadcast[Quantizer]
+    crowds: Broadcast[Crowds]
     probes: int
     cosine: float
-    dtype: str
+    dtype: np.dtype
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give each vector its home list, the lists to visit, and its codes."""
@@ -135,6 +157,7 @@ class _Search:
             units = _units(vectors)
             lists = nearest(units, self.quantizer.value.centroids, self.probes)
             codes, errors = self.quantizer.value.encode(units, lists[:, 0])
+            crowd, nearby = self.crowds.value.place(units)
             yield pa.record_batch(
                 {
                     "vec_id": batch["vec_id"],
@@ -144,6 +167,8 @@ class _Search:
                     "probes": matrix_column(lists),
                     "codes": Ragged.of_matrix(codes).to_binary(),
                     "error": errors,
+                    "crowd": crowd,
+                    "nearby": list_column(nearby.values, nearby.offsets),
                 }
             )
 

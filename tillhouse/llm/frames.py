@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, portions
+from tillhouse.llm.shipping import ship_library
 
 # Numpy works on this much text at a time, which keeps its temporary arrays in the processor's cache.
 PORTION_BYTES = 1 << 19
@@ -28,6 +29,7 @@ def per_text(compute: Callable[[Ragged], pa.Array], kind: str, portion_bytes: in
             for rows in portions(texts.lengths, portion_bytes):
                 yield compute(texts[rows])
 
+    ship_library(SparkSession.active())
     return F.arrow_udf(evaluate, kind)(text())
 
 

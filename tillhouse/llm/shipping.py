@@ -1,0 +1,34 @@
+"""Sending this library to the executors, whose Python workers import it."""
+
+from __future__ import annotations
+
+import io
+import threading
+from pathlib import Path
+from zipfile import ZipFile
+
+from pyspark.sql import SparkSession
+
+from tillhouse.sources import files
+from tillhouse.sources.scratch import scratch_folder
+
+_PACKAGE = Path(__file__).resolve().parents[1]
+
+_supplied: set[str] = set()
+_lock = threading.Lock()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Add the library's sources to the application, once. If they come from an archive, that was added already."""
+    context = spark.sparkContext
+    with _lock:
+        if context.applicationId in _supplied or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in _PACKAGE.rglob("*.py"):
+                archive.write(source, source.relative_to(_PACKAGE.parent))
+        path = f"{scratch_folder(spark).path}/{_PACKAGE.name}-sources.zip"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _supplied.add(context.applicationId)
