@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, numbered, prose
 from tests.support import executed_plan, session_with
+from tillhouse.llm import blocks
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.substring_dedup import PERFECT_PERIODS, difference_cover, remove_repeated_words
 from tillhouse.llm.suffix_array import SuffixArray, repeated_windows
@@ -95,6 +96,12 @@ def test_repeated_words_go_however_the_work_is_split(spark, rows, window, block_
     same_rows(found, brute_force.without_repeated_words(rows, window))
 
 
+def test_counting_in_teams_of_blocks_gives_the_same_totals(spark, rows, monkeypatch):
+    monkeypatch.setattr(blocks, "TEAM_BLOCKS", 4)
+    found = remove_repeated_words(documents(spark, rows), block_bytes=10_000)
+    same_rows(found, brute_force.without_repeated_words(rows, 35))
+
+
 def test_exactly_one_window_is_found_at_every_pair_of_alignments(spark):
     texts = []
     for first in range(21):

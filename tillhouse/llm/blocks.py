@@ -1,10 +1,9 @@
 """Several passes over the same texts, between which fingerprints are counted across the whole corpus.
 
 The texts are shuffled once, into blocks of bounded size, and Spark reuses that shuffle for every
-pass. In a census, each block sends its distinct fingerprints with their counts, so even one that is
-in every document arrives once per block. It gets the totals back in the order sent. Positions never
-travel: the next pass computes the same fingerprints again. Everything is deterministic, so lost
-work is simply redone.
+pass. In a census, each block sends its distinct fingerprints with their counts, and gets the totals
+back in the order sent. Positions never travel: the next pass computes the same fingerprints again.
+Everything is deterministic, so lost work is simply redone.
 """
 
 from __future__ import annotations
@@ -22,11 +21,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, changes
 from tillhouse.llm.frames import text
+from tillhouse.llm.shipping import ship_library
 
 BLOCK_BYTES = 2 << 20
 BLOCKS_PER_BUCKET = 2
 MAX_COUNT = np.iinfo(np.uint32).max
 
+# A fingerprint may be in every block, so no task adds up the counts of more blocks than this.
+TEAM_BLOCKS = 1 << 19
+
+TALLIES = "block long, bucket long, keys binary, counts binary"
+TOTALS = "block long, bucket long, counts binary"
+
 
 class Marks(NamedTuple):
     """Fingerprints, as `keys`, of things at `positions` in a block.
@@ -61,6 +67,7 @@ class Blocks:
     """The `doc_id` and `text` of a corpus, dealt by id into blocks of about `block_bytes`. No text is cut."""
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+        ship_library(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(text(), F.lit("")).cast("binary").alias("text"))
         size = texts.agg(F.sum(F.length("text") + 8)).first()[0] or 1
         self._count = math.ceil(size / block_bytes)
@@ -85,11 +92,8 @@ class Blocks:
 
     def census(self, name: str, mark: Callable[[Block], Marks], notes: DataFrame | None = None) -> DataFrame:
         """Count the marks of all blocks. Given the result as notes, a later pass can ask `Block.counts`."""
-        sent = self.apply(
-            lambda block: _tallies(block, mark(block)), "block long, bucket long, keys binary, counts binary", notes
-        )
-        totals = sent.groupBy("bucket").applyInArrow(_totals, "block long, bucket long, counts binary")
-        return totals.withColumn("census", F.lit(name))
+        tallies = self.apply(lambda block: _tallies(block, mark(block)), TALLIES, notes)
+        return _totals(tallies, self._count).withColumn("census", F.lit(name))
 
 
 def _distinct(marks: Marks, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,8 +121,30 @@ def _tallies(block: Block, marks: Marks) -> pa.Table:
     )
 
 
-def _totals(tallies: pa.Table) -> pa.Table:
+def _totals(tallies: DataFrame, blocks: int) -> DataFrame:
+    """Answer each tally. Too many blocks first form teams, each of which then reports like one block."""
+    if blocks <= TEAM_BLOCKS:
+        return tallies.groupBy("bucket").applyInArrow(lambda rows: _answers(rows, None), TOTALS)
+    teams = tallies.withColumn("team", F.expr(f"block DIV {TEAM_BLOCKS}")).groupBy("bucket", "team")
+    totals = _totals(teams.applyInArrow(_team_tally, TALLIES), math.ceil(blocks / TEAM_BLOCKS))
+    return teams.cogroup(totals.groupBy("bucket", "block")).applyInArrow(_answers, TOTALS)
+
+
+def _added_up(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, Ragged]:
+    """The distinct keys of some tallies, their summed counts, and each tallied key's place among them."""
     counts = Ragged.from_binary(tallies["counts"], np.uint32)
-    _, slots = np.unique(Ragged.from_binary(tallies["keys"], np.uint64).values, return_inverse=True)
-    totals = np.minimum(np.bincount(slots, counts.values), MAX_COUNT).astype(np.uint32)
-    return tallies.select(["block", "bucket"]).append_column("counts", counts.holding(totals[slots]).to_binary())
+    keys, slots = np.unique(Ragged.from_binary(tallies["keys"], np.uint64).values, return_inverse=True)
+    return keys, np.minimum(np.bincount(slots, counts.values), MAX_COUNT).astype(np.uint32), counts.holding(slots)
+
+
+def _team_tally(tallies: pa.Table) -> pa.Table:
+    keys, counts, _ = _added_up(tallies)
+    columns = [tallies["team"][:1], tallies["bucket"][:1], [keys.tobytes()], [counts.tobytes()]]
+    return pa.table(columns, ["block", "bucket", "keys", "counts"])
+
+
+def _answers(tallies: pa.Table, team_totals: pa.Table | None) -> pa.Table:
+    _, totals, slots = _added_up(tallies)
+    if team_totals is not None:
+        totals = Ragged.from_binary(team_totals["counts"], np.uint32).values
+    return tallies.select(["block", "bucket"]).append_column("counts", slots.holding(totals[slots.values]).to_binary())
