@@ -66,6 +66,12 @@ def test_held_out_texts_get_their_grades(spark, model):
     assert np.all(tails[0] >= tails[1]) and sum(tails) == pytest.approx(found["expected_grade"].to_numpy())
 
 
+def test_probabilities_follow_all_ratings_and_not_the_sample(spark):
+    rows = [(number, "all alike") for number in range(1000)]
+    model = fit(spark, rows, [(number, int(number < 900)) for number in range(1000)], max_rows=100)
+    assert grade(documents(spark, rows[:1]), model, min_grade=1).first().tail_probability == pytest.approx(0.9)
+
+
 def test_odd_rows_are_judged_alone_and_long_texts_whole(spark, model):
     rng = random.Random(3)
     clean, long = prose(rng, 100), prose(rng, 100_000)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, portions
 from tillhouse.llm.shipping import ship_library
+from tillhouse.sources.scratch import staged
 
 # Numpy works on this much text at a time, which keeps its temporary arrays in the processor's cache.
 PORTION_BYTES = 1 << 19
@@ -55,6 +56,24 @@ def draw(rows: DataFrame, key: str, total: int, limit: int) -> DataFrame:
     return rows.where(F.pmod(lot, F.lit(max(1, total // (2 * limit + 32)))) == 0).orderBy(lot).limit(limit)
 
 
+def draw_per_label(lots: DataFrame, limit: int) -> DataFrame:
+    """A training sample in which rare labels count too: the lowest distinct hashes `lot` of each `label`.
+
+    Each label gets an equal share of `limit`. The result is local, and has each label's `count` in `lots`.
+    """
+    spark = lots.sparkSession
+    with staged(lots.select("label", "lot").distinct()) as distinct:
+        sizes = distinct.groupBy("label").count().limit(limit + 1).toArrow()
+        if len(sizes) > limit:
+            raise ValueError("there are more labels than rows in the sample")
+        share = limit // max(len(sizes), 1)
+        sized = distinct.join(F.broadcast(spark.createDataFrame(sizes)), "label")
+        thinned = sized.where(f"pmod(lot, greatest(1, count DIV {2 * share + 32})) = 0")
+        place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
+        chosen = thinned.withColumn("place", place).where(F.col("place") <= share).drop("place")
+        return spark.createDataFrame(chosen.toArrow())
+
+
 def total_before(rows: DataFrame, keys: Sequence[str], lot: Column, amount: Column) -> DataFrame:
     """Return each row as the struct `row`, with `before`: the sum of `amount` over the earlier rows of its key.
 

@@ -12,13 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, overlapping
-from tillhouse.llm.frames import per_text, text
+from tillhouse.llm.frames import draw_per_label, per_text, text
 from tillhouse.llm.linear import Features, minimize, sigmoid, training_set
-from tillhouse.sources.scratch import staged
 
 UNDETERMINED = "und"
 VERDICT = "struct<lang_pred: string, score: double, ambiguous: boolean>"
@@ -147,16 +146,7 @@ def _sample(docs: DataFrame, max_rows: int) -> DataFrame:
     labelled = docs.where(F.isnotnull("lang")).select(
         text(), F.col("lang").cast("string").alias("label"), F.xxhash64(text()).alias("lot")
     )
-    with staged(labelled.where(_has_letter()).select("label", "lot").distinct()) as lots:
-        sizes = lots.groupBy("label").count().limit(max_rows + 1).toArrow()
-        if len(sizes) > max_rows:
-            raise ValueError("there are more languages than rows in the sample")
-        share = max_rows // max(len(sizes), 1)
-        sized = lots.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "label")
-        thinned = sized.where(f"pmod(lot, greatest(1, count DIV {2 * share + 32})) = 0")
-        place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
-        chosen = thinned.select("label", "lot", place.alias("place")).where(F.col("place") <= share).toArrow()
-    wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen))
+    wanted = F.broadcast(draw_per_label(labelled.where(_has_letter()), max_rows))
     return labelled.join(wanted, ["label", "lot"], "left_semi").dropDuplicates(["label", "lot"])
 
 

@@ -6,7 +6,7 @@ the scale into grades: P(grade >= k) = sigmoid(score - threshold of k).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, ranges
-from tillhouse.llm.frames import draw, identified, per_text, text
+from tillhouse.llm.frames import draw_per_label, identified, per_text, text
 from tillhouse.llm.hashing import GOLDEN, in_range, is_space, lower_case, mix, word_hashes
 from tillhouse.llm.linear import Features, minimize, sigmoid, training_set
 
@@ -36,26 +36,33 @@ NEGLIGIBLE = 1e-3
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The `weights` of the hashed features in `columns`, and the `thresholds` between consecutive `grades`."""
+    """The `weights` of the hashed features in `columns`, and the `thresholds` between consecutive `grades`.
+
+    `priors` say how many rated texts each sampled one of a grade stands for, and correct its probability.
+    """
 
     grades: np.ndarray
     thresholds: np.ndarray
     columns: np.ndarray
     weights: np.ndarray
+    priors: np.ndarray | float = 1.0
 
     @classmethod
     def fit(cls, docs: DataFrame, ratings: DataFrame, max_rows: int = 16_000) -> QualityModel:
-        """Learn from the whole texts of at most `max_rows` rated documents, drawn by a hash of their id.
+        """Learn from the whole texts of at most `max_rows` rated documents, an equal share per grade.
 
         `ratings` has `doc_id` and a numeric `grade`, higher for better. Null grades and ratings of
         unknown documents are ignored. A document rated twice has its lower grade, and of rows that
         share an id the greatest text is learnt from.
         """
         grades = ratings.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.min("grade").alias("label"))
-        grades = grades.join(docs.select("doc_id"), "doc_id", "left_semi")
-        drawn = draw(grades, "doc_id", grades.count(), max_rows)
-        rated = identified(docs).join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label")
-        return cls.from_features(*training_set(rated.agg(F.max("text").alias("text")), text_features))
+        rated = grades.join(docs.select("doc_id"), "doc_id", "left_semi")
+        lot = F.xxhash64(F.col("doc_id").cast("long"))
+        drawn = draw_per_label(rated.withColumn("lot", lot), max_rows)
+        sample = identified(docs).withColumn("lot", lot).join(F.broadcast(drawn), "lot").groupBy("lot", "label")
+        model = cls.from_features(*training_set(sample.agg(F.max("text").alias("text")), text_features))
+        thinning = drawn.groupBy("label").agg(F.max("count") / F.count("*")).collect()
+        return replace(model, priors=np.array([factor for _, factor in sorted(thinning)]))
 
     @classmethod
     def from_features(cls, features: Features, labels: np.ndarray) -> QualityModel:
@@ -86,12 +93,13 @@ class QualityModel:
             return F.struct(F.lit(0.0), F.lit(None), F.lit(None)).cast(VERDICT)
         table = np.zeros(1 << HASH_BITS, np.float32)
         table[self.columns] = self.weights
-        weights, grades, thresholds = spark.sparkContext.broadcast(table), self.grades, self.thresholds
+        weights = spark.sparkContext.broadcast(table)
 
         def judge(texts: Ragged) -> pa.Array:
             scores = text_features(texts).dot(weights.value).astype(float)
-            tails = sigmoid(scores[:, None] - [-np.inf, *thresholds, np.inf])
-            fields = [scores, -np.diff(tails) @ grades, tails[:, np.searchsorted(grades, min_grade)]]
+            chances = -np.diff(sigmoid(scores[:, None] - [-np.inf, *self.thresholds, np.inf])) * self.priors
+            chances /= chances.sum(axis=1, keepdims=True)
+            fields = [scores, chances @ self.grades, np.minimum(chances @ (self.grades >= min_grade), 1)]
             return pa.StructArray.from_arrays(fields, ["score", "expected_grade", "tail_probability"])
 
         return per_text(judge, VERDICT)
