@@ -21,7 +21,7 @@ SYLLABLES = {
     "dd": ("же", "ла", "ст", "во", "ни", "пр", "ко", "ы"),
 }
 
-ODD_TEXTS = (None, None, "", "", " \t\r\n", "x", "x", "12 + 3 = 15!", "\0\0 a\0", "é ü 中文 😀", "a" * 3000)
+ODD_TEXTS = (None, None, "", "", " \t\r\n", "x", "x", "12 + 3 = 15!", "\0\0 a\0", "é\u00a0ü\u2003中文 😀", "a" * 3000)
 
 # Names that the operators use for columns of their own.
 CLASHING = (

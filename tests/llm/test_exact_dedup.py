@@ -22,7 +22,7 @@ def index(spark, tmp_path):
 def test_the_longest_then_the_first_of_equal_texts_stays(spark, index):
     long = "word " * 200_000
     rows = [
-        *[(1, "ab c"), (2, "a\tb\r\nc"), (3, " a b\vc"), (4, "AB c"), (5, "ab c")],
+        *[(1, "ab c"), (2, "a\tb\r\nc"), (3, " a b\vc"), (4, "AB c"), (5, "ab\u00a0c")],
         *[(6, None), (7, ""), (8, " \f")],
         *[(9, long + "a"), (10, long + "b"), (11, "twice"), (11, "twice"), (None, "ab     c")],
     ]

@@ -18,9 +18,9 @@ def labelled(rng, count):
     return [(number, prose(rng, rng.randint(5, 80), lang), lang) for number, lang in enumerate(languages)]
 
 
-def verdicts(spark, model, rows):
-    found = documents(spark, rows).select("doc_id", model.verdict(spark).alias("verdict")).collect()
-    return [row.verdict for row in sorted(found, key=lambda row: row.doc_id)]
+def predictions(spark, model, rows):
+    found = documents(spark, rows).select("doc_id", model.prediction(spark).alias("prediction")).collect()
+    return [row.prediction for row in sorted(found, key=lambda row: row.doc_id)]
 
 
 @pytest.fixture(scope="module")
@@ -31,22 +31,22 @@ def model(spark):
 
 def test_held_out_texts_of_common_and_rare_languages_are_recognised(spark, model):
     rows = labelled(random.Random(2), 400)
-    found = verdicts(spark, model, [(doc_id, text, "misleading") for doc_id, text, _ in rows])
+    found = predictions(spark, model, [(doc_id, text, "misleading") for doc_id, text, _ in rows])
     assert model.languages == tuple(SYLLABLES)
-    assert [verdict.lang_pred for verdict in found] == [lang for _, _, lang in rows]
-    assert all(0.75 < verdict.score <= 1 and not verdict.ambiguous for verdict in found)
+    assert [prediction.lang_pred for prediction in found] == [lang for _, _, lang in rows]
+    assert all(0.75 < prediction.score <= 1 and not prediction.ambiguous for prediction in found)
 
 
 def test_a_text_is_read_to_its_end_and_apart_from_its_neighbours(spark, model):
     rng = random.Random(3)
     long = f"{prose(rng, 3000, 'aa')} {prose(rng, 150_000, 'bb')}"
-    found = verdicts(spark, model, enumerate(["ka", long, "ka", "же", "KA"]))
+    found = predictions(spark, model, enumerate(["ka", long, "ka", "же", "KA"]))
     assert found[1].lang_pred == "bb"
     assert found[0].score == pytest.approx(found[2].score) == pytest.approx(found[4].score)
 
 
 def test_letterless_texts_are_undetermined_and_unknown_scripts_ambiguous(spark, model):
-    found = verdicts(spark, model, enumerate([None, "", " 12 + 3 ", "😀", "漢字漢字"]))
+    found = predictions(spark, model, enumerate([None, "", " 12 + 3 ", "😀", "漢字漢字"]))
     assert found[:4] == [("und", 0.0, False)] * 4
     assert found[4].lang_pred in SYLLABLES and found[4].ambiguous
 
@@ -79,5 +79,5 @@ def test_rejected_rows_go_and_missing_languages_are_filled(spark, model):
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0.0, False)), ([(1, "kalo", "aa")], ("aa", 1.0, False))])
 def test_models_of_no_language_or_one(spark, rows, expected):
     model = LanguageModel.fit(documents(spark, rows))
-    assert verdicts(spark, model, [(1, "schung")]) == [expected]
+    assert predictions(spark, model, [(1, "schung")]) == [expected]
     assert keep_identified(documents(spark, []), model).isEmpty()

@@ -82,8 +82,8 @@ def test_odd_rows_are_judged_alone_and_long_texts_whole(spark, model):
     assert found[7].score < found[6].score - 2
 
 
-@pytest.mark.parametrize("ratings, verdict", [([], (None, None, True)), ([(1, 0)], (0.0, 0.0, False))])
-def test_models_of_no_grade_or_one(spark, ratings, verdict):
+@pytest.mark.parametrize("ratings, prediction", [([], (None, None, True)), ([(1, 0)], (0.0, 0.0, False))])
+def test_models_of_no_grade_or_one(spark, ratings, prediction):
     model = fit(spark, [(1, "text")], ratings)
-    assert_rows(grade(documents(spark, [(2, "other")]), model, min_grade=2), [(2, 0.0, *verdict)])
+    assert_rows(grade(documents(spark, [(2, "other")]), model, min_grade=2), [(2, 0.0, *prediction)])
     assert grade(documents(spark, []), model, min_grade=2).isEmpty()

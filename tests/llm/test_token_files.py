@@ -24,8 +24,8 @@ from tillhouse.llm.tokens import ID, Vocabulary, WordEncoder
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 FRAGMENTS = (
-    *(" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", " ", " ", "　", "\0"),
-    *("a", "It", "'s", "'", "ll", "7", "_", ",", "...", "<", "é", "́", "̸", "Σ", "İ", "中", "😀", "—"),
+    *(" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\0"),
+    *("a", "It", "'s", "'", "ll", "7", "_", ",", "...", "<", "é", "\u0301", "\u0338", "Σ", "İ", "中", "😀", "—"),
     *("<|endoftext|>", "<|startoftext|>"),
 )
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=8)

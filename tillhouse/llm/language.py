@@ -20,7 +20,7 @@ from tillhouse.llm.frames import draw_per_label, per_text, text
 from tillhouse.llm.linear import Features, minimize, sigmoid, training_set
 
 UNDETERMINED = "und"
-VERDICT = "struct<lang_pred: string, score: double, ambiguous: boolean>"
+PREDICTION = "struct<lang_pred: string, score: double, ambiguous: boolean>"
 
 ORDERS = (1, 2, 3)
 HASH_BITS = 17
@@ -77,22 +77,22 @@ class LanguageModel:
         fits = np.exp((losses.min(axis=1, keepdims=True) - losses) * self.codewords.shape[1])
         return fits / fits.sum(axis=1, keepdims=True)
 
-    def verdict(self, spark: SparkSession, min_margin: float = MIN_MARGIN) -> Column:
+    def prediction(self, spark: SparkSession, min_margin: float = MIN_MARGIN) -> Column:
         """A struct that says from `text` alone, read whole: `lang_pred`, its `score` from 0 to 1, and `ambiguous`.
 
         A text is ambiguous if the best language leads the next by less than `min_margin`; in a tie,
         the first by name is given. A text that is null or has no letter is `und` with score 0, and
         so is every text if the model had nothing to learn from.
         """
-        unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(False)).cast(VERDICT)
+        unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(False)).cast(PREDICTION)
         if not self.languages:
             return unknown
         model = spark.sparkContext.broadcast(self)
-        judged = per_text(lambda texts: model.value.judge(texts, min_margin), VERDICT)
+        judged = per_text(lambda texts: model.value.classify(texts, min_margin), PREDICTION)
         return F.when(_has_letter(), judged).otherwise(unknown)
 
-    def judge(self, texts: Ragged, min_margin: float) -> pa.Array:
-        """Inside a task, the verdict on each text."""
+    def classify(self, texts: Ragged, min_margin: float) -> pa.Array:
+        """Inside a task, the prediction on each text."""
         features = ngram_features(texts)
         scores = np.array([features.dot(weights) for weights in self.weights]).reshape(-1, len(texts))
         chances = self.decode(scores.T + self.biases)
@@ -106,9 +106,9 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_margin: float = M
 
     Each row is judged alone, whatever its id. A model that learnt nothing finds no text ambiguous.
     """
-    # Behind a generator, the verdict is not computed a second time for the filter.
-    verdict = F.inline_outer(F.array(model.verdict(docs.sparkSession, min_margin)))
-    judged = docs.where(_has_letter()).select(F.struct("*").alias("row"), verdict).where("NOT ambiguous")
+    # Behind a generator, the prediction is not computed a second time for the filter.
+    prediction = F.inline_outer(F.array(model.prediction(docs.sparkSession, min_margin)))
+    judged = docs.where(_has_letter()).select(F.struct("*").alias("row"), prediction).where("NOT ambiguous")
     lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))
     return judged.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 

@@ -18,7 +18,7 @@ from tillhouse.llm.frames import draw_per_label, identified, per_text, text
 from tillhouse.llm.hashing import GOLDEN, in_range, is_space, lower_case, mix, word_hashes
 from tillhouse.llm.linear import Features, minimize, sigmoid, training_set
 
-VERDICT = "struct<score: double, expected_grade: double, tail_probability: double>"
+PREDICTION = "struct<score: double, expected_grade: double, tail_probability: double>"
 
 HASH_BITS = 22
 
@@ -83,39 +83,39 @@ class QualityModel:
             weights, thresholds = _fit_ordinal(features, np.sqrt(np.abs(weights[alive])), classes)
         return cls(grades, thresholds, columns, weights)
 
-    def verdict(self, spark: SparkSession, min_grade: float) -> Column:
+    def prediction(self, spark: SparkSession, min_grade: float) -> Column:
         """A struct that says from `text` alone, read whole: `score`, `expected_grade` and `tail_probability`.
 
         The last is the probability of `min_grade` or better. A null text is judged as an empty one. A
         model that saw one grade gives it to every text. One that saw none gives the score 0 and nulls.
         """
         if not len(self.grades):
-            return F.struct(F.lit(0.0), F.lit(None), F.lit(None)).cast(VERDICT)
+            return F.struct(F.lit(0.0), F.lit(None), F.lit(None)).cast(PREDICTION)
         table = np.zeros(1 << HASH_BITS, np.float32)
         table[self.columns] = self.weights
         weights = spark.sparkContext.broadcast(table)
 
-        def judge(texts: Ragged) -> pa.Array:
+        def classify(texts: Ragged) -> pa.Array:
             scores = text_features(texts).dot(weights.value).astype(float)
             chances = -np.diff(sigmoid(scores[:, None] - [-np.inf, *self.thresholds, np.inf])) * self.priors
             chances /= chances.sum(axis=1, keepdims=True)
             fields = [scores, chances @ self.grades, np.minimum(chances @ (self.grades >= min_grade), 1)]
             return pa.StructArray.from_arrays(fields, ["score", "expected_grade", "tail_probability"])
 
-        return per_text(judge, VERDICT)
+        return per_text(classify, PREDICTION)
 
 
 def grade(docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
-    """Each row's `doc_id`, the model's verdict, and `kept`: whether `min_grade` is at least that probable.
+    """Each row's `doc_id`, the model's prediction, and `kept`: whether `min_grade` is at least that probable.
 
     Each row is judged alone, so a null or repeated id makes no difference, and equal texts tie.
     A text that is null or blank is never kept. A model without ratings keeps all others. Other
     columns are ignored, and no rows give no rows.
     """
-    verdict = model.verdict(docs.sparkSession, min_grade).alias("verdict")
-    judged = docs.select("doc_id", verdict, F.coalesce(text().rlike(r"\S"), F.lit(False)).alias("written"))
-    likely = F.coalesce(F.col("verdict.tail_probability") >= min_probability, F.lit(True))
-    return judged.select("doc_id", "verdict.*", (F.col("written") & likely).alias("kept"))
+    prediction = model.prediction(docs.sparkSession, min_grade).alias("prediction")
+    judged = docs.select("doc_id", prediction, F.coalesce(text().rlike(r"\S"), F.lit(False)).alias("written"))
+    likely = F.coalesce(F.col("prediction.tail_probability") >= min_probability, F.lit(True))
+    return judged.select("doc_id", "prediction.*", (F.col("written") & likely).alias("kept"))
 
 
 def text_features(texts: Ragged) -> Features:

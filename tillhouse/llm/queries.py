@@ -95,6 +95,6 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the third of them marked `held_out`."""
     docs = recipe.table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    verdict = LanguageModel.fit(docs.where(~held_out)).verdict(spark)
-    judged = docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
-    return judged.select("doc_id", "held_out", "verdict.*")
+    prediction = LanguageModel.fit(docs.where(~held_out)).prediction(spark)
+    judged = docs.select("doc_id", held_out.alias("held_out"), prediction.alias("prediction"))
+    return judged.select("doc_id", "held_out", "prediction.*")
