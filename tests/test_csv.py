@@ -158,7 +158,7 @@ def test_all_readers_agree_on_each_fault_alone_and_in_pairs(spark, damaged_data,
 @pytest.mark.parametrize("crlf", [True, False])
 def test_a_record_is_read_alike_whatever_else_its_file_holds(spark, tmp_path, crlf):
     rng = random.Random(9)
-    fields = ["", '""', " a ", '" "', '"a,b"', '""""', "\\", '"\\"', "#", "﻿", "é", "\t", "x" * 21, "\r"]
+    fields = ["", '""', " a ", '" "', '"a,b"', '""""', "\\", '"\\"', "#", "\ufeff", "é", "\t", "x" * 21, "\r"]
     records = [",".join([str(number), *rng.choices(fields, k=rng.choice([1, 2, 2, 2, 3]))]) for number in range(120)]
     for folder, junk in {"alone": "", "beside_junk": 'junk"\n'}.items():
         (tmp_path / folder).mkdir()
