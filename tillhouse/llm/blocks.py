@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, changes
 from tillhouse.llm.frames import text
-from tillhouse.llm.shipping import ship_library
+from tillhouse.llm.workers import prepare_workers
 
 BLOCK_BYTES = 2 << 20
 BLOCKS_PER_BUCKET = 2
@@ -67,7 +67,7 @@ class Blocks:
     """The `doc_id` and `text` of a corpus, dealt by id into blocks of about `block_bytes`. No text is cut."""
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(text(), F.lit("")).cast("binary").alias("text"))
         size = texts.agg(F.sum(F.length("text") + 8)).first()[0] or 1
         self._count = math.ceil(size / block_bytes)

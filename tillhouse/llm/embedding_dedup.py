@@ -26,7 +26,7 @@ from tillhouse.llm.crowds import NO_CROWD, Crowds
 from tillhouse.llm.frames import draw
 from tillhouse.llm.graph import connect, smallest_reachable
 from tillhouse.llm.quantizer import Quantizer, nearest
-from tillhouse.llm.shipping import ship_library
+from tillhouse.llm.workers import prepare_workers
 from tillhouse.operators.joins import lookup
 from tillhouse.session import small_frame
 from tillhouse.sources.scratch import freeing_shuffles, stage, staged
@@ -109,7 +109,7 @@ def _fit(sample: DataFrame, total: int, cosine: float, recall: float) -> _Search
     units, share = _units(vectors), sample.sparkSession.sparkContext.broadcast
     quantizer = Quantizer.fit(units, min(math.isqrt(total), 1 + len(units) // MIN_ROWS_PER_LIST))
     crowds, probes = Crowds.find(units, cosine, MIN_CROWD / total), quantizer.sufficient_probes(units, cosine, recall)
-    ship_library(sample.sparkSession)
+    prepare_workers(sample.sparkSession)
     return _Search(share(quantizer), share(crowds), probes, cosine, vectors.dtype)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, portions
-from tillhouse.llm.shipping import ship_library
+from tillhouse.llm.workers import prepare_workers
 from tillhouse.sources.scratch import staged
 
 # Numpy works on this much text at a time, which keeps its temporary arrays in the processor's cache.
@@ -30,7 +30,7 @@ def per_text(compute: Callable[[Ragged], pa.Array], kind: str, portion_bytes: in
             for rows in portions(texts.lengths, portion_bytes):
                 yield compute(texts[rows])
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(evaluate, kind)(text())
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.shipping import ship_library
+from tillhouse.llm.workers import prepare_workers
 from tillhouse.operators.components import components
 from tillhouse.sources.scratch import staged
 
@@ -23,7 +23,7 @@ def connect(links: DataFrame) -> DataFrame:
     Roots get no row. Each task first reduces its own bounded share of the links to stars, which
     spares the distributed algorithm most of its passes.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     with staged(links.select("one", "other")) as stored:
         shares = stored.coalesce(1 + stored.count() // LINKS_PER_TASK)
         return components(shares.mapInArrow(_stars, "high long, low long"))

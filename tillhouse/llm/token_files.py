@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, changes, offsets_of, overlapping, portions
 from tillhouse.llm.frames import identified
-from tillhouse.llm.shipping import ship_library
 from tillhouse.llm.tokens import ID, PORTION_BYTES, Vocabulary
+from tillhouse.llm.workers import prepare_workers
 from tillhouse.session import small_frame
 from tillhouse.sources import files
 from tillhouse.sources.scratch import freeing_shuffles, staged
@@ -60,7 +60,7 @@ def write_tokens(docs: DataFrame, vocabulary: Vocabulary, folder: str, file_ids:
     columns are ignored. An empty table gives a folder without frames.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     ordered = identified(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     schema = "part int, offset long, n_tokens long, doc_id long, ids binary"
     tokenized = ordered.mapInArrow(partial(_tokenize, vocabulary), schema)
@@ -82,7 +82,7 @@ def write_tokens(docs: DataFrame, vocabulary: Vocabulary, folder: str, file_ids:
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in a folder of token files: `doc_id`, `start` (the ids of all documents before) and `ids`."""
-    ship_library(spark)
+    prepare_workers(spark)
     ids_by_rank = np.array(json.loads(files.read_text(spark, f"{folder}/{RANKS_FILE}")), ID)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,12 +22,12 @@ from tillhouse.llm.hashing import in_range, is_space
 
 ID = np.dtype("<u4")
 
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 WORDS_PER_CALL = 128
 
 # A worker remembers the ids of the first short words that it meets, which include the common ones.
 # Once it has had to look up many times as many, the corpus may have moved on, and it starts afresh.
-MAX_WORDS = 700_000
+MAX_WORDS = 600_000
 MAX_WORD_BYTES = 40
 MAX_LOOKUPS = 10 * MAX_WORDS
 

@@ -1,4 +1,4 @@
-"""Sending this library to the executors, whose Python workers import it."""
+"""Setting up the Python workers that run the corpus operators' tasks."""
 
 from __future__ import annotations
 
@@ -12,13 +12,23 @@ from pyspark.sql import SparkSession
 from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_folder
 
+# Spark's default of 64 MB is held several times over, in the executor and in each of its workers.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 _supplied: set[str] = set()
 _lock = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Let workers import this library, and send them small batches unless the session's owner has chosen a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Add the library's sources to the application, once. If they come from an archive, that was added already."""
     context = spark.sparkContext
     with _lock:
