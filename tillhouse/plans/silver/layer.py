@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
@@ -15,9 +15,11 @@ from tillhouse.operators.incremental import high_water_mark, load_above_mark, lo
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.retail import CHANGE_ID, LOAD_DATE, SILVER, SOURCES, UPDATED_AT, Tables, feed, silver_name
 from tillhouse.session import concurrently
+from tillhouse.sources import files
 from tillhouse.sources.warehouse import Table, Warehouse
 
 POSITIVE_PRICE = quality.RowCheck("positive_price", "price", "price > 0")
+PASSED_MARKER = "_passed_gate"
 
 
 @dataclass(frozen=True)
@@ -78,11 +80,23 @@ def advance(
 def gate(silver: Tables) -> DataFrame:
     """Check that keys are filled and unique and prices positive; the wide table relies on it."""
     return quality.gate(
-        {silver_name(name): silver[name] for name in SOURCES},
-        {silver_name(name): [*row_checks(name), quality.unique(spec.key)] for name, spec in SOURCES.items()},
+        {silver_name(name): rows for name, rows in silver.items()},
+        {silver_name(name): [*row_checks(name), quality.unique(SOURCES[name].key)] for name in silver},
     )
 
 
+def errors(warehouse: Warehouse) -> list[Row]:
+    """The lines of the `gate` that stored silver fails. An edition that passes is marked, and never checked again."""
+    silver, tables = read(warehouse), {name: table(warehouse, name) for name in SOURCES}
+    markers = {name: f"{stored.path}/{stored.edition().folder}/{PASSED_MARKER}" for name, stored in tables.items()}
+    unproven = {name: silver[name] for name in SOURCES if not files.any_matching(warehouse.spark, markers[name])}
+    failed = [line for line in gate(unproven).collect() if line.status == quality.ERROR] if unproven else []
+    for name in unproven:
+        if all(line.table_name != silver_name(name) for line in failed):
+            files.write_text(warehouse.spark, markers[name], "")
+    return failed
+
+
 def compare(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """One row on what a rebuild did to a silver table: its sizes, and the keys added and changed."""
     earlier = before.where(F.isnotnull(key)).select(key, F.col(CHANGE_ID).alias("earlier"))
