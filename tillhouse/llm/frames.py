@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -68,10 +69,11 @@ def draw_per_label(lots: DataFrame, limit: int) -> DataFrame:
             raise ValueError("there are more labels than rows in the sample")
         share = limit // max(len(sizes), 1)
         sized = distinct.join(F.broadcast(spark.createDataFrame(sizes)), "label")
-        thinned = sized.where(f"pmod(lot, greatest(1, count DIV {2 * share + 32})) = 0")
-        place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
-        chosen = thinned.withColumn("place", place).where(F.col("place") <= share).drop("place")
-        return spark.createDataFrame(chosen.toArrow())
+        # About two to four times its share is left of each label.
+        drawn = sized.where(f"pmod(lot, greatest(1, count DIV {2 * share + 32})) = 0").toArrow()
+    drawn = drawn.sort_by([("label", "ascending"), ("lot", "ascending")])
+    labels = drawn["label"].to_numpy()
+    return spark.createDataFrame(drawn.filter(np.arange(len(drawn)) - np.searchsorted(labels, labels) < share))
 
 
 def total_before(rows: DataFrame, keys: Sequence[str], lot: Column, amount: Column) -> DataFrame:
