@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, day, session_with
+from tests.support import assert_rows, day, land, session_with
 from tillhouse.functions.clock import END_OF_TIME, moment
 from tillhouse.operators.history import History
 from tillhouse.operators.incremental import load_by_arrival
@@ -21,11 +21,13 @@ from tillhouse.plans.daily.job import DailyRefresh
 from tillhouse.plans.gold.facts import refresh_line_fact
 from tillhouse.plans.raw.handover import hand_over
 from tillhouse.plans.retail import ORDERS, feed, feed_schema
+from tillhouse.plans.silver import layer
 from tillhouse.session import small_frame
 from tillhouse.sources.key_ranges import FILE_BYTES_SETTING, near
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import SMALL_FILE_SHARE, Warehouse
 from tillhouse.streaming import ingest, lines, orders, prices
+from tillhouse.streaming.job import CHECKPOINTS
 from tillhouse.streaming.landing import Landing
 
 ROWS, FILE_BYTES = 20_000, 24_000
@@ -141,6 +143,51 @@ def test_the_daily_job_reads_no_old_load_of_bronze(store, tmp_path):
     assert unread > 0.99
 
 
+@pytest.mark.parametrize("load", [layer.ABOVE_MARK, layer.BY_ARRIVAL, layer.with_lookback(3)])
+def test_the_daily_job_opens_no_file_of_an_old_month(store, tmp_path, load):
+    landing = Landing(store.spark, str(tmp_path / "landing"))
+
+    def run(number):
+        landing.land({"orders": changes(store, "orders", number)}, ["orders"])
+        today = day(number).date()
+        job = DailyRefresh(store, landing, today, load=load, quarantine_bad_rows=True, only=["orders_tech"])
+        job.run(["ingest", "freshness", "silver"])
+        return job.table("orders_tech").read()
+
+    run(1)
+    run(40)
+    january = list(Path(store.path("bronze", "orders", f"{ingest.MONTH}=202601")).glob("*.parquet"))
+    for path in january:
+        path.write_bytes(b"")
+    assert january and run(41).where(F.col("load_date") == day(41).date()).count() == len(BATCH)
+
+
+def test_bronze_finds_late_changes_by_their_load_and_postdated_ones_by_their_time(warehouse, landing):
+    times_and_loads = {1: (day(1), 1), 2: (day(1), 70), 3: (day(70), 1), 4: (None, 70)}
+    rows = [
+        {"change_id": number, "updated_timestamp": time, "load_date": day(load).date()}
+        for number, (time, load) in times_and_loads.items()
+    ]
+    land(landing, "stores", rows)
+    ingest.ingest(landing, warehouse, ["stores"])
+    march = day(60).date()
+    assert_rows(ingest.read_bronze(warehouse, "stores", since=march).select("change_id"), [(3,)])
+    assert_rows(ingest.read_bronze(warehouse, "stores", loaded_since=march).select("change_id"), [(2,), (4,)])
+
+
+def test_bronze_that_began_without_month_folders_loses_no_row(warehouse, landing):
+    def arrive(number):
+        land(landing, "stores", [{"change_id": number, "updated_timestamp": day(number), "load_date": day(9).date()}])
+
+    arrive(1)
+    landing.stream("stores").writeStream.trigger(availableNow=True).start(
+        warehouse.path("bronze", "stores"), "parquet", checkpointLocation=warehouse.path(CHECKPOINTS, "ingest_stores")
+    ).awaitTermination()
+    arrive(2)
+    ingest.ingest(landing, warehouse, ["stores"])
+    assert_rows(ingest.read_bronze(warehouse, "stores", since=day(1).date()).select("change_id"), [(1,), (2,)])
+
+
 def test_closed_versions_are_not_rewritten(store):
     history, table = History(("order_id",), "updated_timestamp", END_OF_TIME), store.table("gold", "history")
     for number in (1, 2, 3):

@@ -24,10 +24,20 @@ PASSED_MARKER = "_passed_gate"
 
 @dataclass(frozen=True)
 class Load:
-    """A way to choose the changes that a run takes. It takes none made more than `reach` before the mark, if set."""
+    """A way to choose the changes that a run takes.
+
+    It takes none made more than `reach` before the mark, if that is set. If it goes `by_arrival`, it takes
+    none loaded before the table's position.
+    """
 
     merge: Callable[..., None]
     reach: timedelta | None = None
+    by_arrival: bool = False
+
+    def first_load(self, silver: Table) -> date | None:
+        """The earliest load whose changes this could take into a table, or None if there is no such bound."""
+        reached = silver.position() if self.by_arrival else None
+        return reached and date.fromisoformat(reached)
 
     def first_day(self, silver: Table) -> date | None:
         """The earliest day whose changes this could take into a table, or None if there is no such bound."""
@@ -39,7 +49,7 @@ class Load:
 
 ABOVE_MARK = Load(load_above_mark, reach=timedelta(0))
 FULL_REFRESH = Load(partial(load_above_mark, full_refresh=True))
-BY_ARRIVAL = Load(partial(load_by_arrival, arrival=LOAD_DATE))
+BY_ARRIVAL = Load(partial(load_by_arrival, arrival=LOAD_DATE), by_arrival=True)
 
 
 def with_lookback(days: int) -> Load:

@@ -1,4 +1,9 @@
-"""Appending landed change files to bronze, exactly once and unchanged."""
+"""Appending landed change files to bronze, exactly once and unchanged.
+
+Bronze has a folder per month, so a read of recent changes or loads never opens the older files. A change
+is filed under the later of its load and its own time. One folder name therefore bounds both, also where a
+source's clock runs ahead.
+"""
 
 from __future__ import annotations
 
@@ -9,14 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of, or_beginning_of_time
-from tillhouse.plans.retail import BRONZE, SOURCES, UPDATED_AT, feed_schema
+from tillhouse.plans.retail import BRONZE, LOAD_DATE, SOURCES, UPDATED_AT, feed_schema
 from tillhouse.session import concurrently
+from tillhouse.sources import files
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import CHECKPOINTS
 from tillhouse.streaming.landing import Landing
 
 # Spark cannot skip Parquet data by a timestamp without zone, so each change is stored with its day too.
 CHANGED_ON = "_changed_on"
+MONTH = "filed_month"
 
 
 def ingest(landing: Landing, warehouse: Warehouse, names: Iterable[str] = SOURCES) -> None:
@@ -24,22 +31,39 @@ def ingest(landing: Landing, warehouse: Warehouse, names: Iterable[str] = SOURCE
 
     The checkpoint lists the files taken and the file sink those committed, so a stop at any point
     neither loses nor doubles a row. Each load gets files of its own, whose Parquet statistics let
-    an incremental read skip the older ones.
+    an incremental read skip the older ones of its month.
     """
 
     def append(name: str) -> None:
+        folder = warehouse.path(BRONZE, name)
         changes = landing.stream(name).withColumn(CHANGED_ON, or_beginning_of_time(day_of(UPDATED_AT)))
-        changes.writeStream.trigger(availableNow=True).start(
-            warehouse.path(BRONZE, name), "parquet", checkpointLocation=warehouse.path(CHECKPOINTS, f"ingest_{name}")
+        writer = changes.withColumn(MONTH, _month(F.greatest(CHANGED_ON, LOAD_DATE))).writeStream
+        # Spark overlooks files that lie beside partition folders, so a table that began without them stays so.
+        if not files.any_matching(warehouse.spark, f"{folder}/*.parquet"):
+            writer = writer.partitionBy(MONTH)
+        writer.trigger(availableNow=True).start(
+            folder, "parquet", checkpointLocation=warehouse.path(CHECKPOINTS, f"ingest_{name}")
         ).awaitTermination()
 
     concurrently(warehouse.spark, append, names)
 
 
-def read_bronze(warehouse: Warehouse, name: str, since: Column | date | None = None) -> DataFrame:
-    """All ingested changes of a source table, or at least those made on the day `since` or later."""
-    rows = warehouse.spark.read.schema(f"{feed_schema(name)}, {CHANGED_ON} date").parquet(warehouse.path(BRONZE, name))
-    if since is not None:
-        # Files that were written without the day are read in full.
-        rows = rows.where((F.col(CHANGED_ON) >= since) | F.isnull(CHANGED_ON))
-    return rows.drop(CHANGED_ON)
+def read_bronze(
+    warehouse: Warehouse, name: str, since: date | None = None, loaded_since: date | None = None
+) -> DataFrame:
+    """All ingested changes of a source table, or at least those made from `since` and loaded from `loaded_since` on."""
+    schema = f"{feed_schema(name)}, {CHANGED_ON} date, {MONTH} int"
+    rows = warehouse.spark.read.schema(schema).parquet(warehouse.path(BRONZE, name))
+    for column, first_day in ((CHANGED_ON, since), (LOAD_DATE, loaded_since)):
+        if first_day is not None:
+            rows = rows.where(_not_before(column, F.lit(first_day)) & _not_before(MONTH, _month(F.lit(first_day))))
+    return rows.drop(CHANGED_ON, MONTH)
+
+
+def _month(day: Column) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def _not_before(column: str, bound: Column) -> Column:
+    """Files that were written without the column are read in full."""
+    return (F.col(column) >= bound) | F.isnull(column)
