@@ -26,7 +26,8 @@ SKEW_SETTINGS = {
 # On one machine, planning outweighs the work of most jobs. These settings let all jobs and streams
 # share their compiled code, keep that of wide rows in pieces that compile quickly, spare each
 # DataFrame call a look at the Python stack, leave out plan texts and Parquet size statistics that
-# nothing reads, and tune the JVM for throughput.
+# nothing reads, and tune the JVM for throughput. Streams rename their local checkpoint files
+# directly, where by default Hadoop starts several processes for each.
 LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:CICompilerCount=8 -XX:ReservedCodeCacheSize=512m"
@@ -39,6 +40,9 @@ LOCAL_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.hadoop.parquet.size.statistics.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.buffer.pageSize": "4m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

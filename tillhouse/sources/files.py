@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -36,12 +36,22 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
 
 
+def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves no _SUCCESS file, for folders in which no reader looks for one."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

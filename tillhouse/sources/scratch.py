@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import OwnFolder
+from tillhouse.sources.files import OwnFolder, unmarked_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -68,5 +68,5 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def _write_and_read(rows: DataFrame, folder: OwnFolder, reader: SparkSession, compression: str | None) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path, compression=compression)
+    unmarked_writer(rows).parquet(path, compression=compression)
     return reader.read.schema(rows.schema).parquet(path)

@@ -130,7 +130,7 @@ class Table:
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         folder = f"{max(map(int, self._folders()), default=0) + 1:08d}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        files.unmarked_writer(rows).parquet(f"{self.path}/{folder}")
         edition = Edition(folder, rows.schema.jsonValue(), kept_files, position)
         written = self._rows(edition)
         if check is not None:
