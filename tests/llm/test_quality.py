@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows
+from tillhouse.llm import recipe
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.linear import Features
 from tillhouse.llm.quality import QualityModel, grade
@@ -66,6 +67,15 @@ def test_held_out_texts_get_their_grades(spark, model):
     assert np.all(tails[0] >= tails[1]) and sum(tails) == pytest.approx(found["expected_grade"].to_numpy())
 
 
+def test_the_recipe_drops_held_out_toxic_texts_and_junk_and_keeps_clean_ones(spark, data_root):
+    docs, labels = (recipe.table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    ratings = recipe.ratings(labels)
+    fitted = QualityModel.fit(docs, ratings.where("doc_id % 4 > 0"))
+    judged = grade(docs.where("doc_id % 4 = 0"), fitted, recipe.CLEAN).join(ratings, "doc_id").toPandas()
+    kept = judged.groupby("grade").kept.mean()
+    assert kept[recipe.TOXIC] < 0.05 and kept[recipe.JUNK] < 0.05 and kept[recipe.CLEAN] > 0.99
+
+
 def test_probabilities_follow_all_ratings_and_not_the_sample(spark):
     rows = [(number, "all alike") for number in range(1000)]
     model = fit(spark, rows, [(number, int(number < 900)) for number in range(1000)], max_rows=100)

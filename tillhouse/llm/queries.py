@@ -51,17 +51,12 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade from junk (0) over well written but toxic (1) to clean (2).
+    """Each document's expected grade from toxic (0) over harmless junk (1) to clean (2).
 
     A document is kept if it is more likely clean than not.
     """
     docs, labels = (recipe.table(spark, data_dir, name) for name in ("documents", "labels"))
-    rating = (
-        F.when(F.col("quality") == 0, recipe.JUNK)
-        .when(F.col("toxic") == 1, recipe.TOXIC)
-        .when((F.col("quality") == 1) & (F.col("toxic") == 0), recipe.CLEAN)
-    )
-    return grade(docs, QualityModel.fit(docs, labels.select("doc_id", rating.alias("grade"))), recipe.CLEAN)
+    return grade(docs, QualityModel.fit(docs, recipe.ratings(labels)), recipe.CLEAN)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

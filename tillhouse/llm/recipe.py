@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.llm.mixing import Mixture
 from tillhouse.llm.tokens import Vocabulary
@@ -11,7 +12,8 @@ from tillhouse.session import with_skew_settings
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 
-JUNK, TOXIC, CLEAN = 0, 1, 2
+# Every further insult lowers a score, and only the lowest grade is open downwards, so toxic texts rank last.
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
 SOURCES = {"web": range(0, 10), "reference": range(10, 15), "books": range(15, 20)}
 DOMAIN_WEIGHTS = {"web": 45, "reference": 30, "books": 20, "other": 5}
@@ -32,6 +34,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return with_skew_settings(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def ratings(labels: DataFrame) -> DataFrame:
+    """Each labelled `doc_id` with the `grade` that its flags `quality` and `toxic` give, or null if they don't tell."""
+    quality, toxic = F.col("quality"), F.col("toxic")
+    grade = F.when(toxic == 1, TOXIC).when(quality == 0, JUNK).when((quality == 1) & (toxic == 0), CLEAN)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
 def byte_vocabulary(spark: SparkSession) -> Vocabulary:
     """The byte-level vocabulary in which budgets are counted and sequences packed."""
     return Vocabulary(spark, "byte_bpe_50k.json", END_ID)
