@@ -105,7 +105,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_margin: float = M
     """The rows whose text has a letter and isn't ambiguous, with all their columns and a null `lang` filled in.
 
     Each row is judged alone, whatever its id. A model that learnt nothing finds no text ambiguous.
+    Documents that have no column `lang` get one.
     """
+    if "lang" not in docs.columns:
+        docs = docs.withColumn("lang", F.lit(None).cast("string"))
     # Behind a generator, the prediction is not computed a second time for the filter.
     prediction = F.inline_outer(F.array(model.prediction(docs.sparkSession, min_margin)))
     judged = docs.where(_has_letter()).select(F.struct("*").alias("row"), prediction).where("NOT ambiguous")

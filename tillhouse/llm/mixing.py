@@ -7,14 +7,15 @@ its children are, so a shortage passes to an ancestor only after the siblings ar
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import total_before
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, matched
 from tillhouse.session import small_frame
 from tillhouse.sources.scratch import stage
 
@@ -47,6 +48,14 @@ class Mixture:
         if not all(isinstance(path, tuple) and 1 <= len(path) <= len(LEVELS) for path in self.weights):
             raise ValueError(f"a weight's path is a tuple that follows {LEVELS}")
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> Mixture:
+        """Read the fields as JSON can hold them, with `weights` as a tree.
+
+        A node is its weight, or has a `weight` and `children`: {"web": {"weight": 3, "children": {"en": 2}}}.
+        """
+        return cls(**{**settings, "weights": dict(_paths(settings.get("weights", {})))})
+
 
 def mix(docs: DataFrame, mixture: Mixture, n_tokens: Column) -> DataFrame:
     """Select documents to the mixture's weights, measuring each by `n_tokens`.
@@ -75,6 +84,15 @@ def mix(docs: DataFrame, mixture: Mixture, n_tokens: Column) -> DataFrame:
     return taken.withColumn("lot", lot(F.col("epoch")))
 
 
+def mixed_documents(docs: DataFrame, mixture: Mixture, n_tokens: Column) -> DataFrame:
+    """The rows that `mix` selects, with all their columns, once for each `epoch` in which they are taken.
+
+    Rows without an id go, and rows that share one stay or go together. A column `epoch` is replaced.
+    """
+    taken = mix(docs.where("doc_id IS NOT NULL"), mixture, n_tokens).select("doc_id", "epoch").distinct()
+    return matched(docs.drop("epoch"), taken, "doc_id")
+
+
 def ledger(docs: DataFrame, mixture: Mixture, n_tokens: Column) -> DataFrame:
     """The `doc_id`, leaf and `n_tokens` of each document that has tokens."""
     domains = small_frame(docs.sparkSession, mixture.domains.items(), "source string, domain string")
@@ -105,6 +123,14 @@ def quotas(entries: DataFrame, mixture: Mixture) -> DataFrame:
     return budgeted.select(*LEVELS, "supply", F.round("budget").cast("long").alias("quota"))
 
 
+def _paths(nodes: Mapping[str, Any], parent: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], float]]:
+    """The path and weight of each node of a tree."""
+    for name, node in nodes.items():
+        weight, children = (node["weight"], node["children"]) if isinstance(node, Mapping) else (node, {})
+        yield (*parent, name), weight
+        yield from _paths(children, (*parent, name))
+
+
 def _weighted(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     """Add the weight of each leaf's node at every level."""
     for depth, level in enumerate(LEVELS, 1):

@@ -112,10 +112,13 @@ def grade(docs: DataFrame, model: QualityModel, min_grade: float, min_probabilit
     A text that is null or blank is never kept. A model without ratings keeps all others. Other
     columns are ignored, and no rows give no rows.
     """
-    prediction = model.prediction(docs.sparkSession, min_grade).alias("prediction")
-    judged = docs.select("doc_id", prediction, F.coalesce(text().rlike(r"\S"), F.lit(False)).alias("written"))
-    likely = F.coalesce(F.col("prediction.tail_probability") >= min_probability, F.lit(True))
-    return judged.select("doc_id", "prediction.*", (F.col("written") & likely).alias("kept"))
+    judged = _judged(docs.select("doc_id", "text"), model, min_grade, min_probability)
+    return judged.select("row.doc_id", "*").drop("row")
+
+
+def keep_graded(docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
+    """The rows that `grade` would keep, with all their columns. Nothing is shuffled."""
+    return _judged(docs, model, min_grade, min_probability).where("kept").select("row.*")
 
 
 def text_features(texts: Ragged) -> Features:
@@ -149,6 +152,15 @@ def text_features(texts: Ragged) -> Features:
     return Features(present.columns, np.ones_like(present.values))
 
 
+def _judged(docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float) -> DataFrame:
+    # Behind a generator, the prediction is not computed a second time for a filter.
+    prediction = F.inline_outer(F.array(model.prediction(docs.sparkSession, min_grade)))
+    written = F.coalesce(text().rlike(r"\S"), F.lit(False))
+    likely = F.coalesce(F.col("tail_probability") >= min_probability, F.lit(True))
+    judged = docs.select(F.struct("*").alias("row"), written.alias("written"), prediction)
+    return judged.withColumn("kept", F.col("written") & likely).drop("written")
+
+
 def _shortened(hashes: Ragged) -> Ragged:
     return hashes.holding(hashes.values >> np.uint64(64 - HASH_BITS))
 
