@@ -7,7 +7,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from tests.comparison import ask
+from tests.support import assert_rows
 from tillhouse.audits import queries as audits
+from tillhouse.operators import sketches
 from tillhouse.plans.retail import SOURCES
 from tillhouse.reports import queries as reports
 
@@ -41,6 +43,15 @@ def test_hot_keys(spark, trading_data):
                 assert abs(row.approx_rows - counts[row.key_value]) <= 0.005 * total
 
 
+def test_sketches_of_more_tasks_than_teams_and_of_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TEAMS", 4)
+    rows = spark.range(0, 300, numPartitions=11).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    assert_rows(sketches.hot_values(rows, "key", 0.1), [(-1, 100, 200)])
+    assert_rows(sketches.profile(rows), [("key", 300, 100, None, 101)])
+    assert_rows(sketches.hot_values(rows.where("key > 300"), "key", 0.1), [])
+    assert_rows(sketches.profile(rows.where("key > 300")), [("key", 0, 0, None, 0)])
+
+
 def test_distinct_customers_at_every_level(spark, trading_data):
     statement = """
         SELECT orders, buyers, order_count, approx_customers

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # 2^14 registers give a distinct count with a standard error of 0.8%, in about 8 KB.
@@ -13,6 +13,9 @@ DISTINCT_PRECISION = 14
 # With this many counters, a frequency is off by less than 0.05% of the rows.
 FREQUENCY_COUNTERS = 10_000
 
+# The tasks' sketches are first merged in this many teams, so the last task's work doesn't grow with the input.
+TEAMS = 512
+
 
 def distinct_sketch(column: str) -> Column:
     """An aggregate that summarises the distinct non-null values of a column of any type."""
@@ -26,10 +29,14 @@ def hot_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """
     bar = 0.75 * share
     places = 2 * math.ceil(1 / bar)
-    top = F.expr(f"approx_top_k(`{column}`, {places}, {max(FREQUENCY_COUNTERS, 16 * places)})")
+    counters = max(FREQUENCY_COUNTERS, 16 * places)
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {places})")
     return (
-        rows.where(F.isnotnull(column))
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        _teams(rows.where(F.isnotnull(column)))
+        .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {counters})").alias("sketch"), F.count("*").alias("rows"))
+        # Spark fails to combine no sketches at all. With a key, there is then no group to combine.
+        .groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= bar * F.col("total_rows"))
     )
@@ -38,14 +45,28 @@ def hot_values(rows: DataFrame, column: str, share: float) -> DataFrame:
 def profile(rows: DataFrame) -> DataFrame:
     """Per column, in one pass: its rows, nulls, longest text and estimated distinct values."""
 
-    def line(name: str, kind: str) -> Column:
+    def summary(name: str, kind: str) -> Column:
         longest = F.max(F.length(name)) if kind == "string" else F.lit(None).cast("int")
+        return F.struct(
+            F.count("*").alias("rows"),
+            F.count_if(F.isnull(name)).alias("nulls"),
+            longest.alias("longest"),
+            distinct_sketch(name).alias("sketch"),
+        ).alias(name)
+
+    def line(name: str) -> Column:
+        team = F.col(name)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            longest.alias("max_length"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
+            F.zeroifnull(F.sum(team["rows"])).alias("row_count"),
+            F.zeroifnull(F.sum(team["nulls"])).alias("null_count"),
+            F.max(team["longest"]).alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg(team["sketch"])).alias("approx_distinct"),
         )
 
-    return rows.agg(F.array(*(line(name, kind) for name, kind in rows.dtypes)).alias("lines")).select(F.inline("lines"))
+    summaries = _teams(rows).agg(*(summary(name, kind) for name, kind in rows.dtypes))
+    return summaries.agg(F.array(*map(line, rows.columns)).alias("lines")).select(F.inline("lines"))
+
+
+def _teams(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("_team", F.spark_partition_id() % TEAMS).groupBy("_team")
