@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
@@ -13,6 +16,7 @@ from tillhouse import cli
 from tillhouse.plans.daily.job import TABLES
 from tillhouse.plans.daily.queries import csv_to_gold
 from tillhouse.plans.retail import SOURCES
+from tillhouse.streaming.ingest import read_bronze
 
 RECORDS = {
     "customers": ["1,Ada,Oakenshaw,ada@example.test,555-0100,Lyon,Rhone,FR"],
@@ -84,15 +88,47 @@ def test_one_command_takes_an_export_to_gold_and_another_erases_a_customer(run,
     assert run("gold", "--date", "2026-01-02") == 0
     assert all(editions(warehouse)[name] == built[name] for name in TABLES)
 
-    before = contents()
+    before, changes = contents(), read_bronze(warehouse, "customers").toArrow()
     made_up.write_table(tmp_path / "gone.parquet", [{"customer_id": 1}], "customer_id bigint")
     assert run("erase", "--customers", tmp_path / "gone.parquet") == 0
     assert f"{warehouse.root}/gold/dim_customers/00000001" in capsys.readouterr().out.splitlines()
     after = contents()
+    before["bronze", "customers_settled"] = changes
     assert {name: len(rows) for name, rows in after.items()} == {name: len(rows) for name, rows in before.items()}
     assert "Oakenshaw" in str(before) and "Oakenshaw" not in str(after) and "Wren" in str(after)
 
 
+def test_erased_values_leave_bronze_and_no_rebuild_restores_them(run, warehouse, landing, tmp_path, capsys):
+    def arrive(number, last_name):
+        stamps = {"change_id": number, "updated_timestamp": day(number), "load_date": day(number).date()}
+        land(landing, "customers", [{"customer_id": number, "last_name": last_name, **stamps}])
+        steps = ("--step", "ingest", "--step", "silver", "--table", "customers_tech", "--full-refresh")
+        assert run("refresh", "--landing", landing.root, "--date", day(number).date(), *steps) == 0
+
+    def erase(number):
+        made_up.write_table(tmp_path / "gone.parquet", [{"customer_id": number}], "customer_id bigint")
+        with stopping(after=1), pytest.raises(Stop):
+            run("erase", "--customers", tmp_path / "gone.parquet")
+        capsys.readouterr()
+        assert run("erase", "--customers", tmp_path / "gone.parquet") == 0
+        for line in capsys.readouterr().out.splitlines():
+            path = Path(line.removeprefix("file:"))
+            assert path.is_relative_to(warehouse.root)
+            (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+
+    arrive(1, "Oakenshaw")
+    arrive(2, "Pellow")
+    erase(1)
+    arrive(3, "Quill")
+    erase(2)
+    arrive(40, "Rook")
+    expected = [(1, None), (2, None), (3, "Quill"), (40, "Rook")]
+    for rows in (read_bronze(warehouse, "customers"), warehouse.table("silver_tech", "customers_tech").read()):
+        assert_rows(rows.select("customer_id", "last_name"), expected)
+    on_disk = str([pq.read_table(path).to_pylist() for path in Path(warehouse.root).rglob("*.parquet")])
+    assert "Quill" in on_disk and "Oakenshaw" not in on_disk and "Pellow" not in on_disk
+
+
 def test_three_exports_reach_gold_with_their_news_only(spark, tmp_path):
     def export(number, **others):
         sound = {name: [f"{record},,{day(1)},Y" for record in records] for name, records in RECORDS.items()}

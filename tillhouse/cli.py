@@ -123,11 +123,11 @@ def sync_deletes(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def erase(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Erase customers' names, emails and phones from all tables, and list the old folders that still hold them."""
-    tables = [table for table in Warehouse(spark, args.warehouse).tables().values() if erasure.concerns(table.read())]
-    for folder in erasure.erase(tables, spark.read.schema("customer_id bigint").parquet(args.customers)):
-        print(folder)
-    log.warning("change files in the landing zone and in bronze are not tables, and were left as they are")
+    """Erase customers' names, emails and phones from all tables, and list the old paths that still hold them."""
+    customers = spark.read.schema("customer_id bigint").parquet(args.customers)
+    for path in erasure.erase_everywhere(Warehouse(spark, args.warehouse), customers):
+        print(path)
+    log.warning("the landing zone was left as it is; its files can be removed once every job has taken them")
     return True
 
 

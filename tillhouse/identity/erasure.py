@@ -11,7 +11,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import fetch
 from tillhouse.sources.key_ranges import in_key_ranges
 from tillhouse.sources.scratch import staged
-from tillhouse.sources.warehouse import Table
+from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.streaming.ingest import settle
 
 KEY = "customer_id"
 PERSONAL = ("first_name", "last_name", "email", "phone")
@@ -49,3 +50,12 @@ def erase(tables: Iterable[Table], customers: DataFrame) -> list[str]:
                 table.replace(in_key_ranges(marked.withColumns(blanked).drop("_erased"), [KEY]), table.position())
             superseded += table.unused_folders()
     return superseded
+
+
+def erase_everywhere(warehouse: Warehouse, customers: DataFrame) -> list[str]:
+    """`erase` in every table that has customers, and in their ingested changes, so that no rebuild restores a value.
+
+    The result is the files and folders that the warehouse no longer reads, for their owner to remove.
+    """
+    change_files = settle(warehouse, "customers")
+    return change_files + erase((table for table in warehouse.tables().values() if concerns(table.read())), customers)

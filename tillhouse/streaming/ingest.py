@@ -7,8 +7,10 @@ source's clock runs ahead.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from datetime import date
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from tillhouse.functions.clock import day_of, or_beginning_of_time
 from tillhouse.plans.retail import BRONZE, LOAD_DATE, SOURCES, UPDATED_AT, feed_schema
 from tillhouse.session import concurrently
 from tillhouse.sources import files
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming.job import CHECKPOINTS
 from tillhouse.streaming.landing import Landing
 
@@ -52,14 +54,48 @@ def read_bronze(
     warehouse: Warehouse, name: str, since: date | None = None, loaded_since: date | None = None
 ) -> DataFrame:
     """All ingested changes of a source table, or at least those made from `since` and loaded from `loaded_since` on."""
-    schema = f"{feed_schema(name)}, {CHANGED_ON} date, {MONTH} int"
-    rows = warehouse.spark.read.schema(schema).parquet(warehouse.path(BRONZE, name))
+    rows, settled = _ingested(warehouse, name), _settled(warehouse, name)
+    if settled.exists():
+        rows = _unsettled(rows, settled).unionByName(settled.read())
     for column, first_day in ((CHANGED_ON, since), (LOAD_DATE, loaded_since)):
         if first_day is not None:
             rows = rows.where(_not_before(column, F.lit(first_day)) & _not_before(MONTH, _month(F.lit(first_day))))
     return rows.drop(CHANGED_ON, MONTH)
 
 
+def settle(warehouse: Warehouse, name: str) -> list[str]:
+    """Take a source's ingested changes into a stored table, which unlike a stream's files can be rewritten.
+
+    `read_bronze` gives the same rows before and after. The result is the files that it no longer opens,
+    for their owner to remove. A stopped call changes nothing, and a repeated one takes only newer files.
+    """
+    spark, folder = warehouse.spark, warehouse.path(BRONZE, name)
+    if not files.any_matching(spark, folder):
+        return []
+    rows, settled = _ingested(warehouse, name), _settled(warehouse, name)
+    taken = {basename(path) for path in rows.inputFiles()}
+    position = json.dumps(sorted(taken))
+    if position != settled.position():
+        settled.append(_unsettled(rows, settled), position)
+    present = files.matching(spark, f"{folder}/*.parquet") | files.matching(spark, f"{folder}/{MONTH}=*/*.parquet")
+    return [path for path in present if basename(path) in taken]
+
+
+def _ingested(warehouse: Warehouse, name: str) -> DataFrame:
+    schema = f"{feed_schema(name)}, {CHANGED_ON} date, {MONTH} int"
+    return warehouse.spark.read.schema(schema).parquet(warehouse.path(BRONZE, name))
+
+
+def _settled(warehouse: Warehouse, name: str) -> Table:
+    """Its position names the ingested files that it stands for."""
+    return warehouse.table(BRONZE, f"{name}_settled")
+
+
+def _unsettled(ingested: DataFrame, settled: Table) -> DataFrame:
+    """Spark applies this filter to its list of files, so the others are never opened."""
+    return ingested.where(~F.col("_metadata.file_name").isin(json.loads(settled.position() or "[]")))
+
+
 def _month(day: Column) -> Column:
     return F.year(day) * 100 + F.month(day)
 
