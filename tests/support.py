@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 from unittest import mock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ from tillhouse.streaming.landing import Landing
 # Keys of a dozen rows are sliced, and every stored file is large enough to be searched and kept.
 STRAINED_SETTINGS = {SLICE_ROWS_SETTING: "4", FILE_BYTES_SETTING: "1500"}
 
+# Every table counts as too large to broadcast.
+UNBROADCAST_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def start_session() -> SparkSession:
     """A local session for many short jobs, which don't repay the JVM's optimising compiler."""
@@ -63,6 +67,20 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffled(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Yield a record that, after the block, holds the `rows` and `bytes` that its jobs wrote to shuffles."""
+    context, volume = spark.sparkContext._jsc.sc(), SimpleNamespace(rows=0, bytes=0)
+    first = context.dagScheduler().nextStageId()
+    yield volume
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            metrics = context.statusStore().lastStageAttempt(number)
+            volume.rows += metrics.shuffleWriteRecords()
+            volume.bytes += metrics.shuffleWriteBytes()
+
+
 def land(landing: Landing, name: str, changes: Sequence[Mapping]) -> None:
     """Drop one file of changes into a table's landing folder."""
     made_up.write_table(Path(landing.root, name, f"{uuid.uuid4().hex}.parquet"), changes, feed_schema(name))

@@ -11,6 +11,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import fetch
 from tillhouse.sources.key_ranges import in_key_ranges
 from tillhouse.sources.scratch import staged
+from tillhouse.sources.sieve import amend
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming.ingest import settle
 
@@ -45,9 +46,7 @@ def erase(tables: Iterable[Table], customers: DataFrame) -> list[str]:
         for table in tables:
             rows = table.read()
             if table.edition().kept_files or not fetch(rows, keys).where(personal_values(rows) > 0).isEmpty():
-                marked = lookup(rows, keys.withColumn("_erased", F.lit(True)), KEY)
-                blanked = {name: F.when(F.isnull("_erased"), F.col(name)) for name in personal_columns(rows)}
-                table.replace(in_key_ranges(marked.withColumns(blanked).drop("_erased"), [KEY]), table.position())
+                table.replace(_erased(rows, keys), table.position())
             superseded += table.unused_folders()
     return superseded
 
@@ -59,3 +58,13 @@ def erase_everywhere(warehouse: Warehouse, customers: DataFrame) -> list[str]:
     """
     change_files = settle(warehouse, "customers")
     return change_files + erase((table for table in warehouse.tables().values() if concerns(table.read())), customers)
+
+
+def _erased(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    def blank(shown: DataFrame) -> DataFrame:
+        blanked = {name: F.when(F.isnull("_erased"), F.col(name)) for name in personal_columns(rows)}
+        return lookup(shown, keys.withColumn("_erased", F.lit(True)), KEY).withColumns(blanked).drop("_erased")
+
+    erased = amend(rows, keys, blank)
+    # Only the customers' own tables are searched by that key. Sorting orders by it would shuffle them for nothing.
+    return in_key_ranges(erased, [KEY]) if rows.columns[0] == KEY else erased

@@ -11,6 +11,7 @@ from tillhouse.operators.changes import ChangeFeed, latest_per_key
 from tillhouse.operators.joins import among, lookup, not_among
 from tillhouse.sources.key_ranges import in_key_ranges, near
 from tillhouse.sources.scratch import staged
+from tillhouse.sources.sieve import candidates
 from tillhouse.sources.warehouse import Table
 
 
@@ -20,7 +21,7 @@ class AmbiguousMergeError(ValueError):
 
 def fetch(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that have one of `keys`. Of a table in key ranges, little else is read."""
-    return among(near(stored, keys), keys.distinct(), keys.columns)
+    return among(candidates(near(stored, keys), keys), keys.distinct(), keys.columns)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
