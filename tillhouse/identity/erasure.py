@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import fetch
 from tillhouse.sources.key_ranges import in_key_ranges
+from tillhouse.sources.nested import Nested
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.sieve import amend
 from tillhouse.sources.warehouse import Table, Warehouse
@@ -19,7 +21,7 @@ KEY = "customer_id"
 PERSONAL = ("first_name", "last_name", "email", "phone")
 
 
-def personal_columns(rows: DataFrame) -> list[str]:
+def personal_columns(rows: DataFrame | Nested) -> list[str]:
     """The columns that describe a customer, under their source names or those of the wide table."""
     return [name for name in rows.columns if name.removeprefix("customer_") in PERSONAL]
 
@@ -44,9 +46,12 @@ def erase(tables: Iterable[Table], customers: DataFrame) -> list[str]:
     superseded = []
     with staged(customers.select(KEY).dropna().distinct()) as keys:
         for table in tables:
-            rows = table.read()
+            stored = table.read_nested()
+            if not {KEY, *personal_columns(stored)} <= set(stored.rows.columns):
+                stored = Nested.of(stored.flat())
+            rows = stored.rows
             if table.edition().kept_files or not fetch(rows, keys).where(personal_values(rows) > 0).isEmpty():
-                table.replace(_erased(rows, keys), table.position())
+                table.replace(replace(stored, rows=_erased(rows, keys)), table.position())
             superseded += table.unused_folders()
     return superseded
 
