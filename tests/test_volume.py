@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import UNBROADCAST_SETTINGS, assert_rows, session_with, shuffled
+from tests.support import UNBROADCAST_SETTINGS, assert_rows, day, session_with, shuffled
 from tillhouse.identity import erasure
+from tillhouse.learning import recommendations
 from tillhouse.sources.key_ranges import FILE_BYTES_SETTING
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.sieve import amend, candidates
@@ -43,3 +44,16 @@ def test_erasure_shuffles_only_the_orders_of_erased_customers(store):
         erasure.erase([table], spark.range(5).toDF("customer_id"))
     assert volume.rows < ROWS / 10
     assert_rows(table.read().agg(F.count("*"), F.count("customer_email")), [(ROWS, ROWS * 99 // 100)])
+
+
+def test_the_recommender_shuffles_neither_pairs_nor_votes(store, monkeypatch):
+    """Each customer buys 20 times among the 60 products of one of 20 tastes."""
+    product = "id DIV 20 % 20 * 60 + pmod(hash(id), 60) AS product_id"
+    sold = store.spark.range(ROWS).selectExpr("id DIV 20 AS customer_id", product, "date'2026-01-01' order_timestamp")
+    with shuffled(store.spark) as volume:
+        suggested = recommendations.recommend(sold, day(2).date()).collect()
+    assert volume.rows < 16 * ROWS
+    assert len(suggested) == ROWS / 2 and all(row.product_id // 60 == row.customer_id % 20 for row in suggested)
+
+    monkeypatch.setattr(recommendations, "PILE", 5)
+    assert_rows(recommendations.recommend(sold, day(2).date()), suggested)
