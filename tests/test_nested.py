@@ -8,9 +8,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, day, land
+from tests.support import assert_rows, day, executed_plan, land
+from tillhouse.operators.history import History
 from tillhouse.plans.daily.job import DailyRefresh
-from tillhouse.plans.gold import facts, wide
+from tillhouse.plans.gold import facts, star, wide
+from tillhouse.plans.gold.dimensions import DIMENSIONS
 from tillhouse.plans.retail import run_time
 from tillhouse.plans.silver import layer
 from tillhouse.sources.warehouse import Warehouse
@@ -59,3 +61,15 @@ def test_a_nested_table_can_be_appended_to_and_revised(job, table):
     table.replace(stored)
     assert_rows(table.written_after(""), stored.flat().collect())
     assert table.revise(second.select("order_id"), lambda rows: rows.where("order_id = 1")).count() == 30
+
+
+def test_a_history_takes_its_members_without_pairing_lines_and_staff(job, monkeypatch):
+    sources = {}
+    monkeypatch.setattr(History, "snapshot", lambda _, table, source: sources.update({Path(table.path).name: source}))
+    star.advance(job.warehouse)
+    lists_read = {"dim_customers": 0, "dim_stores": 0, "dim_orders": 1, "dim_products": 1, "dim_employees": 1}
+    for name, dimension in DIMENSIONS.items():
+        final_plan = executed_plan(sources[name]).split("Initial Plan")[0]
+        assert final_plan.count("Generate ") == lists_read[name]
+        expected = job.table(wide.NAME).read().select(*dimension.columns).distinct()
+        assert_rows(sources[name].drop(dimension.stamp_column), expected.collect())
