@@ -65,7 +65,11 @@ def test_a_nested_table_can_be_appended_to_and_revised(job, table):
 
 def test_a_history_takes_its_members_without_pairing_lines_and_staff(job, monkeypatch):
     sources = {}
-    monkeypatch.setattr(History, "snapshot", lambda _, table, source: sources.update({Path(table.path).name: source}))
+
+    def snapshot(history, table, source, **options):
+        sources[Path(table.path).name] = source
+
+    monkeypatch.setattr(History, "snapshot", snapshot)
     star.advance(job.warehouse)
     lists_read = {"dim_customers": 0, "dim_stores": 0, "dim_orders": 1, "dim_products": 1, "dim_employees": 1}
     for name, dimension in DIMENSIONS.items():
@@ -73,3 +77,10 @@ def test_a_history_takes_its_members_without_pairing_lines_and_staff(job, monkey
         assert final_plan.count("Generate ") == lists_read[name]
         expected = job.table(wide.NAME).read().select(*dimension.columns).distinct()
         assert_rows(sources[name].drop(dimension.stamp_column), expected.collect())
+
+
+def test_a_restart_takes_no_stored_snapshot_again(job, monkeypatch):
+    taken = []
+    monkeypatch.setattr(History, "new_versions", lambda *arguments: taken.append(arguments))
+    job.run(["dimensions"])
+    assert not taken and all(job.statuses[name] == "ok" for name in DIMENSIONS)
