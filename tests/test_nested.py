@@ -84,3 +84,8 @@ def test_a_restart_takes_no_stored_snapshot_again(job, monkeypatch):
     monkeypatch.setattr(History, "new_versions", lambda *arguments: taken.append(arguments))
     job.run(["dimensions"])
     assert not taken and all(job.statuses[name] == "ok" for name in DIMENSIONS)
+
+
+def test_the_report_counts_each_line_and_employee(job):
+    counts = {line.table_name: line.row_count for line in job.report().collect()}
+    assert (counts["orders_tech"], counts[wide.NAME], counts[facts.NAME]) == (2, 31, 31)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import UNBROADCAST_SETTINGS, assert_rows, day, session_with, shuffled
 from tillhouse.identity import erasure
 from tillhouse.learning import recommendations
+from tillhouse.operators.merge import upsert_into
 from tillhouse.sources.key_ranges import FILE_BYTES_SETTING
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.sieve import amend, candidates
@@ -57,3 +58,12 @@ def test_the_recommender_shuffles_neither_pairs_nor_votes(store, monkeypatch):
 
     monkeypatch.setattr(recommendations, "PILE", 5)
     assert_rows(recommendations.recommend(sold, day(2).date()), suggested)
+
+
+def test_a_merge_shuffles_no_row_that_it_keeps(store):
+    spark, table = store.spark, store.table("layer", "rows")
+    table.replace(spark.range(ROWS).selectExpr("id", "0 AS value"))
+    with shuffled(spark) as volume:
+        upsert_into(table, spark.range(0, ROWS + 1, 100).selectExpr("id", "1 AS value"), ["id"])
+    assert volume.rows < ROWS / 10
+    assert_rows(table.read(), [(key, int(key % 100 == 0)) for key in range(ROWS + 1)])
