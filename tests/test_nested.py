@@ -8,8 +8,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, day, executed_plan, land
+from tests.support import UNBROADCAST_SETTINGS, assert_rows, day, executed_plan, land, session_with, shuffled
 from tillhouse.operators.history import History
+from tillhouse.operators.joins import LIST_ROWS
+from tillhouse.operators.skew import SLICE_ROWS_SETTING
+from tillhouse.operators.wide import Part, nested_table, wide_table
 from tillhouse.plans.daily.job import DailyRefresh
 from tillhouse.plans.gold import facts, star, wide
 from tillhouse.plans.gold.dimensions import DIMENSIONS
@@ -89,3 +92,16 @@ def test_a_restart_takes_no_stored_snapshot_again(job, monkeypatch):
 def test_the_report_counts_each_line_and_employee(job):
     counts = {line.table_name: line.row_count for line in job.report().collect()}
     assert (counts["orders_tech"], counts[wide.NAME], counts[facts.NAME]) == (2, 31, 31)
+
+
+@pytest.mark.parametrize("slice_rows", ["100", "1000000"])
+def test_lines_are_shuffled_once_into_bounded_lists_however_large_an_order(spark, slice_rows):
+    session = session_with(spark, {**UNBROADCAST_SETTINGS, SLICE_ROWS_SETTING: slice_rows})
+    lines = session.range(3000).selectExpr("IF(id < 1000, 0, id) AS order_id", "id AS order_item_id")
+    tables = {"orders": session.range(3000).toDF("order_id"), "order_items": lines}
+    parts = [Part("orders", ("order_id",)), wide.LINE_LIST.only(["order_item_id"])]
+    table = nested_table(parts, wide_table(parts, tables), lines.columns)
+    with shuffled(session) as volume:
+        stored = table.rows.collect()
+    assert volume.rows < 6100 and max(len(row.order_items or ()) for row in stored) == LIST_ROWS
+    assert_rows(table.flat(), tables["orders"].join(lines, "order_id", "left").collect())
