@@ -14,10 +14,11 @@ from tillhouse.operators.joins import LIST_ROWS
 from tillhouse.operators.skew import SLICE_ROWS_SETTING
 from tillhouse.operators.wide import Part, nested_table, wide_table
 from tillhouse.plans.daily.job import DailyRefresh
-from tillhouse.plans.gold import facts, star, wide
+from tillhouse.plans.gold import checks, facts, star, wide
 from tillhouse.plans.gold.dimensions import DIMENSIONS
 from tillhouse.plans.retail import run_time
 from tillhouse.plans.silver import layer
+from tillhouse.sources.nested import Nested
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 
@@ -105,3 +106,21 @@ def test_lines_are_shuffled_once_into_bounded_lists_however_large_an_order(spark
         stored = table.rows.collect()
     assert volume.rows < 6100 and max(len(row.order_items or ()) for row in stored) == LIST_ROWS
     assert_rows(table.flat(), tables["orders"].join(lines, "order_id", "left").collect())
+
+
+def test_the_gold_gate_finds_every_repeat_without_shuffling_sound_orders_per_employee(job):
+    """Order 1 repeats an employee, 2 repeats a line, 3 is stored twice, and 4 lies in two rows that share no line."""
+    staff = list(range(40))
+    orders = [(1, [1], [1, 1]), (2, [2, 2], None), (3, [3], [1, 2]), (3, [3], [2]), (4, [4], [1]), (4, [5], [1])]
+    orders += [(number, list(range(20)), staff) for number in range(5, 55)]
+    rows = job.spark.createDataFrame(orders, "order_id long, lines array<long>, staff array<long>").selectExpr(
+        *("order_id", "1L AS store_id", "1L AS customer_id"),
+        "transform(lines, id -> named_struct('order_item_id', id, 'product_id', id)) AS lines",
+        "transform(staff, id -> named_struct('employee_id', id)) AS staff",
+    )
+    gold, fact = checks.read(job.warehouse), Nested(rows, ("lines", "staff"), wide.KEYS)
+    with shuffled(job.spark) as volume:
+        report = checks.gate(gold | {facts.NAME: fact}).collect()
+    assert volume.rows < fact.count() / 10
+    assert [line.failures for line in report if line.check_name == "unique"] == [3]
+    assert_rows(checks.gate(gold | {facts.NAME: fact.flat()}), report)
