@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import UNBROADCAST_SETTINGS, assert_rows, day, session_with, shuffled
+from tests.test_pruning import changes
 from tillhouse.identity import erasure
 from tillhouse.learning import recommendations
+from tillhouse.operators.incremental import load_by_arrival
 from tillhouse.operators.merge import upsert_into
+from tillhouse.plans.gold.facts import refresh_line_fact
+from tillhouse.plans.retail import feed
 from tillhouse.sources.key_ranges import FILE_BYTES_SETTING
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.sieve import amend, candidates
@@ -67,3 +71,26 @@ def test_a_merge_shuffles_no_row_that_it_keeps(store):
         upsert_into(table, spark.range(0, ROWS + 1, 100).selectExpr("id", "1 AS value"), ["id"])
     assert volume.rows < ROWS / 10
     assert_rows(table.read(), [(key, int(key % 100 == 0)) for key in range(ROWS + 1)])
+
+
+def test_the_line_fact_shuffles_only_touched_orders_from_its_second_run_on(store):
+    silver, fact = {name: store.table("silver", name) for name in ("orders", "order_items")}, store.table("gold", "f")
+    for number in (1, 2):
+        for name, table in silver.items():
+            load_by_arrival(table, changes(store, name, number), feed(name), "load_date", day(number))
+        with shuffled(store.spark) as volume:
+            refresh_line_fact(fact, *silver.values(), day(number).date())
+    assert volume.rows < ROWS / 10
+    assert_rows(fact.read().groupBy("refreshed_on").count(), [(day(1).date(), ROWS - 2), (day(2).date(), 3)])
+
+
+def test_the_line_fact_sees_a_batch_that_shares_the_last_stamp_and_precedes_the_next_day(store):
+    silver, fact = {name: store.table("silver", name) for name in ("orders", "order_items")}, store.table("gold", "f")
+    for name, table in silver.items():
+        load_by_arrival(table, changes(store, name, 1), feed(name), "load_date", day(1))
+    refresh_line_fact(fact, *silver.values(), day(1).date())
+    for key, today in ((3, 1), (ROWS - 1, 2)):
+        batch = changes(store, "order_items", 2).where(F.col("order_id") == key)
+        load_by_arrival(silver["order_items"], batch, feed("order_items"), "load_date", day(today))
+    refresh_line_fact(fact, *silver.values(), day(2).date())
+    assert_rows(fact.read().where(F.col("refreshed_on") == day(2).date()).select("order_id"), [(3,), (ROWS - 1,)])
