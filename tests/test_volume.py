@@ -9,6 +9,8 @@ from tests.support import UNBROADCAST_SETTINGS, assert_rows, day, session_with,
 from tests.test_pruning import changes
 from tillhouse.identity import erasure
 from tillhouse.learning import recommendations
+from tillhouse.operators.changes import latest_per_key
+from tillhouse.operators.history import History
 from tillhouse.operators.incremental import load_by_arrival
 from tillhouse.operators.merge import upsert_into
 from tillhouse.plans.gold.facts import refresh_line_fact
@@ -94,3 +96,13 @@ def test_the_line_fact_sees_a_batch_that_shares_the_last_stamp_and_precedes_the_
         load_by_arrival(silver["order_items"], batch, feed("order_items"), "load_date", day(today))
     refresh_line_fact(fact, *silver.values(), day(2).date())
     assert_rows(fact.read().where(F.col("refreshed_on") == day(2).date()).select("order_id"), [(3,), (ROWS - 1,)])
+
+
+def test_a_snapshot_shuffles_its_source_and_the_open_keys_once_each(store):
+    history, table = History(("key",), "changed", one_row_per_key=True), store.table("gold", "history")
+    for time in ("1", "IF(id % 100 = 0, 2, 1)"):
+        source = stage(store.spark.range(ROWS).selectExpr(f"date_from_unix_date({time}) changed", "nullif(id, 0) key"))
+        with shuffled(store.spark) as volume:
+            history.snapshot(table, latest_per_key(source, ["key"], ["changed"]))
+    assert volume.rows < 2.2 * ROWS and table.read().where("valid_to IS NULL").count() == ROWS
+    assert_rows(table.read().where("valid_to IS NOT NULL").select("key"), zip([None, *range(100, ROWS, 100)]))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import with_any_null
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import along, count_before, following, max_before
 from tillhouse.sources.key_ranges import in_key_ranges
@@ -21,7 +22,8 @@ class History:
 
     `open_end` is the date at which open versions end, or None to end them in null. A key may have
     several rows per version, such as an order with its lines: they must share their `updated_at`,
-    and they open and close together. Null is a key like any other.
+    and they open and close together. Null is a key like any other. Where sources have
+    `one_row_per_key`, saying so spares a shuffle to those already partitioned by it, and changes no result.
     """
 
     keys: tuple[str, ...]
@@ -29,6 +31,7 @@ class History:
     open_end: str | None = None
     valid_from: str = "valid_from"
     valid_to: str = "valid_to"
+    one_row_per_key: bool = False
 
     def is_open(self, versions: DataFrame) -> Column:
         """Whether a row of `versions` belongs to a version that has not been closed."""
@@ -43,7 +46,7 @@ class History:
                 .agg(F.max(self.valid_from).alias("_since"), F.lit(True).alias("_known"))
             )
             source = (
-                lookup(source, open_since, self.keys, nulls_match=True)
+                self._beside(source, open_since)
                 .where(F.isnull("_known") | (F.col(self.updated_at) > F.col("_since")))
                 .drop("_since", "_known")
             )
@@ -116,6 +119,14 @@ class History:
             .where("open_count <> 1 OR null_starts + backward_count + overlap_count > 0")
         )
 
+    def _beside(self, source: DataFrame, per_key: DataFrame) -> DataFrame:
+        if not self.one_row_per_key:
+            return lookup(source, per_key, self.keys, nulls_match=True)
+        # A join in which nulls match cannot use a partitioning by the plain keys, so those rows are joined apart.
+        keyless = lookup(*(with_any_null(rows, self.keys) for rows in (source, per_key)), self.keys, nulls_match=True)
+        keyed = source.where(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
+        return keyless.unionByName(keyed.join(per_key, list(self.keys), "left"))
+
     def _end(self, rows: DataFrame, like: str) -> Column:
         end = F.lit(None) if self.open_end is None else F.to_date(F.lit(self.open_end))
         return end.cast(rows.schema[like].dataType)

@@ -181,7 +181,7 @@ def scd2_open_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _snapshots(spark: SparkSession, data_dir: str, name: str, open_end: str | None) -> DataFrame:
     data, spec, table = Dataset(spark, data_dir), SOURCES[name], _gold_table(spark, f"{name}_history")
-    history = History((spec.key,), UPDATED_AT, open_end)
+    history = History((spec.key,), UPDATED_AT, open_end, one_row_per_key=True)
     for run in RUNS:
         history.snapshot(table, data.current_at(run)[name].select(*spec.columns))
     return table.read()
