@@ -19,6 +19,8 @@ from tillhouse.sources.key_ranges import FILE_BYTES_SETTING
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.sieve import amend, candidates
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.landing import Landing
+from tillhouse.streaming.lines import MatchedLines
 
 ROWS = 20_000
 
@@ -106,3 +108,14 @@ def test_a_snapshot_shuffles_its_source_and_the_open_keys_once_each(store):
             history.snapshot(table, latest_per_key(source, ["key"], ["changed"]))
     assert volume.rows < 2.2 * ROWS and table.read().where("valid_to IS NULL").count() == ROWS
     assert_rows(table.read().where("valid_to IS NOT NULL").select("key"), zip([None, *range(100, ROWS, 100)]))
+
+
+def test_matching_streams_shuffles_a_first_batch_twice_and_later_only_touched_rows(store, tmp_path):
+    job, landing = MatchedLines(store), Landing(store.spark, str(tmp_path / "landing"))
+    for number, most in ((1, 4.1 * ROWS), (2, ROWS / 10)):
+        arrived = {name: changes(store, name, number) for name in ("orders", "order_items")}
+        landing.land(arrived, arrived)
+        with shuffled(store.spark) as volume:
+            job.catch_up(landing)
+        assert volume.rows < most
+    assert job.table("matched").read().count() == ROWS + 1

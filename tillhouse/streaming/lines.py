@@ -12,6 +12,7 @@ from tillhouse.plans.retail import CHANGE_ID, UPDATED_AT, feed
 from tillhouse.session import concurrently
 from tillhouse.sources.key_ranges import near
 from tillhouse.sources.scratch import staged
+from tillhouse.sources.sieve import candidates
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.landing import Landing
 
@@ -88,13 +89,24 @@ class MatchedLines(StreamJob):
         concurrently(batch.sparkSession, lambda name: keep_newest(self.table(name), arrived[name], feed(name)), arrived)
 
         lines, orders = self._current("order_items", "line_change_id"), self._current("orders", "order_change_id")
+        output = self.table("matched")
+        if not output.exists():
+            # No line has been matched yet, so there is no need to search for those that the batch touches.
+            replace_groups(output, lines.select("order_item_id"), self._beside(lines, orders))
+            return
+
         line_keys = arrived["order_items"].select("order_item_id")
         order_keys = arrived["orders"].select("order_id").distinct()
         only_line_changed = not_among(fetch(lines, line_keys), order_keys, "order_id")
         with staged(fetch(lines, order_keys).unionByName(only_line_changed)) as touched:
-            rows = matched(touched, near(orders, touched.select("order_id")), "order_id")
-            changes_last = sorted(rows.columns, key=lambda name: name.endswith(CHANGE_ID))
-            replace_groups(self.table("matched"), touched.select("order_item_id"), rows.select(changes_last))
+            their_keys = touched.select("order_id")
+            their_orders = candidates(near(orders, their_keys), their_keys)
+            replace_groups(output, touched.select("order_item_id"), self._beside(touched, their_orders))
+
+    @staticmethod
+    def _beside(lines: DataFrame, orders: DataFrame) -> DataFrame:
+        rows = matched(lines, orders, "order_id")
+        return rows.select(sorted(rows.columns, key=lambda name: name.endswith(CHANGE_ID)))
 
     def _current(self, name: str, change_column: str) -> DataFrame:
         return self.table(name).read().select(*self._COLUMNS[name], F.col(CHANGE_ID).alias(change_column))
