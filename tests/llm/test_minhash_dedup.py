@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, numbered, prose
-from tests.support import assert_rows
+from tests.support import UNBROADCAST_SETTINGS, assert_rows, session_with, shuffled
 from tillhouse.llm import graph, minhash_dedup
 from tillhouse.llm.arrays import Ragged, matrix_of
 from tillhouse.llm.minhash_dedup import near_duplicates
 from tillhouse.llm.shingles import Similarity
+from tillhouse.sources.scratch import stage
 
 
 def sequence(name, count):
@@ -107,3 +108,14 @@ def test_links_are_connected_across_tasks(spark, monkeypatch):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_rows_or_words(spark, rows):
     assert_rows(near_duplicates(documents(spark, rows)), [(doc_id, 0, doc_id, True) for doc_id, _ in rows])
+
+
+def test_texts_that_share_no_stem_are_never_shuffled(spark):
+    session = session_with(spark, UNBROADCAST_SETTINGS)
+    # Made-up texts of 1,000 digests each. The last is the first with one more word.
+    words = "transform(sequence(0, 999 + int(id = 200)), place -> md5(concat(id % 200, ' ', place)))"
+    docs = stage(session.range(201).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text"))
+    with shuffled(session) as volume:
+        groups = near_duplicates(docs)
+    assert volume.bytes < docs.agg(F.sum(F.length("text"))).first()[0] / 4
+    assert_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(200, 0)])

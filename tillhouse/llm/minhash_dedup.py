@@ -33,6 +33,7 @@ from tillhouse.llm.hashing import LOW_BYTES, mix
 from tillhouse.llm.shingles import Similarity
 from tillhouse.operators.joins import among, lookup, matched
 from tillhouse.sources.scratch import freeing_shuffles, stage, staged
+from tillhouse.sources.sieve import candidates
 
 # A signature is a stem, the hash of its first minima, and a tail with one byte of each further minimum.
 STEM_DEPTH = 5
@@ -63,7 +64,8 @@ def near_duplicates(
         sets = sketches.where("n_shingles > 0").groupBy("digest")
         signatures = (F.first(name).alias(name) for name in ("stems", "tails"))
         forest = _forest(sets.agg(F.min("doc_id").alias("doc_id"), *signatures), region_size)
-        with staged(among(texts, forest.select("doc_id").distinct(), "doc_id")) as suspects:
+        members = forest.select("doc_id").distinct()
+        with staged(among(candidates(texts, members), members, "doc_id")) as suspects:
             roots = _link(forest, suspects, similarity, region_size)
 
         rows = lookup(sketches, sets.agg(F.min("doc_id").alias("node")), "digest")
